@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pipelens import schemas
-from pipelens.functions.refs import namespace
+from pipelens.functions.refs import matches_any, namespace, ref_name
 from pipelens.operators import edges as edge_ops
 from pipelens.operators.traversal import reach, report_rows, walk_levels
 from pipelens.plans.metadata import current_versions, read_metadata
@@ -259,3 +259,77 @@ def edge_source_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.where(F.col("m") != F.col("c")).select(
         "table_name", "upstream_table_name", F.when(F.col("m") == 1, "metadata_only").otherwise("csv_only").alias("side")
     )
+
+
+def missing_lineage_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely missing upstream edges of the metadata lineage, with the evidence for each.
+
+    * ``lineage_tool``: the lineage-tool CSV export records the edge for a table
+      that the metadata does give lineage for, but the metadata lacks it
+      (names compared after trimming trailing spaces); ``support`` counts the
+      CSV rows.
+    * ``case_mismatch``: a metadata edge names an upstream that matches no table
+      exactly but exactly one table when case is ignored; the suggestion points
+      to that table.
+    * ``secondary_output``: a pipeline writes more outputs than the first, which
+      edge extraction ignores; its inputs are suggested as their upstreams.
+      ``support`` counts the pipelines.
+
+    Self-loops and excluded staging or sandbox upstreams are never suggested.
+    """
+    meta = read_metadata(spark, data_dir)
+    edges = edge_ops.extract_edges(meta)
+    excluded = edge_ops.DEFAULT_EXCLUDED_NAMESPACES
+    targets = edges.select("table_name").distinct()
+
+    csv = read_table(spark, data_dir, "immediate_lineage").select(
+        F.rtrim("tgt").alias("table_name"), F.rtrim("src").alias("upstream_table_name")
+    )
+    from_csv = (
+        csv.where(F.col("upstream_table_name").isNotNull())
+        .join(targets, "table_name", "left_semi")
+        .groupBy("table_name", "upstream_table_name")
+        .agg(F.count(F.lit(1)).alias("support"))
+        .withColumn("evidence", F.lit("lineage_tool"))
+    )
+
+    names = targets.select(F.col("table_name").alias("name"))
+    lowered = names.groupBy(F.lower("name").alias("lname")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("name").alias("matching")
+    ).where(F.col("_n") == 1)
+    orphans = edges.join(names, edges.upstream_table_name == names.name, "left_anti")
+    from_case = (
+        orphans.join(lowered, F.lower(orphans.upstream_table_name) == lowered.lname)
+        .select("table_name", F.col("matching").alias("upstream_table_name"))
+        .groupBy("table_name", "upstream_table_name")
+        .agg(F.count(F.lit(1)).alias("support"))
+        .withColumn("evidence", F.lit("case_mismatch"))
+    )
+
+    outs = F.col("pipelineobservedlineageoutputs")
+    multi = edge_ops.has_outputs(meta).where(F.size(outs) > 1)
+    side = multi.select(
+        "pipeline_id",
+        F.explode(F.slice(outs, 2, F.size(outs))).alias("out_ref"),
+        "pipelineobservedlineageinputs",
+    ).select(
+        "pipeline_id",
+        ref_name("out_ref").alias("table_name"),
+        F.explode("pipelineobservedlineageinputs").alias("in_ref"),
+    ).select("pipeline_id", "table_name", ref_name("in_ref").alias("upstream_table_name"))
+    from_side = (
+        side.where(F.col("table_name").isNotNull() & F.col("upstream_table_name").isNotNull())
+        .groupBy("table_name", "upstream_table_name")
+        .agg(F.count_distinct("pipeline_id").alias("support"))
+        .withColumn("evidence", F.lit("secondary_output"))
+    )
+
+    allsugg = from_csv.unionByName(from_case).unionByName(from_side)
+    return (
+        allsugg.where(
+            (F.col("table_name") != F.col("upstream_table_name"))
+            & ~matches_any(namespace("upstream_table_name"), excluded)
+        )
+        .join(edges, ["table_name", "upstream_table_name"], "left_anti")
+        .select("table_name", "upstream_table_name", "evidence", F.col("support").cast("long"))
+    )

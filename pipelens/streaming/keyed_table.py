@@ -1,0 +1,148 @@
+"""A keyed Parquet table that streaming micro-batches upsert into, exactly once.
+
+Rows are spread over ``buckets`` hash buckets of the key. A micro-batch only
+rewrites the buckets it touches: it reads their current files, merges the
+batch into them with a caller-supplied rule, writes new files under
+``<root>/v=<batch_id>/bucket=<b>`` and then commits a small manifest
+``<root>/_manifest/<batch_id>.json`` that maps every bucket to its current
+folder. Readers only follow committed manifests.
+
+A batch always merges into the manifest of the greatest *earlier* batch id, so
+when Structured Streaming replays a batch after a failure it rewrites the very
+same version: the table neither loses nor repeats an update.
+"""
+
+from __future__ import annotations
+
+import json
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(root: str):
+    import pyarrow.fs as pafs
+
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
+
+
+class KeyedTable:
+    """Versioned, bucketed Parquet table keyed by ``keys``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys, schema, buckets: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self.buckets = buckets
+        self.fs, self.base = _fs(self.root)
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _manifests(self):
+        import pyarrow.fs as pafs
+
+        folder = posixpath.join(self.base, "_manifest")
+        infos = self.fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+        ids = []
+        for info in infos:
+            name = posixpath.basename(info.path)
+            if name.endswith(".json") and not name.startswith("."):
+                ids.append(int(name[: -len(".json")]))
+        return sorted(ids)
+
+    def _read_manifest(self, batch_id: int) -> dict:
+        with self.fs.open_input_stream(posixpath.join(self.base, "_manifest", f"{batch_id:020d}.json")) as f:
+            return {int(k): v for k, v in json.loads(f.read().decode()).items()}
+
+    def _manifest_before(self, batch_id: int | None) -> dict:
+        ids = [i for i in self._manifests() if batch_id is None or i < batch_id]
+        return self._read_manifest(ids[-1]) if ids else {}
+
+    def _frame(self, paths) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{p}" for p in paths])
+
+    def current(self) -> DataFrame:
+        """The table as of the latest committed batch."""
+        return self._frame(sorted(self._manifest_before(None).values()))
+
+    def upsert(self, batch_id: int, updates: DataFrame, merge) -> None:
+        """Merge ``updates`` into the buckets they touch and commit version ``batch_id``.
+
+        ``merge(rows)`` receives the current rows of the touched buckets and
+        the updates together (column ``_update`` is false/true) and returns the
+        rows to keep, in the table's schema.
+        """
+        cols = [f.name for f in self.schema.fields]
+        upd = updates.select(*cols).withColumn("bucket", self._bucket())
+        touched = sorted(r[0] for r in upd.select("bucket").distinct().collect())
+        manifest = self._manifest_before(batch_id)
+        if touched:
+            old_paths = [manifest[b] for b in touched if b in manifest]
+            old = self._frame(old_paths).select(*cols)
+            rows = old.withColumn("_update", F.lit(False)).unionByName(upd.drop("bucket").withColumn("_update", F.lit(True)))
+            merged = merge(rows).select(*cols).withColumn("bucket", self._bucket())
+            out = f"{self.root}/v={batch_id:020d}"
+            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
+            for b in touched:
+                manifest[b] = f"v={batch_id:020d}/bucket={b}"
+                folder = posixpath.join(self.base, manifest[b])
+                self.fs.create_dir(folder, recursive=True)
+        self._commit(batch_id, manifest)
+
+    def _commit(self, batch_id: int, manifest: dict) -> None:
+        folder = posixpath.join(self.base, "_manifest")
+        self.fs.create_dir(folder, recursive=True)
+        final = posixpath.join(folder, f"{batch_id:020d}.json")
+        tmp = posixpath.join(folder, f".{batch_id:020d}.json.tmp")
+        with self.fs.open_output_stream(tmp) as f:
+            f.write(json.dumps({str(k): v for k, v in sorted(manifest.items())}).encode())
+        self.fs.move(tmp, final)
+
+
+def keep_latest(keys, order):
+    """Merge rule: per key, the row with the greatest ``order`` tuple wins, old or new."""
+    from pipelens.operators.latest import latest_by
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return latest_by(rows.drop("_update"), keys, order)
+
+    return merge
+
+
+def keep_earliest(keys, order):
+    """Merge rule: per key, the row with the smallest ``order`` tuple wins."""
+    from pipelens.operators.latest import earliest_by
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return earliest_by(rows.drop("_update"), keys, order)
+
+    return merge
+
+
+def keep_first(keys):
+    """Merge rule: an existing row is kept; a key seen for the first time is inserted once."""
+
+    from pipelens.operators.latest import earliest_by
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return earliest_by(rows.withColumn("_u", F.col("_update").cast("int")), keys, ["_u"]).drop("_u", "_update")
+
+    return merge
+
+
+def replace(keys, deleted: str | None = None):
+    """Merge rule: an update replaces the row of its key; with ``deleted``, flagged updates remove it."""
+    from pipelens.operators.latest import latest_by
+
+    def merge(rows: DataFrame) -> DataFrame:
+        picked = latest_by(rows.withColumn("_u", F.col("_update").cast("int")), keys, ["_u"]).drop("_u", "_update")
+        return picked.where(~F.col(deleted)) if deleted else picked
+
+    return merge
