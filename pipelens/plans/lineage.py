@@ -16,6 +16,8 @@ from pipelens.functions.refs import matches_any, namespace, ref_name
 from pipelens.operators import edges as edge_ops
 from pipelens.operators.traversal import reach, report_rows, walk_levels
 from pipelens.plans.metadata import current_versions, read_metadata
+from pipelens.sinks.lineage_csv import write_lineage_csv
+from pipelens.sources.edges_csv import flag_edges, split_clean
 from pipelens.sources.tables import read_table
 
 MAX_LEVEL = 10
@@ -91,6 +93,29 @@ def lineage_report(spark: SparkSession, data_dir: str, max_level: int = MAX_LEVE
     return report_columns(lineage_rows(spark, data_dir, max_level))
 
 
+def run_lineage_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str,
+    max_level: int = MAX_LEVEL,
+    mode: str = "append",
+    single_file: bool = True,
+) -> None:
+    """Compute the lineage report of the start tables and write it as CSV to ``out_path``."""
+    write_lineage_csv(lineage_rows(spark, data_dir, max_level), out_path, mode, single_file)
+
+
+def read_edges_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lineage-tool edges, one row per landed row, with the first issue that keeps it from being clean."""
+    csv = read_table(spark, data_dir, "immediate_lineage")
+    return flag_edges(csv.select(F.col("tgt").alias("table_name"), F.col("src").alias("upstream_table_name")))
+
+
+def clean_csv_edges(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
+    """Clean lineage-tool edges; rows with an issue are written to ``quarantine_path``."""
+    return split_clean(read_edges_csv(spark, data_dir), quarantine_path)
+
+
 def _closure(spark, data_dir, max_level=MAX_LEVEL):
     roots = distinct_roots(spark, data_dir).select(F.col("root_table").alias("source"))
     return reach(lineage_edges(spark, data_dir), roots, max_level)
