@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pipelens import schemas
 from pipelens.storage import Scratch, is_empty
@@ -83,7 +84,7 @@ def walk_levels(
 
 
 def walk_schema():
-    return schemas.LINEAGE_ROWS.add("walks", "long")
+    return T.StructType(schemas.LINEAGE_ROWS.fields + [T.StructField("walks", T.LongType())])
 
 
 def expand_walks(df: DataFrame, weight: str = "walks", fanout: int = 1024) -> DataFrame:
