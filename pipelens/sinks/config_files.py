@@ -58,7 +58,7 @@ def write_documents(docs: DataFrame, root: str, partitions: int | None = None) -
 def read_documents(spark, root: str) -> DataFrame:
     """Read a snapshot store back as ``(object_key, document)``."""
     base = root.rstrip("/")
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(base)
+    files = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     key = F.regexp_extract(path, r"([^/]+/[^/]+\.json)$", 1)
     return files.select(key.alias("object_key"), F.col("value").alias("document"), path.alias("_path")).where(
