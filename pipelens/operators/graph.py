@@ -134,43 +134,56 @@ def pagerank(
     src: str = "table_name",
     dst: str = "upstream_table_name",
     damping: float = 0.85,
-    tol: float = 1e-15,
-    chunk: int = 5,
+    tol: float = 1e-13,
+    chunk: int = 10,
     max_iter: int = 2000,
+    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """``(vertex, score)``: PageRank with uniform teleport and dangling mass spread over all vertices.
 
     The fixed point ``s = (1-d)/N + d (S + D/N)`` is ``s = x / sum(x)`` where
     ``x = 1 + d P^T x``, so the loop iterates ``x`` (no global dangling sum per
-    round) and normalises once. On the acyclic part of a lineage graph the
-    iteration is exact after as many rounds as the graph is deep; cycles
-    converge geometrically. Rounds run lazily in groups of ``chunk`` between
-    written tables, stopping when the largest relative change is below ``tol``.
+    round) and normalises once. ``x`` is exactly 1 for a vertex that no edge
+    points to, so only vertices with incoming edges are carried. On the acyclic
+    part of a lineage graph the iteration is exact after as many rounds as the
+    graph is deep; cycles converge geometrically. Rounds run lazily in groups
+    of ``chunk`` between written tables, stopping when the largest relative
+    change is below ``tol``. The carried vector is broadcast to the edge scan
+    only while its row count is within ``broadcast_rows``.
     """
     spark = edges.sparkSession
     scratch = Scratch(spark, "pagerank")
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     ).distinct()
-    verts = scratch.table(e.select(F.col("a").alias("v")).union(e.select(F.col("b").alias("v"))).distinct(), "vertices")
     outdeg = e.groupBy("a").agg(F.count(F.lit(1)).alias("deg"))
     w = scratch.table(e.join(outdeg, "a").select("a", "b", (F.lit(1.0) / F.col("deg")).alias("w")), "weights")
-    x = verts.withColumn("x", F.lit(1.0))
+    n_vertices = w.select(F.col("a").alias("v")).union(w.select(F.col("b").alias("v"))).distinct().count()
+    targets = w.select(F.col("b").alias("v")).distinct()
+    n_targets = targets.count()
+    small = n_targets <= broadcast_rows
     d = F.lit(float(damping))
+
+    def step(x):
+        xs = F.broadcast(x) if small else x
+        s = w.join(xs.withColumnRenamed("v", "a"), "a", "left").groupBy(F.col("b").alias("v")).agg(
+            F.sum(F.col("w") * F.coalesce(F.col("x"), F.lit(1.0))).alias("s")
+        )
+        return s.select("v", (F.lit(1.0) + d * F.col("s")).alias("x"))
+
+    x = targets.withColumn("x", F.lit(1.0))
     done = 0
     while done < max_iter:
         prev = x
         for _ in range(chunk):
-            prev = x
-            contrib = w.join(x.withColumnRenamed("v", "a"), "a").groupBy(F.col("b").alias("v")).agg(
-                F.sum(F.col("x") * F.col("w")).alias("s")
-            )
-            x = verts.join(contrib, "v", "left").select("v", (F.lit(1.0) + d * F.coalesce(F.col("s"), F.lit(0.0))).alias("x"))
+            prev, x = x, step(x)
         done += chunk
         both = scratch.table(x.join(prev.withColumnRenamed("x", "x0"), "v"), "iterate")
         x = both.select("v", "x")
         change = both.agg(F.max(F.abs(F.col("x") - F.col("x0")) / F.col("x"))).first()[0]
         if change is None or change < tol:
             break
-    total = x.agg(F.sum("x")).scalar()
-    return x.select(F.col("v").alias("vertex"), (F.col("x") / total).alias("score"))
+    total = x.agg(F.sum("x")).first()[0] or 0.0
+    total += n_vertices - n_targets
+    sources = w.select(F.col("a").alias("v")).distinct().join(targets, "v", "left_anti").withColumn("x", F.lit(1.0))
+    return x.unionByName(sources).select(F.col("v").alias("vertex"), (F.col("x") / F.lit(total)).alias("score"))
