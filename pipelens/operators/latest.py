@@ -28,3 +28,29 @@ def earliest_by(df: DataFrame, keys, order, columns=None) -> DataFrame:
     columns = [c for c in (columns or df.columns) if c not in keys]
     picked = F.min_by(F.struct(*columns), F.struct(*order)).alias("_row")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
+
+
+# Largest number of winning row ids that latest_rows broadcasts to the scan of the wide table.
+BROADCAST_WINNERS = 1_000_000
+
+
+def latest_rows(
+    df: DataFrame, keys, order, row_id: str, broadcast_rows: int = BROADCAST_WINNERS, earliest: bool = False
+) -> DataFrame:
+    """Like :func:`latest_by` (or :func:`earliest_by`), for tables with wide columns and a content row id.
+
+    The winners are chosen from the narrow columns only (keys, order and row
+    id); the wide columns of the winning rows are then fetched by a broadcast
+    semi-join on the row id, so wide values are neither sorted nor shuffled
+    except for repeated copies of winning rows. When there are more winners
+    than ``broadcast_rows``, it falls back to the one-pass aggregate.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    order = [order] if isinstance(order, str) else list(order)
+    narrow = df.select(*dict.fromkeys(keys + order + [row_id]))
+    pick = F.min_by if earliest else F.max_by
+    winners = narrow.groupBy(*keys).agg(pick(F.col(row_id), F.struct(*order)).alias("_winner"))
+    if winners.count() > broadcast_rows:
+        return (earliest_by if earliest else latest_by)(df, keys, order)
+    picked = df.join(F.broadcast(winners.select("_winner")), F.col(row_id) == F.col("_winner"), "left_semi")
+    return picked.dropDuplicates([row_id])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pipelens.functions import jsonpath as J
 from pipelens.functions.cron import runs_per_day
 from pipelens.functions.jsonleaves import json_leaves
-from pipelens.operators.latest import earliest_by, latest_by
+from pipelens.operators.latest import latest_rows
 from pipelens.operators.sequence import with_previous
 from pipelens.plans import responses as R
 from pipelens.sources.tables import read_table
@@ -237,19 +237,20 @@ def configs_missing_collection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_responses(details: DataFrame) -> DataFrame:
-    """Every distinct successful response whose body is a JSON object (not only the latest)."""
-    good = details.where((F.col("status_code") < 400) & R.parses_as_object("body"))
-    return good.dropDuplicates(["request_id"])
+    """Every successful response whose body is a JSON object (not only the latest); copies not yet removed."""
+    return details.where((F.col("status_code") < 400) & R.parses_as_object("body"))
 
 
 def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fetched config that differs, as a JSON value, from the job's previous usable config."""
+    # The canonical form (keys sorted, numbers normalised) is hashed before copies are removed,
+    # so only narrow rows are shuffled.
     resp = usable_responses(_details(spark, data_dir)).select(
         "pipeline_name",
         "request_id",
         "fetched_at",
-        F.xxhash64(F.to_json(J.parse("body"))).alias("_doc"),
-    )
+        F.sha2(F.to_json(J.parse("body")), 256).alias("_doc"),
+    ).dropDuplicates(["request_id"])
     seq = with_previous(resp, "pipeline_name", ["fetched_at", "request_id"], "_doc", "fetched_at")
     change = F.when(F.col("previous").isNull(), "added").when(F.col("previous") != F.col("_doc"), "changed")
     return seq.select("pipeline_name", "request_id", "fetched_at", change.alias("change")).where(
@@ -261,8 +262,8 @@ def config_field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf-level differences between the first and the latest usable config of each job."""
     resp = usable_responses(_details(spark, data_dir)).select("pipeline_name", "request_id", "fetched_at", "body")
     order = ["fetched_at", "request_id"]
-    first = earliest_by(resp, "pipeline_name", order, ["request_id", "body"])
-    last = latest_by(resp, "pipeline_name", order, ["request_id", "body"])
+    first = latest_rows(resp, "pipeline_name", order, "request_id", earliest=True).select("pipeline_name", "request_id", "body")
+    last = latest_rows(resp, "pipeline_name", order, "request_id").select("pipeline_name", "request_id", "body")
     pair = first.alias("f").join(last.alias("l"), "pipeline_name").where(
         F.col("f.request_id") != F.col("l.request_id")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipelens.operators.latest import latest_by
+from pipelens.operators.latest import latest_by, latest_rows
 from pipelens.sources.tables import read_table
 
 LATEST = ("fetched_at", "request_id")
@@ -40,7 +40,7 @@ def parses_as_object(body="body"):
 
 def latest_detail(details: DataFrame) -> DataFrame:
     """The latest response per pipeline name, whatever its status."""
-    return latest_by(details, "pipeline_name", LATEST).select(
+    return latest_rows(details, "pipeline_name", LATEST, "request_id").select(
         "pipeline_name", "request_id", "fetched_at", "status_code", "body"
     )
 
