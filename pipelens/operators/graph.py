@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame, src: str = "table_name", dst: str = "
     for _ in range(max_rounds):
         mins = g.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
         large = g.join(mins, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-        g = scratch.table(_symmetric(large), "large")
+        g = _symmetric(large)
         mins = g.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
         smaller = g.join(mins, "u").where(F.col("v") < F.col("u")).select(F.col("v").alias("u"), "m")
         own = mins.select("u", "m")
@@ -57,11 +57,14 @@ def connected_components(edges: DataFrame, src: str = "table_name", dst: str = "
     return g.groupBy(F.col("u").alias("vertex")).agg(F.least(F.col("u"), F.min("v")).alias("component_id"))
 
 
-def strongly_connected_components(edges: DataFrame, src: str = "table_name", dst: str = "upstream_table_name", max_rounds: int = 1000) -> DataFrame:
+def strongly_connected_components(
+    edges: DataFrame, src: str = "table_name", dst: str = "upstream_table_name", max_rounds: int = 1000, trim_passes: int = 1
+) -> DataFrame:
     """``(vertex, component_id)`` for every vertex on a directed cycle; the id is the component's smallest vertex.
 
     1. Trim: drop edges from vertices without incoming edges and into vertices
-       without outgoing edges, repeatedly; such vertices lie on no cycle.
+       without outgoing edges, repeatedly (``trim_passes`` lazily per written
+       table); such vertices lie on no cycle.
     2. Colour: propagate the smallest vertex forward along edges until stable;
        a vertex whose colour is itself is the smallest vertex of its component.
     3. Close: walk backwards from each such vertex through edges inside its
@@ -79,9 +82,12 @@ def strongly_connected_components(edges: DataFrame, src: str = "table_name", dst
     for _ in range(max_rounds):
         n = e.count()
         while True:
-            has_in = e.select(F.col("b").alias("a")).distinct()
-            has_out = e.select(F.col("a").alias("b")).distinct()
-            e = scratch.table(e.join(has_in, "a", "left_semi").join(has_out, "b", "left_semi").select("a", "b"), "trim")
+            trimmed = e
+            for _ in range(trim_passes):
+                has_in = trimmed.select(F.col("b").alias("a")).distinct()
+                has_out = trimmed.select(F.col("a").alias("b")).distinct()
+                trimmed = trimmed.join(has_in, "a", "left_semi").join(has_out, "b", "left_semi").select("a", "b")
+            e = scratch.table(trimmed, "trim")
             m = e.count()
             if m == n:
                 break

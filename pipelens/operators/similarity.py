@@ -8,7 +8,9 @@ rarest to most frequent keeps hub elements (a calendar table read by a quarter
 of all jobs) out of almost every prefix, so candidate pairs are generated from
 rare elements only. Candidates also pass the size filter
 ``t |a| <= |b| <= |a| / t`` and are then verified exactly by counting the
-shared elements. Nothing is capped or sampled: the result is exact.
+shared elements. Nothing is capped or sampled: the result is exact. An element
+that is still in very many prefixes is split over several tasks by a salted
+join.
 
 The threshold is a fraction ``num/den`` so that every test is integer
 arithmetic.
@@ -19,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pipelens.operators.skew import salted_join
+
 
 def jaccard_pairs(sets: DataFrame, key: str, element: str, num: int = 4, den: int = 5, min_size: int = 1) -> DataFrame:
     """``(key_a, key_b, jaccard)`` for every pair with ``key_a < key_b`` and Jaccard >= ``num/den``.
@@ -38,7 +42,7 @@ def jaccard_pairs(sets: DataFrame, key: str, element: str, num: int = 4, den: in
     a = prefix.select(F.col("k").alias("ka"), "x", F.col("n").alias("na"))
     b = prefix.select(F.col("k").alias("kb"), "x", F.col("n").alias("nb"))
     cand = (
-        a.join(b, "x")
+        salted_join(a, b, "x")
         .where(
             (F.col("ka") < F.col("kb"))
             & (F.col("nb") * den >= F.col("na") * num)

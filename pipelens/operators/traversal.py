@@ -15,8 +15,8 @@ Each level is written to the shared checkpoint folder and read back
 (:class:`pipelens.storage.Scratch`), which cuts the plan lineage between
 levels and lets a lost executor cost one level only. The edge table is
 broadcast only when its row count is within ``broadcast_rows``; beyond that the
-join is a shuffle join, where adaptive execution splits skewed keys (a hub
-table that a third of all walks pass through).
+join is a salted shuffle join that splits a hub table, which a third of all
+walks may pass through, over several tasks.
 """
 
 from __future__ import annotations
@@ -26,15 +26,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pipelens import schemas
+from pipelens.operators.skew import salted_join
 from pipelens.storage import Scratch, is_empty
 
 # Largest edge table (rows) that the walks broadcast to every task.
 BROADCAST_EDGE_ROWS = 2_000_000
 
 
-def _sized_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast ``df`` only when its row count is proven to be within ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
+def _join_edges(frontier: DataFrame, edges: DataFrame, node: str, edge_from: str, small: bool) -> DataFrame:
+    """Frontier joined to its edges: a broadcast join for a small edge table, else a salted shuffle join.
+
+    The salted join splits a node that a large share of the frontier reaches
+    (a hub table) over several tasks.
+    """
+    if small:
+        return frontier.join(F.broadcast(edges), frontier[node] == edges[edge_from])
+    return salted_join(frontier, edges.withColumnRenamed(edge_from, node), node).withColumn(edge_from, F.col(node))
 
 
 def walk_levels(
@@ -56,14 +63,14 @@ def walk_levels(
     e = scratch.table(
         edges.groupBy("table_name", "upstream_table_name").agg(F.count(F.lit(1)).alias("mult")), "edges"
     )
-    e = _sized_broadcast(e, broadcast_rows)
+    small = e.count() <= broadcast_rows
     frontier = (
         roots.select("root_table").where(F.col("root_table").isNotNull()).distinct()
         .select("root_table", F.col("root_table").alias("node"), F.lit(1).cast("long").alias("walks"))
     )
     paths = []
     for level in range(1, max(1, max_level) + 1):
-        step = frontier.join(e, frontier.node == e.table_name).select(
+        step = _join_edges(frontier, e, "node", "table_name", small).select(
             "root_table",
             F.col("node").alias("intermediate_table"),
             F.col("upstream_table_name").alias("upstream_table"),
@@ -148,11 +155,11 @@ def reach(
         .where(F.col("_from").isNotNull() & F.col("_to").isNotNull()).distinct(),
         "edges",
     )
-    e = _sized_broadcast(e, broadcast_rows)
+    small = e.count() <= broadcast_rows
     frontier = sources.select("source").where(F.col("source").isNotNull()).distinct().withColumn("node", F.col("source"))
     paths = []
     for level in range(1, max_level + 1):
-        nxt = frontier.join(e, frontier.node == e._from).select("source", F.col("_to").alias("node")).distinct()
+        nxt = _join_edges(frontier, e, "node", "_from", small).select("source", F.col("_to").alias("node")).distinct()
         if paths:
             seen = spark.read.parquet(*paths).select("source", "node")
             nxt = nxt.join(seen, ["source", "node"], "left_anti")

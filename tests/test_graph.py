@@ -87,3 +87,15 @@ def test_reach_sketches_are_exact_for_small_sets(spark):
     sk = reach_count_sketches(edges_frame(spark, edges), 10)
     got = {r.vertex: r.n for r in sk.select("vertex", F.hll_sketch_estimate("sketch").alias("n")).collect()}
     assert got == {"r": 4, "a": 3, "b": 3, "c": 3}
+
+
+def test_salted_join_produces_each_pair_once(spark):
+    from pipelens.operators.skew import salted_join
+
+    rows = [(f"r{i}", "hub") for i in range(40)] + [("r1", "x"), ("r2", "x")]
+    a = spark.createDataFrame(rows, "a string, u string")
+    b = spark.createDataFrame(rows, "b string, u string")
+    got = salted_join(a, b, "u", hot_rows=10, salts=7).groupBy("a", "b").count()
+    counts = {(r.a, r.b): r["count"] for r in got.collect()}
+    assert len(counts) == 40 * 40
+    assert counts[("r1", "r2")] == 2 and counts[("r3", "r4")] == 1

@@ -110,3 +110,14 @@ def test_expand_splits_heavy_rows(spark):
     df = spark.createDataFrame([("a", 3), ("b", 5000), ("c", 1)], "k string, walks long")
     out = expand_walks(df, fanout=16).groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     assert {r.k: r.n for r in out.collect()} == {"a": 3, "b": 5000, "c": 1}
+
+
+def test_shuffle_join_path_matches(spark):
+    edges = [("a", "b"), ("a", "c"), ("b", "d"), ("c", "d"), ("d", "e"), ("e", "a")]
+    w_small = walk_levels(edges_frame(spark, edges), seeds_frame(spark, ["a", "c"]), 6)
+    w_large = walk_levels(edges_frame(spark, edges), seeds_frame(spark, ["a", "c"]), 6, broadcast_rows=0)
+    assert sorted(map(tuple, w_small.collect())) == sorted(map(tuple, w_large.collect()))
+    src = spark.createDataFrame([("a",), ("d",)], "source string")
+    r1 = reach(edges_frame(spark, edges), src, 6)
+    r2 = reach(edges_frame(spark, edges), src, 6, broadcast_rows=0)
+    assert sorted(map(tuple, r1.collect())) == sorted(map(tuple, r2.collect()))
