@@ -21,6 +21,8 @@ walks may pass through, over several tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +31,8 @@ from pipelens import schemas
 from pipelens.operators.skew import salted_join
 from pipelens.storage import Scratch, is_empty
 
+REACH_SCHEMA = "source string, node string, min_level int"
+
 # Largest edge table (rows) that the walks broadcast to every task.
 BROADCAST_EDGE_ROWS = 2_000_000
 
@@ -49,6 +53,7 @@ def walk_levels(
     roots: DataFrame,
     max_level: int = 10,
     broadcast_rows: int = BROADCAST_EDGE_ROWS,
+    levels_per_table: int = 2,
 ) -> DataFrame:
     """Distinct lineage rows with their walk counts, for ONE start of each distinct root.
 
@@ -56,7 +61,9 @@ def walk_levels(
     ``roots``: a DataFrame whose ``root_table`` column lists the roots.
     Returns ``(root_table, intermediate_table, upstream_table, level, walks)``.
     Level 1 is always computed, even for ``max_level < 1``. Lookups are exact
-    text; a NULL upstream is emitted and ends its walk.
+    text; a NULL upstream is emitted and ends its walk. ``levels_per_table``
+    levels are planned together per written table (the later ones reuse the
+    earlier one's shuffle), which halves the jobs of a deep walk.
     """
     spark = edges.sparkSession
     scratch = Scratch(spark, "walks")
@@ -69,25 +76,30 @@ def walk_levels(
         .select("root_table", F.col("root_table").alias("node"), F.lit(1).cast("long").alias("walks"))
     )
     paths = []
-    for level in range(1, max(1, max_level) + 1):
-        step = _join_edges(frontier, e, "node", "table_name", small).select(
-            "root_table",
-            F.col("node").alias("intermediate_table"),
-            F.col("upstream_table_name").alias("upstream_table"),
-            F.lit(level).cast("long").alias("level"),
-            (F.col("walks") * F.col("mult")).alias("walks"),
-        )
-        path = scratch.write(step, f"level{level:02d}")
-        written = spark.read.parquet(path)
-        if is_empty(written):
-            break
+    top = max(1, max_level)
+    first = 1
+    while first <= top:
+        last = min(first + levels_per_table - 1, top)
+        group = []
+        f = frontier
+        for level in range(first, last + 1):
+            step = _join_edges(f, e, "node", "table_name", small).select(
+                "root_table",
+                F.col("node").alias("intermediate_table"),
+                F.col("upstream_table_name").alias("upstream_table"),
+                F.lit(level).cast("long").alias("level"),
+                (F.col("walks") * F.col("mult")).alias("walks"),
+            )
+            group.append(step)
+            f = step.groupBy("root_table", F.col("upstream_table").alias("node")).agg(F.sum("walks").alias("walks"))
+        path = scratch.write(reduce(DataFrame.unionByName, group), f"levels{first:02d}")
         paths.append(path)
-        frontier = written.groupBy("root_table", F.col("upstream_table").alias("node")).agg(
-            F.sum("walks").alias("walks")
-        )
-    if not paths:
-        return spark.createDataFrame([], walk_schema())
-    return spark.read.parquet(*paths)
+        tail = spark.read.parquet(path).where(F.col("level") == last)
+        if is_empty(tail):
+            break
+        frontier = tail.groupBy("root_table", F.col("upstream_table").alias("node")).agg(F.sum("walks").alias("walks"))
+        first = last + 1
+    return spark.read.schema(walk_schema()).parquet(*paths)
 
 
 def walk_schema():
@@ -139,6 +151,7 @@ def reach(
     max_level: int = 10,
     reverse: bool = False,
     broadcast_rows: int = BROADCAST_EDGE_ROWS,
+    levels_per_table: int = 2,
 ) -> DataFrame:
     """Every node reachable from each source in 1..``max_level`` steps, with the fewest steps.
 
@@ -158,17 +171,27 @@ def reach(
     small = e.count() <= broadcast_rows
     frontier = sources.select("source").where(F.col("source").isNotNull()).distinct().withColumn("node", F.col("source"))
     paths = []
-    for level in range(1, max_level + 1):
-        nxt = _join_edges(frontier, e, "node", "_from", small).select("source", F.col("_to").alias("node")).distinct()
-        if paths:
-            seen = spark.read.parquet(*paths).select("source", "node")
-            nxt = nxt.join(seen, ["source", "node"], "left_anti")
-        path = scratch.write(nxt.withColumn("min_level", F.lit(level)), f"level{level:02d}")
-        written = spark.read.parquet(path)
-        if is_empty(written):
-            break
+    first = 1
+    while first <= max_level:
+        last = min(first + levels_per_table - 1, max_level)
+        group = []
+        f = frontier
+        for level in range(first, last + 1):
+            nxt = _join_edges(f, e, "node", "_from", small).select("source", F.col("_to").alias("node")).distinct()
+            seen = [g.select("source", "node") for g in group]
+            if paths:
+                seen.append(spark.read.parquet(*paths).select("source", "node"))
+            if seen:
+                nxt = nxt.join(reduce(DataFrame.unionByName, seen), ["source", "node"], "left_anti")
+            group.append(nxt.withColumn("min_level", F.lit(level)))
+            f = group[-1].select("source", "node")
+        path = scratch.write(reduce(DataFrame.unionByName, group), f"levels{first:02d}")
         paths.append(path)
-        frontier = written.select("source", "node")
+        tail = spark.read.parquet(path).where(F.col("min_level") == last)
+        if is_empty(tail):
+            break
+        frontier = tail.select("source", "node")
+        first = last + 1
     if not paths:
-        return spark.createDataFrame([], "source string, node string, min_level int")
-    return spark.read.parquet(*paths)
+        return spark.createDataFrame([], REACH_SCHEMA)
+    return spark.read.schema(REACH_SCHEMA).parquet(*paths)
