@@ -53,7 +53,7 @@ def walk_levels(
     roots: DataFrame,
     max_level: int = 10,
     broadcast_rows: int = BROADCAST_EDGE_ROWS,
-    levels_per_table: int = 2,
+    levels_per_table: int = 3,
 ) -> DataFrame:
     """Distinct lineage rows with their walk counts, for ONE start of each distinct root.
 
@@ -63,7 +63,7 @@ def walk_levels(
     Level 1 is always computed, even for ``max_level < 1``. Lookups are exact
     text; a NULL upstream is emitted and ends its walk. ``levels_per_table``
     levels are planned together per written table (the later ones reuse the
-    earlier one's shuffle), which halves the jobs of a deep walk.
+    earlier ones' shuffles), which cuts the jobs of a deep walk by about half.
     """
     spark = edges.sparkSession
     scratch = Scratch(spark, "walks")
