@@ -5,7 +5,8 @@ tables it reaches within ``max_level`` steps without materialising any
 ``(root, table)`` pair: each table carries one HyperLogLog sketch (Apache
 DataSketches, built into Spark), and one round merges the sketches of a
 table's direct upstreams into its own. Work per round is one pass over the
-edges with fixed-size sketches, whatever the size of the closures.
+edges with fixed-size sketches, whatever the size of the closures. A few
+rounds are planned together per written table.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ def reach_count_sketches(
     src: str = "table_name",
     dst: str = "upstream_table_name",
     lg_k: int = LG_CONFIG_K,
+    rounds_per_table: int = 3,
 ) -> DataFrame:
     """``(vertex, sketch)``: HLL sketch of the tables reachable from ``vertex`` in 1..``max_level`` steps."""
     scratch = Scratch(edges.sparkSession, "reach-sketch")
@@ -42,9 +44,10 @@ def reach_count_sketches(
             .groupBy("a")
             .agg(F.hll_union_agg("s", True).alias("s2"))
         )
-        merged = direct.join(deeper, "a", "left").select(
+        sk = direct.join(deeper, "a", "left").select(
             "a",
             F.when(F.col("s2").isNull(), F.col("s1")).otherwise(F.hll_union("s1", "s2", True)).alias("s"),
         )
-        sk = scratch.table(merged, f"level{level:02d}")
+        if (level - 1) % rounds_per_table == 0 or level == max_level:
+            sk = scratch.table(sk, f"level{level:02d}")
     return sk.select(F.col("a").alias("vertex"), F.col("s").alias("sketch"))
