@@ -27,21 +27,21 @@ def approx_distinct_upstreams_per_root(spark: SparkSession, data_dir: str) -> Da
 
 
 def approx_hub_tables(spark: SparkSession, data_dir: str, share: float = HUB_SHARE) -> DataFrame:
-    """Upstream tables named by at least ``share`` of all lineage-tool CSV rows, with their row counts.
+    """Upstream tables named by at least ``share`` of the lineage-tool CSV rows that name one, with row counts.
 
     A hash aggregate with map-side combining: the exchange carries one row per
     distinct name and task, and the counts it gives are exact.
     """
-    csv = read_table(spark, data_dir, "immediate_lineage")
-    total = csv.select(F.count(F.lit(1))).scalar()
-    counts = csv.where(F.col("src").isNotNull()).groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    named = read_table(spark, data_dir, "immediate_lineage").where(F.col("src").isNotNull())
+    total = named.select(F.count(F.lit(1))).scalar()
+    counts = named.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= total * F.lit(share)).select("src", F.col("n").cast("double").alias("est_rows"))
 
 
 def approx_body_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of successful config body sizes in bytes."""
-    d = read_table(spark, data_dir, "detail_responses").where(F.col("status_code") < 400).dropDuplicates(["request_id"])
-    sizes = d.select(F.octet_length("body").cast("bigint").alias("size"))
+    d = read_table(spark, data_dir, "detail_responses").where(F.col("status_code") < 400)
+    sizes = d.select("request_id", F.octet_length("body").cast("bigint").alias("size")).dropDuplicates(["request_id"])
     qs = sizes.agg(F.percentile_approx("size", list(QUANTILES), QUANTILE_ACCURACY).alias("v"))
     return qs.select(
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("v").alias("body_bytes")))
