@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipelens.operators.latest import latest_by, latest_rows
+from pipelens.operators.latest import latest_rows
 from pipelens.sources.tables import read_table
 
 LATEST = ("fetched_at", "request_id")
@@ -89,7 +89,7 @@ def kept_projects(spark: SparkSession, data_dir: str, org: str = "data-fin") ->
 def latest_pages(page_responses: DataFrame) -> DataFrame:
     """The latest successful, parseable page per ``(project_asset_id, environment)``, parsed."""
     good = ok(page_responses).where(parses("body"))
-    latest = latest_by(good, ["project_asset_id", "environment"], LATEST, ["body"])
+    latest = latest_rows(good, ["project_asset_id", "environment"], LATEST, "request_id")
     return latest.select("project_asset_id", "environment", F.from_json("body", PAGE).alias("page"))
 
 
@@ -146,7 +146,7 @@ def listed_configs(spark: SparkSession, data_dir: str, org: str = "data-fin", en
 def latest_collections(collection_responses: DataFrame) -> DataFrame:
     """Latest successful, parseable response per collection name, with the collection's asset id."""
     good = ok(collection_responses).where(parses("body"))
-    latest = latest_by(good, "collection_name", LATEST, ["body"])
+    latest = latest_rows(good, "collection_name", LATEST, "request_id")
     return latest.select(
         "collection_name",
         F.try_variant_get(F.try_parse_json("body"), "$.assetConfiguration.assetId", "string").alias("collection_asset_id"),
