@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 
 def _filesystem(root: str):
     import pyarrow.fs as pafs
+    from urllib.parse import urlparse
 
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), urlparse(root).path
     if "://" in root:
         return pafs.FileSystem.from_uri(root)
     return pafs.LocalFileSystem(), root

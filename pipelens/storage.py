@@ -61,6 +61,18 @@ class Scratch:
         return self.spark.read.parquet(self.write(df, label))
 
 
+def filesystem(root: str):
+    """``(pyarrow filesystem, path)`` for a local path, a ``file:`` URI or any URI pyarrow knows."""
+    import pyarrow.fs as pafs
+    from urllib.parse import urlparse
+
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), urlparse(root).path
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
+
+
 def is_empty(df: DataFrame) -> bool:
     """True when ``df`` has no rows; reads at most one row."""
     return len(df.take(1)) == 0

@@ -20,13 +20,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(root: str):
-    import pyarrow.fs as pafs
-
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
+from pipelens.storage import filesystem
 
 
 class KeyedTable:
@@ -38,7 +32,7 @@ class KeyedTable:
         self.keys = list(keys)
         self.schema = schema
         self.buckets = buckets
-        self.fs, self.base = _fs(self.root)
+        self.fs, self.base = filesystem(self.root)
 
     def _bucket(self):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")

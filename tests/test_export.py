@@ -104,3 +104,9 @@ def test_writer_refuses_keys_outside_root(spark, tmp_path):
     except Exception:
         raised = True
     assert raised and not (tmp_path / "escape.json").exists()
+
+
+def test_writer_accepts_file_uri(spark, tmp_path):
+    docs = spark.createDataFrame([("p/a.json", "{}")], "object_key string, document string")
+    write_documents(docs, f"file://{tmp_path}/root")
+    assert (tmp_path / "root" / "p" / "a.json").read_text() == "{}"

@@ -79,3 +79,12 @@ def test_replayed_batch_rewrites_the_same_version(spark, tmp_path):
     t.upsert(1, spark.createDataFrame(newer, schemas.DETAIL_RESPONSES), merge)
     t.upsert(2, spark.createDataFrame(rows, schemas.DETAIL_RESPONSES), merge)
     assert sorted((r.pipeline_name, r.request_id) for r in t.current().collect()) == [("a", 3), ("b", 2)]
+
+
+def test_keyed_table_accepts_file_uris(spark, tmp_path):
+    import datetime as dt
+    t = KeyedTable(spark, f"file:{tmp_path}/kt", ["pipeline_name"], schemas.DETAIL_RESPONSES, buckets=2)
+    rows = [(1, "a", dt.datetime(2026, 7, 1), 200, "x")]
+    t.upsert(0, spark.createDataFrame(rows, schemas.DETAIL_RESPONSES), keep_latest(["pipeline_name"], ["fetched_at", "request_id"]))
+    assert [r.request_id for r in t.current().collect()] == [1]
+    assert (tmp_path / "kt" / "_manifest").is_dir()
