@@ -149,6 +149,17 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, cutoff: str = RUN_CUTOFF
     return upsert(old, new)
 
 
+def run_snapshot_upsert(spark: SparkSession, data_dir: str, root: str, cutoff: str = RUN_CUTOFF) -> None:
+    """Write the first run's documents, then overwrite in place only the keys the second run exported.
+
+    Files of keys that the second run rejected or did not list keep the first
+    run's bytes; nothing is deleted. The store then holds :func:`snapshot_upsert`.
+    """
+    old, new = _runs(spark, data_dir, cutoff)
+    write_documents(old, root)
+    write_documents(new, root)
+
+
 def changed_only(old: DataFrame, new: DataFrame) -> DataFrame:
     """New rows whose key is absent from ``old`` ('new') or whose document differs ('changed')."""
     o = old.select("project_name", "pipeline_name", F.col("document").alias("_old"))

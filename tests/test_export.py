@@ -110,3 +110,13 @@ def test_writer_accepts_file_uri(spark, tmp_path):
     docs = spark.createDataFrame([("p/a.json", "{}")], "object_key string, document string")
     write_documents(docs, f"file://{tmp_path}/root")
     assert (tmp_path / "root" / "p" / "a.json").read_text() == "{}"
+
+
+def test_snapshot_files_equal_upsert_rows(spark, tmp_tables, tmp_path):
+    details = DETAILS + [detail(7, "shared", "2026-08-01"), detail(8, "twice", "2026-08-02", 500, '{"error":"x"}')]
+    setup(spark, tmp_tables, details)
+    root = tmp_path / "snap"
+    X.run_snapshot_upsert(spark, str(tmp_tables), str(root))
+    files = {str(p.relative_to(root)): p.read_text() for p in root.rglob("*.json")}
+    rows = {r.object_key: r.document for r in X.snapshot_upsert(spark, str(tmp_tables)).collect()}
+    assert files == rows
