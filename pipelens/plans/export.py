@@ -24,6 +24,7 @@ from pipelens.functions.jsonfmt import format_config_json
 from pipelens.plans import responses as R
 from pipelens.sinks.config_files import write_documents
 from pipelens.sources.tables import read_table
+from pipelens.storage import Scratch
 
 ORG = "data-fin"
 ENVIRONMENT = "PRD"
@@ -122,6 +123,8 @@ def run_export(
     rejects.
     """
     ev = evaluate(candidates(spark, data_dir, org, environment, size), _details(spark, data_dir), check_status)
+    # Written once, so the formatter runs once for both the files and the rejects.
+    ev = Scratch(spark, "export").table(ev, "evaluated")
     write_documents(exported(ev), root)
     rej = rejects(ev)
     rej.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_rejects")
@@ -156,8 +159,9 @@ def run_snapshot_upsert(spark: SparkSession, data_dir: str, root: str, cutoff: s
     run's bytes; nothing is deleted. The store then holds :func:`snapshot_upsert`.
     """
     old, new = _runs(spark, data_dir, cutoff)
-    write_documents(old, root)
-    write_documents(new, root)
+    scratch = Scratch(spark, "snapshot")
+    write_documents(scratch.table(old, "old"), root)
+    write_documents(scratch.table(new, "new"), root)
 
 
 def changed_only(old: DataFrame, new: DataFrame) -> DataFrame:
