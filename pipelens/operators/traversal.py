@@ -136,7 +136,7 @@ def expand_walks(df: DataFrame, weight: str = "walks", fanout: int = 1024) -> Da
 
 
 def report_rows(walks: DataFrame, starts: DataFrame) -> DataFrame:
-    """The reference's lineage bag: every start row repeats its root's walks.
+    """The lineage report's bag of rows: every start row repeats its root's walks.
 
     ``starts``: ``(start_pos, root_table)``. Returns ``start_pos`` plus the
     four lineage columns, one row per walk.
