@@ -44,3 +44,17 @@ def test_edge_scan_prunes_columns(spark, data_root):
     df = lineage.extract_lineage_edges(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "exported_at" not in plan and "pipeline_name" not in plan
+
+
+def test_edges_csv_files_read_by_header(spark, tmp_path):
+    from pipelens.sources.edges_csv import flag_edges, read_edges_csv_files
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "part-0.csv").write_text(
+        "relation,src,tgt,first_seen\nDIRECT,d.x,m.a,2026-07-01\nDIRECT,,m.b,2026-07-01\nDIRECT,007,m.c,x\n"
+    )
+    edges = read_edges_csv_files(spark, str(folder))
+    assert edges.columns == ["table_name", "upstream_table_name"]
+    rows = sorted((r.table_name, r.upstream_table_name, r.issue) for r in flag_edges(edges).collect())
+    assert rows == [("m.a", "d.x", None), ("m.b", None, "null_name"), ("m.c", "007", "no_namespace")]
