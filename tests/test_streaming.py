@@ -88,3 +88,19 @@ def test_keyed_table_accepts_file_uris(spark, tmp_path):
     t.upsert(0, spark.createDataFrame(rows, schemas.DETAIL_RESPONSES), keep_latest(["pipeline_name"], ["fetched_at", "request_id"]))
     assert [r.request_id for r in t.current().collect()] == [1]
     assert (tmp_path / "kt" / "_manifest").is_dir()
+
+
+def test_hourly_counts_survive_a_restart(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    landing = str(tmp_path / "landing")
+    split_table(src, "detail_responses", landing, 4, only={0, 2})
+    table, ckpt = str(tmp_path / "h"), str(tmp_path / "hck")
+    S.run_failure_counts_hourly(spark, landing, table, ckpt, 1)
+    split_table(src, "detail_responses", landing, 4, only={1, 3})
+    # a repeated landing of an already counted file
+    split_table(src, "detail_responses", str(tmp_path / "again"), 4, only={0})
+    os.replace(str(tmp_path / "again" / "detail_responses.parquet" / "part-000.parquet"),
+               os.path.join(landing, "detail_responses.parquet", "part-900.parquet"))
+    got = S.run_failure_counts_hourly(spark, landing, table, ckpt, 1)
+    once = S.run_failure_counts_hourly(spark, src, str(tmp_path / "h2"), str(tmp_path / "hck2"))
+    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(once))
