@@ -21,10 +21,11 @@ def main(argv=None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
     parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
+    parser.add_argument("--mode", default="errorifexists", choices=("errorifexists", "append"))
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"pipelens-{args.job}").getOrCreate()
     df = jobs()[args.job](spark, args.data_dir)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode(args.mode)
     if args.format == "csv":
         writer = writer.option("header", "true")
     getattr(writer, args.format)(args.out_dir)

@@ -15,7 +15,8 @@ formatter, applied after all JVM-side filters.
 
 from __future__ import annotations
 
-from datetime import datetime
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,20 +116,21 @@ def run_export(
     size: int | None = PAGE_SIZE,
     check_status: bool = True,
 ) -> DataFrame:
-    """Export every config to ``<root>/<project>/<pipeline>.json`` and the rejects to ``<root>/_rejects``.
+    """Export every config to ``<root>/<project>/<pipeline>.json`` and the rejects beside them.
 
     Files of exported keys are overwritten in place; nothing is deleted. Each
     file is written whole to a temporary name and moved into place, so a
-    restarted run ends with the same files as an uninterrupted one. Returns the
-    rejects.
+    restarted run ends with the same files as an uninterrupted one. The rejects
+    of the run go to a new folder ``<root>/_rejects/<run id>``; they are returned.
     """
     ev = evaluate(candidates(spark, data_dir, org, environment, size), _details(spark, data_dir), check_status)
     # Written once, so the formatter runs once for both the files and the rejects.
     ev = Scratch(spark, "export").table(ev, "evaluated")
     write_documents(exported(ev), root)
-    rej = rejects(ev)
-    rej.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_rejects")
-    return spark.read.parquet(f"{root.rstrip('/')}/_rejects")
+    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    path = f"{root.rstrip('/')}/_rejects/{run}"
+    rejects(ev).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _runs(spark, data_dir, cutoff=RUN_CUTOFF):

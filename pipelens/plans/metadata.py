@@ -67,12 +67,13 @@ def read_metadata_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_metadata_versions(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the version summary to ``out_dir/versions`` and versions with broken references to ``out_dir/quarantine``."""
+    """Write the version summary to ``out_dir/versions`` and versions with broken references to ``out_dir/quarantine``.
+
+    Both folders must not exist yet; nothing is replaced.
+    """
     summary = read_metadata_versions(spark, data_dir)
-    summary.write.mode("overwrite").parquet(f"{out_dir}/versions")
-    spark.read.parquet(f"{out_dir}/versions").where(F.col("n_bad_refs") > 0).write.mode("overwrite").parquet(
-        f"{out_dir}/quarantine"
-    )
+    summary.write.parquet(f"{out_dir}/versions")
+    spark.read.parquet(f"{out_dir}/versions").where(F.col("n_bad_refs") > 0).write.parquet(f"{out_dir}/quarantine")
 
 
 def bad_references(meta: DataFrame) -> DataFrame:

@@ -18,8 +18,17 @@ from pipelens import schemas
 ORDER = ("start_pos", "level", "intermediate_table", "upstream_table")
 
 
+MODES = ("append", "errorifexists", "ignore")
+
+
 def write_lineage_csv(rows: DataFrame, path: str, mode: str = "append", single_file: bool = True) -> None:
-    """Write ``rows`` (``start_pos`` plus the lineage columns) as the four-column CSV report."""
+    """Write ``rows`` (``start_pos`` plus the lineage columns) as the four-column CSV report.
+
+    A rerun adds a new part file next to the earlier ones (``append``); modes
+    that would remove earlier reports are not offered.
+    """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
     names = schemas.REPORT_COLUMNS
     keyed = rows.select(*ORDER, "root_table")
     if single_file:

@@ -40,6 +40,6 @@ def flag_edges(edges: DataFrame) -> DataFrame:
 
 
 def split_clean(flagged: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write rows with an issue to ``quarantine_path`` and return the clean edges."""
-    flagged.where(F.col("issue").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    """Write rows with an issue to ``quarantine_path`` (which must not exist yet) and return the clean edges."""
+    flagged.where(F.col("issue").isNotNull()).write.parquet(quarantine_path)
     return flagged.where(F.col("issue").isNull()).drop("issue")

@@ -53,7 +53,7 @@ class Scratch:
         """Write ``df`` as Parquet under this run's folder and return the folder's path."""
         self._n += 1
         path = f"{self.path}/{self._n:03d}-{label}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return path
 
     def table(self, df: DataFrame, label: str) -> DataFrame:

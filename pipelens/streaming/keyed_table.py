@@ -3,19 +3,21 @@
 Rows are spread over ``buckets`` hash buckets of the key. A micro-batch only
 rewrites the buckets it touches: it reads their current files, merges the
 batch into them with a caller-supplied rule, writes new files under
-``<root>/v=<batch_id>/bucket=<b>`` and then commits a small manifest
+``<root>/v=<batch_id>-<attempt>/bucket=<b>`` and then commits a small manifest
 ``<root>/_manifest/<batch_id>.json`` that maps every bucket to its current
-folder. Readers only follow committed manifests.
+folder. Readers only follow committed manifests. Nothing is deleted: a folder
+of an attempt that never committed is simply not referenced.
 
 A batch always merges into the manifest of the greatest *earlier* batch id, so
-when Structured Streaming replays a batch after a failure it rewrites the very
-same version: the table neither loses nor repeats an update.
+when Structured Streaming replays a batch after a failure it computes the very
+same version again: the table neither loses nor repeats an update.
 """
 
 from __future__ import annotations
 
 import json
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,19 +84,24 @@ class KeyedTable:
             old = self._frame(old_paths).select(*cols)
             rows = old.withColumn("_update", F.lit(False)).unionByName(upd.drop("bucket").withColumn("_update", F.lit(True)))
             merged = merge(rows).select(*cols).withColumn("bucket", self._bucket())
-            out = f"{self.root}/v={batch_id:020d}"
-            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
+            version = f"v={batch_id:020d}-{uuid.uuid4().hex[:12]}"
+            merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{version}")
             for b in touched:
-                manifest[b] = f"v={batch_id:020d}/bucket={b}"
+                manifest[b] = f"{version}/bucket={b}"
                 folder = posixpath.join(self.base, manifest[b])
                 self.fs.create_dir(folder, recursive=True)
         self._commit(batch_id, manifest)
 
     def _commit(self, batch_id: int, manifest: dict) -> None:
+        """Publish the manifest of ``batch_id``; an attempt that already committed it is kept as is."""
+        import pyarrow.fs as pafs
+
         folder = posixpath.join(self.base, "_manifest")
         self.fs.create_dir(folder, recursive=True)
         final = posixpath.join(folder, f"{batch_id:020d}.json")
-        tmp = posixpath.join(folder, f".{batch_id:020d}.json.tmp")
+        if self.fs.get_file_info(final).type != pafs.FileType.NotFound:
+            return
+        tmp = posixpath.join(folder, f".{batch_id:020d}.{uuid.uuid4().hex}.tmp")
         with self.fs.open_output_stream(tmp) as f:
             f.write(json.dumps({str(k): v for k, v in sorted(manifest.items())}).encode())
         self.fs.move(tmp, final)

@@ -86,14 +86,14 @@ def test_written_files_round_trip(spark, tmp_tables, tmp_path):
     (root / "p1").mkdir(parents=True)
     (root / "p1" / "keep.json").write_text("old")
     X.run_export(spark, str(tmp_tables), str(root))
-    X.run_export(spark, str(tmp_tables), str(root))
+    rejects = X.run_export(spark, str(tmp_tables), str(root))
     files = sorted(str(p.relative_to(root)) for p in root.rglob("*.json"))
     assert files == ["p1/keep.json", "p1/shared.json", "p1/twice.json", "p2/shared.json"]
     assert (root / "p1" / "twice.json").read_bytes() == b'{\n    "pipelineName": "twice",\n    "v": 2\n}'
     assert not os.path.exists(tmp_path / "x.json")
     back = {r.object_key: r.document for r in read_documents(spark, str(root)).collect()}
     assert back["p2/shared.json"].startswith('{\n    "pipelineName": "shared"')
-    assert spark.read.parquet(str(root / "_rejects")).count() == 4
+    assert rejects.count() == 4 and len(list((root / "_rejects").iterdir())) == 2
 
 
 def test_writer_refuses_keys_outside_root(spark, tmp_path):
