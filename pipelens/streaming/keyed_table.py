@@ -10,7 +10,8 @@ of an attempt that never committed is simply not referenced.
 
 A batch always merges into the manifest of the greatest *earlier* batch id, so
 when Structured Streaming replays a batch after a failure it computes the very
-same version again: the table neither loses nor repeats an update.
+same version again: the table neither loses nor repeats an update. A table
+has one writer (one streaming query); readers may run at any time.
 """
 
 from __future__ import annotations
