@@ -120,3 +120,13 @@ def test_snapshot_files_equal_upsert_rows(spark, tmp_tables, tmp_path):
     files = {str(p.relative_to(root)): p.read_text() for p in root.rglob("*.json")}
     rows = {r.object_key: r.document for r in X.snapshot_upsert(spark, str(tmp_tables)).collect()}
     assert files == rows
+
+
+def test_changed_only_writes_only_new_or_changed(spark, tmp_tables, tmp_path):
+    details = DETAILS + [detail(7, "shared", "2026-08-01"), detail(8, "twice", "2026-08-02", 500, '{"error":"x"}')]
+    setup(spark, tmp_tables, details)
+    root = tmp_path / "incremental"
+    X.write_changed_only(spark, str(tmp_tables), str(root))
+    files = {str(p.relative_to(root)): p.read_text() for p in root.rglob("*.json")}
+    rows = {r.object_key: r.document for r in X.export_changed_only(spark, str(tmp_tables)).collect()}
+    assert files == rows and set(files) == {"p1/shared.json", "p2/shared.json"}
