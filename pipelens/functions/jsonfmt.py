@@ -10,14 +10,17 @@ Layout: one member or element per line, ``": "`` after keys, ``","`` at line
 ends, ``[]`` and ``{}`` for empty containers, non-ASCII escaped as lower-case
 ``\\uXXXX`` (surrogate pairs beyond U+FFFF), no trailing newline. Integers keep
 their digits; other numbers take the shortest text that reads back to the
-same double. A body that is not exactly one JSON value, or whose objects repeat
+same double, or keep their text when no double holds them. A body that is not exactly one JSON value, or whose objects repeat
 a key, gives NULL.
 """
 
 from __future__ import annotations
 
 import json
+import math
+import re
 import sys
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -40,9 +43,21 @@ def _no_constants(name):
     raise _Invalid(f"not JSON: {name}")
 
 
-def parse_strict(text):
+def parse_strict(text, **numbers):
     """Parse exactly one JSON value; raise ``ValueError`` on repeated keys or NaN/Infinity."""
-    return json.loads(text, object_pairs_hook=_unique_keys, parse_constant=_no_constants)
+    return json.loads(text, object_pairs_hook=_unique_keys, parse_constant=_no_constants, **numbers)
+
+
+#: Marks a number whose text Python would change; random, so no document holds it.
+_KEEP = uuid.uuid4().hex
+
+
+def _integer(text):
+    return f"{_KEEP}{text}" if text == "-0" else int(text)
+
+
+def _real(text):
+    return float(text) if math.isfinite(float(text)) else f"{_KEEP}{text}"
 
 
 def format_document(text):
@@ -50,7 +65,8 @@ def format_document(text):
     if text is None:
         return None
     try:
-        return json.dumps(parse_strict(text), indent=4, ensure_ascii=True)
+        doc = parse_strict(text, parse_int=_integer, parse_float=_real)
+        return re.sub(f'"{_KEEP}([^"]*)"', r"\1", json.dumps(doc, indent=4, ensure_ascii=True))
     except (ValueError, TypeError, RecursionError):
         return None
 

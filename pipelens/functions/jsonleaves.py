@@ -9,8 +9,12 @@ back a number's original text, which the diff shows, hence the helper.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import math
+import re
 import sys
+from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,17 +31,61 @@ LEAF = T.ArrayType(
 
 
 def _compact(x):
+    if isinstance(x, _Number):
+        exact = re.fullmatch("-?[0-9]+", x.text) or not math.isfinite(x)
+        return x.text if exact else repr(float(x))
     return json.dumps(x, ensure_ascii=False, separators=(",", ":"))
 
 
 def _cmp(x):
     if isinstance(x, bool) or x is None:
         return _compact(x)
-    if isinstance(x, (int, float)):
-        return "n:" + repr(float(x))
+    if isinstance(x, _Number):
+        return "n:" + _value(x.text)
     return _compact(x)
 
 
+class _Number(float):
+    """A JSON number that remembers its text."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+def _value(text):
+    """One text for all spellings of a number's exact value."""
+    sign, digits, exponent = Decimal(text).as_tuple()
+    digits = "".join(map(str, digits)).lstrip("0")
+    short = digits.rstrip("0")
+    return f"{'-' * sign}{short}e{exponent + len(digits) - len(short)}" if short else "0"
+
+
+def _canonical(text):
+    if text is None:
+        return None
+    try:
+        return json.dumps(_keyed(json.loads(text, parse_int=_Number, parse_float=_Number)), sort_keys=True)
+    except ValueError:
+        return None
+
+
+def _keyed(x):
+    if isinstance(x, dict):
+        return {k: _keyed(v) for k, v in x.items()}
+    if isinstance(x, list):
+        return [_keyed(v) for v in x]
+    return [_value(x.text), "number"] if isinstance(x, _Number) else [x]
+
+
+@F.pandas_udf(T.StringType())
+def json_digest(bodies: pd.Series) -> pd.Series:
+    """A digest that two JSON texts share exactly when they are equal as values; NULL for invalid text."""
+    texts = (_canonical(b) for b in bodies)
+    return pd.Series([t and hashlib.sha256(t.encode("utf-8", "surrogatepass")).hexdigest() for t in texts], dtype=object)
+
+
 def leaves(doc, prefix=""):
     """``(path, compact_text, comparison_key)`` for every leaf of a parsed JSON value."""
     out = []
@@ -59,7 +107,7 @@ def _flatten(text):
     if text is None:
         return None
     try:
-        doc = json.loads(text)
+        doc = json.loads(text, parse_int=_Number, parse_float=_Number)
     except ValueError:
         return None
     return [{"path": p, "value": v, "cmp": c} for p, v, c in leaves(doc)]

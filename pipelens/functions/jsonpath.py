@@ -15,9 +15,21 @@ _INTEGRAL = r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL\(\d+,0\))$"
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
 
 
+#: Closes the array that parse() puts around a text.
+_END = "end of the document"
+
+
 def parse(body) -> Column:
-    """The document as a VARIANT, or NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """The document as a VARIANT, or NULL when the text is not exactly one JSON value.
+
+    Spark's parser stops after the first value. Inside an array that ends with
+    a known element, anything behind the first value either is an error or
+    moves that element.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    alone = (F.try_variant_get(whole, "$[1]", "string") == _END) & F.variant_get(whole, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(whole, "$[0]", "variant"))
 
 
 def node(v: Column, path: str) -> Column:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pipelens.functions.jsonpath import parse
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -19,12 +21,12 @@ def _col(c) -> Column:
 
 def ref_name(ref) -> Column:
     """``qualifiedName`` of a reference as text; NULL for malformed text, non-objects or a missing key."""
-    return F.try_variant_get(F.try_parse_json(_col(ref)), "$.qualifiedName", "string")
+    return F.try_variant_get(parse(_col(ref)), "$.qualifiedName", "string")
 
 
 def is_good_ref(ref) -> Column:
     """True when the reference parses as a JSON object whose ``qualifiedName`` is a non-null string."""
-    v = F.try_parse_json(_col(ref))
+    v = parse(_col(ref))
     name_type = F.schema_of_variant(F.variant_get(v, "$.qualifiedName", "variant"))
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & (name_type == F.lit("STRING")), F.lit(False))
 

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pipelens.storage import Scratch, is_empty
 
 
+class NotConverged(RuntimeError):
+    """A loop reached its limit before its result was stable."""
+
+
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
     a = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"))
     both = a.unionByName(a.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -54,11 +58,13 @@ def connected_components(edges: DataFrame, src: str = "table_name", dst: str = "
         if now == last:
             break
         last = now
+    else:
+        raise NotConverged(f"components still change after {max_rounds} rounds")
     return g.groupBy(F.col("u").alias("vertex")).agg(F.least(F.col("u"), F.min("v")).alias("component_id"))
 
 
 def strongly_connected_components(
-    edges: DataFrame, src: str = "table_name", dst: str = "upstream_table_name", max_rounds: int = 1000, trim_passes: int = 1
+    edges: DataFrame, src: str = "table_name", dst: str = "upstream_table_name", max_rounds: int = 1_000_000, trim_passes: int = 1
 ) -> DataFrame:
     """``(vertex, component_id)`` for every vertex on a directed cycle; the id is the component's smallest vertex.
 
@@ -106,6 +112,8 @@ def strongly_connected_components(
             colour = scratch.table(nxt, "colour")
             if is_empty(colour.where(F.col("_chg"))):
                 break
+        else:
+            raise NotConverged(f"colours still change after {max_rounds} rounds")
         colour = colour.select("v", "c")
         inner = scratch.table(
             e.join(colour.select(F.col("v").alias("a"), F.col("c").alias("ca")), "a")
@@ -121,12 +129,16 @@ def strongly_connected_components(
             if is_empty(new):
                 break
             comp = scratch.table(comp.unionByName(new), "closed")
+        else:
+            raise NotConverged(f"components still grow after {max_rounds} rounds")
         found.append(comp)
         resolved = comp.select("v")
         e = scratch.table(
             e.join(resolved.withColumnRenamed("v", "a"), "a", "left_anti").join(resolved.withColumnRenamed("v", "b"), "b", "left_anti"),
             "rest",
         )
+    else:
+        raise NotConverged(f"edges are left after {max_rounds} rounds")
     if not found:
         return spark.createDataFrame([], "vertex string, component_id string")
     allc = found[0]
@@ -142,7 +154,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-13,
     chunk: int = 10,
-    max_iter: int = 2000,
+    max_iter: int = 100_000,
     broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
     """``(vertex, score)``: PageRank with uniform teleport and dangling mass spread over all vertices.
@@ -189,6 +201,8 @@ def pagerank(
         change = both.agg(F.max(F.abs(F.col("x") - F.col("x0")) / F.col("x"))).first()[0]
         if change is None or change < tol:
             break
+    else:
+        raise NotConverged(f"scores still change after {max_iter} rounds")
     total = x.agg(F.sum("x")).first()[0] or 0.0
     total += n_vertices - n_targets
     sources = w.select(F.col("a").alias("v")).distinct().join(targets, "v", "left_anti").withColumn("x", F.lit(1.0))

@@ -133,8 +133,9 @@ def jobs_in_multiple_projects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_label(ts, zone: str = RUN_LABEL_ZONE):
     """File-name label of an instant in ``zone``: ``yyyy_MM_dd_HH_mm_ss``, fractions dropped."""
-    local = F.from_utc_timestamp(F.col(ts) if isinstance(ts, str) else ts, zone)
-    return F.date_format(local, "yyyy_MM_dd_HH_mm_ss")
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=(micros / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return F.date_format(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc), "yyyy_MM_dd_HH_mm_ss")
 
 
 def run_timestamp_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pipelens.functions import jsonpath as J
 from pipelens.functions.cron import runs_per_day
-from pipelens.functions.jsonleaves import json_leaves
+from pipelens.functions.jsonleaves import json_digest, json_leaves
 from pipelens.operators.latest import latest_rows
 from pipelens.operators.sequence import with_previous
 from pipelens.plans import responses as R
@@ -249,7 +249,7 @@ def config_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         "pipeline_name",
         "request_id",
         "fetched_at",
-        F.sha2(F.to_json(J.parse("body")), 256).alias("_doc"),
+        json_digest("body").alias("_doc"),
     ).dropDuplicates(["request_id"])
     seq = with_previous(resp, "pipeline_name", ["fetched_at", "request_id"], "_doc", "fetched_at")
     change = F.when(F.col("previous").isNull(), "added").when(F.col("previous") != F.col("_doc"), "changed")

@@ -239,13 +239,18 @@ def start_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("start_pos", "root_table", status.alias("status"))
 
 
+def _folded(name):
+    """Each letter's simple lower case; ``F.lower`` alone lengthens one letter and treats a final sigma apart."""
+    return F.lower(F.translate(name, "\u0130\u03a3", "i\u03c3"))
+
+
 def case_mismatch_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upstream names that match no table name exactly but do when letter case is ignored."""
     edges = lineage_edges(spark, data_dir)
     targets = edges.select(F.col("table_name").alias("matching_table_name")).distinct()
     ups = edges.select("upstream_table_name").distinct()
     orphans = ups.join(targets, ups.upstream_table_name == targets.matching_table_name, "left_anti")
-    return orphans.join(targets, F.lower(orphans.upstream_table_name) == F.lower(targets.matching_table_name)).select(
+    return orphans.join(targets, _folded(orphans.upstream_table_name) == _folded(targets.matching_table_name)).select(
         "upstream_table_name", "matching_table_name"
     )
 

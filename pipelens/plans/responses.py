@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipelens.functions.jsonpath import parse
 from pipelens.operators.latest import latest_rows
 from pipelens.sources.tables import read_table
 
@@ -26,7 +27,7 @@ def ok(df: DataFrame) -> DataFrame:
 
 def parses(body="body"):
     """True when the text is one valid JSON value."""
-    return F.try_parse_json(F.col(body)).isNotNull()
+    return parse(body).isNotNull()
 
 
 def starts_with(body, char):
@@ -149,5 +150,5 @@ def latest_collections(collection_responses: DataFrame) -> DataFrame:
     latest = latest_rows(good, "collection_name", LATEST, "request_id")
     return latest.select(
         "collection_name",
-        F.try_variant_get(F.try_parse_json("body"), "$.assetConfiguration.assetId", "string").alias("collection_asset_id"),
+        F.try_variant_get(parse("body"), "$.assetConfiguration.assetId", "string").alias("collection_asset_id"),
     )

@@ -19,20 +19,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _filesystem(root: str):
-    import pyarrow.fs as pafs
-    from urllib.parse import urlparse
-
-    if root.startswith("file:"):
-        return pafs.LocalFileSystem(), urlparse(root).path
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
+from pipelens.storage import filesystem, qualified
 
 
 def _write_partition(rows, root: str):
-    fs, base = _filesystem(root)
+    fs, base = filesystem(root)
     base = base.rstrip("/")
     made = set()
     for row in rows:
@@ -55,6 +46,7 @@ def write_documents(docs: DataFrame, root: str, partitions: int | None = None) -
     unique = docs.select("object_key", "document").where(F.col("object_key").isNotNull()).dropDuplicates(["object_key"])
     if partitions:
         unique = unique.repartition(partitions, "object_key")
+    root = qualified(docs.sparkSession, root)
     unique.foreachPartition(lambda rows: _write_partition(rows, root))
 
 

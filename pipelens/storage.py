@@ -13,6 +13,8 @@ private temporary folder and register it, which is what unit tests rely on.
 
 from __future__ import annotations
 
+import os
+import re
 import tempfile
 import uuid
 
@@ -69,8 +71,15 @@ def filesystem(root: str):
     if root.startswith("file:"):
         return pafs.LocalFileSystem(), urlparse(root).path
     if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
+        return pafs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", root))
+    return pafs.LocalFileSystem(), os.path.abspath(root)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and folder that Spark itself would use for it."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toString()
 
 
 def is_empty(df: DataFrame) -> bool:

@@ -27,7 +27,7 @@ def test_report_csv_order_header_and_append(spark, data_root, tmp_path):
 
 
 PLAN_JOBS = sorted(n for n in jobs() if not n.startswith("stream_") and n not in ("job_health_classifier", "job_config_clusters"))
-PYTHON_ALLOWED = {"export_configs", "snapshot_upsert", "export_changed_only", "lookup_collection_asset_ids",
+PYTHON_ALLOWED = {"config_change_log", "export_configs", "snapshot_upsert", "export_changed_only", "lookup_collection_asset_ids",
                   "export_config_rejects", "config_field_diff"}
 
 
