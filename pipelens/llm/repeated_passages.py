@@ -136,6 +136,15 @@ def owner_hash(row: np.ndarray) -> np.ndarray:
     return mix(row.astype(np.uint64) + np.uint64(1))
 
 
+class _Letters(dict):
+    """A character for each word, so that an automaton over characters works on words."""
+
+    def __missing__(self, word: str) -> str:
+        n = len(self)
+        self[word] = letter = chr(n + 0x800 * (n >= 0xD800))  # surrogates are left out
+        return letter
+
+
 def locate(shard: pa.Table) -> pa.Table:
     """Which windows of each fragment of a shard start earlier elsewhere.
 
@@ -143,38 +152,35 @@ def locate(shard: pa.Table) -> pa.Table:
     start in every occurrence of the fragment, bit ``k`` of ``later`` that it
     has one in every occurrence but the fragment's first.
     """
-    letters: dict[str, str] = {}
-    spelled = []
-    for text in shard["words"].to_pylist():
-        spelled.append("".join([letters.setdefault(x, chr(len(letters) + 0x800 * (len(letters) >= 0xD800))) for x in text.split(" ")]))
+    letters = _Letters()
+    spelled = ["".join(map(letters.__getitem__, text.split(" "))) for text in shard["words"].to_pylist()]
     count = shard["n"].to_pylist()
     seen: Counter[str] = Counter()
-    for text, n in zip(spelled, count, strict=True):
-        for k in range(len(text) - WINDOW + 1):
-            seen[text[k : k + WINDOW]] += n
-    automaton = ahocorasick.Automaton()
-    size = 0
-    for window, n in seen.items():
-        if n > 1:
-            automaton.add_word(window, size)
-            size += 1
-    always, later = [0] * len(spelled), [0] * len(spelled)
-    if size:
+    for text in spelled:
+        seen.update([text[k : k + WINDOW] for k in range(len(text) - WINDOW + 1)])
+    shared = [window for window, n in seen.items() if n > 1]
+    # A window of one fragment only starts first where the fragment does.
+    always = [0] * len(spelled)
+    later = [(1 << len(text) - WINDOW + 1) - 1 if n > 1 else 0 for text, n in zip(spelled, count, strict=True)]
+    if shared:
+        automaton = ahocorasick.Automaton()
+        for k, window in enumerate(shared):
+            automaton.add_word(window, k)
         automaton.make_automaton()
-        owner = [None] * size
         first = [int(x) for x in shard["first"].to_pylist()]
-        for i in sorted(range(len(spelled)), key=first.__getitem__):
-            for end, window in automaton.iter(spelled[i]):
-                start = (first[i] + end, i)
-                if owner[window] is None or start < owner[window]:
-                    owner[window] = start
+        earliest = [None] * len(shared)
+        hits = []
         for i, text in enumerate(spelled):
             for end, window in automaton.iter(text):
+                start = first[i] + end
+                hits.append((i, end, window))
+                if earliest[window] is None or start < earliest[window]:
+                    earliest[window] = start
+        for i, end, window in hits:
+            if earliest[window] < first[i] + end:
                 bit = 1 << (end - WINDOW + 1)
-                if owner[window][0] < first[i] + end:
-                    always[i] |= bit
-                elif count[i] > 1:
-                    later[i] |= bit
+                always[i] |= bit
+                later[i] &= ~bit
     table = pa.table({"shard_key": shard["shard_key"], "key": shard["key"], "first": shard["first"]})
     table = table.append_column("always", pa.array(always, pa.int32())).append_column("later", pa.array(later, pa.int32()))
     return table.filter(pa.array([a | b > 0 for a, b in zip(always, later, strict=True)], pa.bool_()))
