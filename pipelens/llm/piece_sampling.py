@@ -7,8 +7,9 @@ row's key, so a rerun, or another split into tasks, gives the same pieces.
 
 The text is taken as bytes behind one added space. It is cut wherever no piece
 holds the two neighbouring bytes: no piece can cross such a place, so the parts
-are independent, and equal parts share their forward sums. Every byte also is a
-piece of its own with a very small probability, so any text can be encoded.
+are independent, and equal parts share their forward sums. A byte that is no
+ordinary piece can stand alone with a very small probability, so any text can
+be encoded.
 
 Defined results: null and empty texts have no pieces and decode to an empty
 text; rows with equal keys and texts get equal pieces; a null key is a key like
@@ -69,11 +70,14 @@ class Vocabulary:
         self.start = np.concatenate([[0], np.cumsum(self.size)])
         self.bytes = np.frombuffer(b"".join(self.text), np.uint8)
         self.joined = np.zeros((256, 256), bool)
+        self.spelled = np.zeros(256, bool)
         self.by_size = []
         self.longest = int(self.size.max())
         for size in np.unique(self.size[plain]):
             own = np.flatnonzero(plain & (self.size == size))
             spelled = self.bytes[self.start[own][:, None] + np.arange(size)]
+            if size == 1:
+                self.spelled[spelled[:, 0]] = True
             for k in range(size - 1):
                 self.joined[spelled[:, k], spelled[:, k + 1]] = True
             key = np.zeros(len(own), np.uint64)
@@ -101,8 +105,9 @@ class Vocabulary:
         begin = np.append(0, end[:-1])
         local = np.arange(n) - np.repeat(begin, end - begin)
         left = np.repeat(end, end - begin) - np.arange(n)
-        starts, stops = [np.arange(n)], [np.arange(n)]
-        pieces, scores = [self.byte_piece[data]], [np.full(n, self.byte_score)]
+        bare = np.flatnonzero(~self.spelled[data])
+        starts, stops = [bare], [bare]
+        pieces, scores = [self.byte_piece[data[bare]]], [np.full(len(bare), self.byte_score)]
         key, at, done = np.zeros(n, np.uint64), np.arange(n), 0
         for size, keys, ids, score, likely in self.by_size:
             go_on = left[at] >= size
@@ -126,7 +131,7 @@ class Vocabulary:
         before = np.where(local[start] == 0, n, start - 1)
 
         total = np.zeros(n + 1)  # over all segmentations that end with a byte; the last entry is the start of every part
-        by_step = np.argsort(local, kind="stable")
+        by_step = np.argsort(local.astype(np.uint16) if local.max() < 1 << 16 else local, kind="stable")
         steps = np.append(0, np.cumsum(np.bincount(local)))
         for a, b in zip(steps, steps[1:]):
             place = by_step[a:b]
