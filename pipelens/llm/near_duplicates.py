@@ -16,8 +16,13 @@ independent hash functions.
    buckets) are compared with the others; then every pair of the bucket that is
    not yet in one component is compared. Pairs inside a component need no
    comparison, so a group of near copies costs far less than all its pairs.
-4. A comparison counts the shingles that both full sets hold.
-5. Links are merged into components by alternating star contraction, the
+4. A pair is given up early if its parity bitmaps show too many differences. A
+   bitmap holds the parity of the number of shingles in each of 512 cells, so
+   two bitmaps differ in at most as many bits as the sets differ in shingles,
+   and no link is lost (the idea of Mitzenmacher et al., "Efficient Estimation
+   for High Similarities using Odd Sketches", 2014, used as a bound).
+5. A comparison counts the shingles that both full sets hold.
+6. Links are merged into components by alternating star contraction, the
    distributed form of union-find.
 
 Defined results: a null or empty text has no shingles and is linked with
@@ -28,6 +33,9 @@ component unless no row of it has an id.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,6 +50,10 @@ from pipelens.storage import Scratch, is_empty
 
 BANDS, BAND_ROWS = 21, 3
 PLACES = BANDS * BAND_ROWS
+#: 64-bit words of a parity bitmap.
+PARITY_WORDS = 8
+#: Members of a bucket above which its comparisons are split over tasks.
+LARGE_BUCKET = 10_000
 #: Leaders per bucket in each round before the exhaustive one.
 LEADERS = (1, 8)
 
@@ -104,6 +116,14 @@ def _digests(row: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
     return out
 
 
+def parities(row: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+    """Parity bitmaps (``rows`` x ``PARITY_WORDS``) of the sets given as (row, element hash) pairs."""
+    cells = 64 * PARITY_WORDS
+    cell = (value % np.uint64(cells)).astype(np.int64)
+    odd = np.bincount(row * cells + cell, minlength=rows * cells).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.uint64).reshape(rows, PARITY_WORDS)
+
+
 def _binary(digests: np.ndarray, missing: np.ndarray) -> pa.Array:
     offsets = np.arange(len(digests) + 1, dtype=np.int32) * 16
     plain = pa.Array.from_buffers(
@@ -123,7 +143,9 @@ def _joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
 _SKETCH = StructType([
     StructField("n_shingles", LongType()), StructField("set_id", BinaryType()), StructField("bands", ArrayType(LongType())),
 ])
-_SET = StructType([StructField("set_id", BinaryType()), StructField("shingles", ArrayType(LongType()))])
+_SET = StructType([
+    StructField("set_id", BinaryType()), StructField("shingles", ArrayType(LongType())), StructField("parity", ArrayType(LongType())),
+])
 
 
 def sketch(size: int):
@@ -165,7 +187,7 @@ def set_digest(size: int):
 
 
 def full_set(size: int):
-    """Column function: a text's set digest and all its shingle hashes."""
+    """Column function: a text's set digest, all its shingle hashes and their parity bitmap."""
 
     @F.arrow_udf(_SET)
     def sets(text: pa.Array) -> pa.Array:
@@ -173,10 +195,12 @@ def full_set(size: int):
         for part in text_slices(text):
             row, value = shingle_sets(part, size)
             bounds = np.searchsorted(row, np.arange(len(part) + 1))
+            parity = _lists(parities(row, value, len(part)).reshape(-1), np.arange(len(part) + 1) * PARITY_WORDS)
             parts.append(pa.StructArray.from_arrays(
-                [_binary(_digests(row, value, len(part)), np.diff(bounds) == 0), _lists(value, bounds)], names=_SET.names
+                [_binary(_digests(row, value, len(part)), np.diff(bounds) == 0), _lists(value, bounds), parity], names=_SET.names
             ))
-        return _joined(parts, pa.struct([("set_id", pa.binary()), ("shingles", pa.list_(pa.int64()))]))
+        numbers = pa.list_(pa.int64())
+        return _joined(parts, pa.struct([("set_id", pa.binary()), ("shingles", numbers), ("parity", numbers)]))
 
     return sets
 
@@ -190,7 +214,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _components(members: DataFrame, links: DataFrame | None, scratch: Scratch) -> DataFrame:
-    """``members`` (band, set_id, weight, n) with the component of each class so far."""
+    """``members`` (band, set_id, weight, n, parity) with the component of each class so far."""
     if links is None:
         return members.withColumn("component", F.col("set_id"))
     found = connected_components(links, "a", "b").select(F.col("vertex").alias("set_id"), "component_id")
@@ -199,10 +223,20 @@ def _components(members: DataFrame, links: DataFrame | None, scratch: Scratch) -
 
 
 def _candidates(members: DataFrame, others: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs of a row of ``members`` and one of ``others`` in one bucket, in different components."""
-    right = others.select("band", F.col("set_id").alias("other"), F.col("n").alias("n2"), F.col("component").alias("c2"))
-    close = (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")) & (F.col("component") != F.col("c2"))
-    pairs = salted_join(members, right, "band").where(close)
+    """Distinct pairs of a row of ``members`` and one of ``others`` in one bucket, in different components.
+
+    Pairs that cannot reach the similarity by their sizes or parity bitmaps are left out.
+    """
+    right = others.select(
+        "band", F.col("set_id").alias("other"), F.col("n").alias("n2"), F.col("component").alias("c2"), F.col("parity").alias("p2")
+    )
+    differ = reduce(add, (F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("p2")[k])) for k in range(PARITY_WORDS)))
+    close = (
+        (F.col("component") != F.col("c2"))
+        & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2"))
+        & (100 * (F.col("n") + F.col("n2") - differ) >= percent * (F.col("n") + F.col("n2") + differ))
+    )
+    pairs = salted_join(members, right, "band", hot_rows=LARGE_BUCKET).where(close)
     return pairs.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
 
 
@@ -226,14 +260,15 @@ def components(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     met = scratch.table(salted_join(banded, shared, "band"), "buckets")
     weight = met.groupBy("set_id").agg(F.sum("size").alias("weight"))
-    members = scratch.table(met.select("band", "set_id", "n").join(weight, "set_id"), "members")
     sets = scratch.table(_sets(slim, met.select("id").distinct(), size), "sets")
+    known = weight.join(sets.select("set_id", "parity"), "set_id")
+    members = scratch.table(met.select("band", "set_id", "n").join(known, "set_id"), "members")
 
     links = None
     for slots in LEADERS:
         now = _components(members, links, scratch)
         slot = F.pmod(F.xxhash64("set_id"), F.lit(slots)).alias("slot")
-        best = F.max(F.struct("weight", "set_id", "n", "component")).alias("best")
+        best = F.max(F.struct("weight", "set_id", "n", "component", "parity")).alias("best")
         leaders = now.groupBy("band", slot).agg(best).select("band", "best.*")
         new = _verified(_candidates(now, leaders, percent), sets, percent)
         links = scratch.table(new if links is None else links.union(new), "links")

@@ -89,6 +89,27 @@ def test_one_document_of_each_component_stays(docs):
     assert kept.where("length(trim(coalesce(text, ''))) = 0").count() >= 2
 
 
+def test_large_group_around_the_similarity_equals_brute_force(spark):
+    rng = random.Random(5)
+    base = prose(rng, 150, 50_000).split()
+    rows = []
+    for i in range(90):
+        changed = set(rng.sample(range(len(base)), rng.randint(2, 9)))
+        rows.append((i, " ".join(f"other{rng.randrange(3)}" if k in changed else w for k, w in enumerate(base))))
+    got = near_duplicates.components(spark.createDataFrame(rows, "doc_id long, text string"), size=4)
+    found = got.select("id", "n_shingles", "component_id").collect()
+    assert sorted(map(tuple, found), key=str) == brute_components(rows, 4, 80)
+
+
+def test_parity_bitmaps_never_exceed_the_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 40, 3_000):
+        common, a, b = (rng.integers(0, 2**63, size, np.uint64) for _ in range(3))
+        value = np.concatenate([common, a, common, b])
+        bits = near_duplicates.parities(np.repeat([0, 1], 2 * size), value, 2)
+        assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= 2 * size
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(0)
     a = rng.integers(0, 2**63, 300).astype(np.uint64)
