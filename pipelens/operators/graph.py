@@ -131,7 +131,8 @@ def strongly_connected_components(
             comp = scratch.table(comp.unionByName(new), "closed")
         else:
             raise NotConverged(f"components still grow after {max_rounds} rounds")
-        found.append(comp)
+        # A vertex between two cycles closes alone: resolved, but on no cycle.
+        found.append(comp.join(comp.where(F.col("v") != F.col("c")).select("c").distinct(), "c", "left_semi").select("v", "c"))
         resolved = comp.select("v")
         e = scratch.table(
             e.join(resolved.withColumnRenamed("v", "a"), "a", "left_anti").join(resolved.withColumnRenamed("v", "b"), "b", "left_anti"),

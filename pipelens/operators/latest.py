@@ -8,9 +8,12 @@ one row per task in the exchange instead of all of its rows in one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pipelens.operators.skew import fits_broadcast
+
 
 def latest_by(df: DataFrame, keys, order, columns=None) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple, with ``columns`` (default all)."""
@@ -30,27 +33,41 @@ def earliest_by(df: DataFrame, keys, order, columns=None) -> DataFrame:
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
 
 
-# Largest number of winning row ids that latest_rows broadcasts to the scan of the wide table.
+# Largest number of winning rows whose places latest_rows broadcasts to the scan of the wide table.
 BROADCAST_WINNERS = 1_000_000
 
 
+def _with_place(df: DataFrame) -> DataFrame | None:
+    """``df`` with the file and position of each row, or None where it does not read Parquet files directly."""
+    try:
+        return df.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    except AnalysisException:
+        return None
+
+
 def latest_rows(
     df: DataFrame, keys, order, row_id: str, broadcast_rows: int = BROADCAST_WINNERS, earliest: bool = False
 ) -> DataFrame:
     """Like :func:`latest_by` (or :func:`earliest_by`), for tables with wide columns and a content row id.
 
-    The winners are chosen from the narrow columns only (keys, order and row
-    id); the wide columns of the winning rows are then fetched by a broadcast
-    semi-join on the row id, so wide values are neither sorted nor shuffled
-    except for repeated copies of winning rows. When there are more winners
-    than ``broadcast_rows``, it falls back to the one-pass aggregate.
+    The winners are chosen from the narrow columns and the place of each row
+    (file and position), so a winner is one stored row even among exact copies.
+    A semi-join on the place then fetches the wide columns: while the winners
+    are few enough to broadcast, wide values are neither sorted nor shuffled.
+    A frame that does not read files directly (a join's result, a micro-batch)
+    takes the one-pass aggregate instead.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = [order] if isinstance(order, str) else list(order)
-    narrow = df.select(*dict.fromkeys(keys + order + [row_id]))
-    pick = F.min_by if earliest else F.max_by
-    winners = narrow.groupBy(*keys).agg(pick(F.col(row_id), F.struct(*order)).alias("_winner"))
-    if winners.count() > broadcast_rows:
+    placed = _with_place(df)
+    if placed is None:
         return (earliest_by if earliest else latest_by)(df, keys, order)
-    picked = df.join(F.broadcast(winners.select("_winner")), F.col(row_id) == F.col("_winner"), "left_semi")
-    return picked.dropDuplicates([row_id])
+    place = ["_file", "_row"]
+    pick = F.min_by if earliest else F.max_by
+    winners = (
+        placed.select(*dict.fromkeys(keys + order + [row_id] + place)).groupBy(*keys)
+        .agg(pick(F.struct(*place), F.struct(*order, row_id, *place)).alias("_winner")).select("_winner.*")
+    )
+    if fits_broadcast(winners, broadcast_rows):
+        winners = F.broadcast(winners)
+    return placed.join(winners, place, "left_semi").select(*df.columns)

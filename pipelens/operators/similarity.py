@@ -9,8 +9,8 @@ of all jobs) out of almost every prefix, so candidate pairs are generated from
 rare elements only. Candidates also pass the size filter
 ``t |a| <= |b| <= |a| / t`` and are then verified exactly by counting the
 shared elements. Nothing is capped or sampled: the result is exact. An element
-that is still in very many prefixes is split over several tasks by a salted
-join.
+that is still in very many prefixes is split over several tasks by a balanced
+join, which reads the prefixes twice; they are written first.
 
 The threshold is a fraction ``num/den`` so that every test is integer
 arithmetic.
@@ -21,7 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pipelens.operators.skew import salted_join
+from pipelens.operators.skew import balanced_join
+from pipelens.storage import Scratch
 
 
 def jaccard_pairs(sets: DataFrame, key: str, element: str, num: int = 4, den: int = 5, min_size: int = 1) -> DataFrame:
@@ -39,10 +40,11 @@ def jaccard_pairs(sets: DataFrame, key: str, element: str, num: int = 4, den: in
     # prefix length |S| - ceil(t|S|) + 1 with t = num/den
     need = F.floor((F.col("n") * num + (den - 1)) / den)
     prefix = ranked.where(F.col("r") <= F.col("n") - need + 1).select("k", "x", "n")
+    prefix = Scratch(sets.sparkSession, "similarity").table(prefix, "prefixes")
     a = prefix.select(F.col("k").alias("ka"), "x", F.col("n").alias("na"))
     b = prefix.select(F.col("k").alias("kb"), "x", F.col("n").alias("nb"))
     cand = (
-        salted_join(a, b, "x")
+        balanced_join(a, b, "x")
         .where(
             (F.col("ka") < F.col("kb"))
             & (F.col("nb") * den >= F.col("na") * num)

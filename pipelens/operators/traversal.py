@@ -14,9 +14,10 @@ depth only, never with the number of roots or rows.
 Each level is written to the shared checkpoint folder and read back
 (:class:`pipelens.storage.Scratch`), which cuts the plan lineage between
 levels and lets a lost executor cost one level only. The edge table is
-broadcast only when its row count is within ``broadcast_rows``; beyond that the
-join is a salted shuffle join that splits a hub table, which a third of all
-walks may pass through, over several tasks.
+broadcast only when its rows and bytes are within limits; beyond them the join
+is a shuffle join that splits a hub table, which a third of all walks may pass
+through, over several tasks. That join reads the frontier more than once, so
+the frontier is then written first and each level is a table of its own.
 """
 
 from __future__ import annotations
@@ -28,31 +29,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pipelens import schemas
-from pipelens.operators.skew import salted_join
+from pipelens.operators.skew import BROADCAST_ROWS, balanced_join, fits_broadcast
 from pipelens.storage import Scratch, is_empty
 
 REACH_SCHEMA = "source string, node string, min_level int"
 
-# Largest edge table (rows) that the walks broadcast to every task.
-BROADCAST_EDGE_ROWS = 2_000_000
-
 
 def _join_edges(frontier: DataFrame, edges: DataFrame, node: str, edge_from: str, small: bool) -> DataFrame:
-    """Frontier joined to its edges: a broadcast join for a small edge table, else a salted shuffle join.
-
-    The salted join splits a node that a large share of the frontier reaches
-    (a hub table) over several tasks.
-    """
+    """Frontier joined to its edges: a broadcast join for a small edge table, else a balanced shuffle join."""
     if small:
         return frontier.join(F.broadcast(edges), frontier[node] == edges[edge_from])
-    return salted_join(frontier, edges.withColumnRenamed(edge_from, node), node).withColumn(edge_from, F.col(node))
+    return balanced_join(frontier, edges.withColumnRenamed(edge_from, node), node).withColumn(edge_from, F.col(node))
 
 
 def walk_levels(
     edges: DataFrame,
     roots: DataFrame,
     max_level: int = 10,
-    broadcast_rows: int = BROADCAST_EDGE_ROWS,
+    broadcast_rows: int = BROADCAST_ROWS,
     levels_per_table: int = 3,
 ) -> DataFrame:
     """Distinct lineage rows with their walk counts, for ONE start of each distinct root.
@@ -63,14 +57,17 @@ def walk_levels(
     Level 1 is always computed, even for ``max_level < 1``. Lookups are exact
     text; a NULL upstream is emitted and ends its walk. ``levels_per_table``
     levels are planned together per written table (the later ones reuse the
-    earlier ones' shuffles), which cuts the jobs of a deep walk by about half.
+    earlier ones' shuffles), which cuts the jobs of a deep walk by about half;
+    with an edge table too large to broadcast it is one.
     """
     spark = edges.sparkSession
     scratch = Scratch(spark, "walks")
     e = scratch.table(
         edges.groupBy("table_name", "upstream_table_name").agg(F.count(F.lit(1)).alias("mult")), "edges"
     )
-    small = e.count() <= broadcast_rows
+    small = fits_broadcast(e, broadcast_rows)
+    if not small:
+        levels_per_table = 1
     frontier = (
         roots.select("root_table").where(F.col("root_table").isNotNull()).distinct()
         .select("root_table", F.col("root_table").alias("node"), F.lit(1).cast("long").alias("walks"))
@@ -79,6 +76,8 @@ def walk_levels(
     top = max(1, max_level)
     first = 1
     while first <= top:
+        if not small:
+            frontier = scratch.table(frontier, "frontier")
         last = min(first + levels_per_table - 1, top)
         group = []
         f = frontier
@@ -150,7 +149,7 @@ def reach(
     sources: DataFrame,
     max_level: int = 10,
     reverse: bool = False,
-    broadcast_rows: int = BROADCAST_EDGE_ROWS,
+    broadcast_rows: int = BROADCAST_ROWS,
     levels_per_table: int = 2,
 ) -> DataFrame:
     """Every node reachable from each source in 1..``max_level`` steps, with the fewest steps.
@@ -168,11 +167,15 @@ def reach(
         .where(F.col("_from").isNotNull() & F.col("_to").isNotNull()).distinct(),
         "edges",
     )
-    small = e.count() <= broadcast_rows
+    small = fits_broadcast(e, broadcast_rows)
+    if not small:
+        levels_per_table = 1
     frontier = sources.select("source").where(F.col("source").isNotNull()).distinct().withColumn("node", F.col("source"))
     paths = []
     first = 1
     while first <= max_level:
+        if not small and first == 1:
+            frontier = scratch.table(frontier, "frontier")
         last = min(first + levels_per_table - 1, max_level)
         group = []
         f = frontier

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pipelens.operators.graph import connected_components, pagerank, strongly_connected_components
 from pipelens.operators.similarity import jaccard_pairs
-from pipelens.operators.skew import salted_join
+from pipelens.operators.skew import balanced_join
 from pipelens.plans.lineage import lineage_closure, lineage_edges
 from pipelens.plans.metadata import input_sets, read_metadata
 
@@ -47,12 +47,12 @@ def closest_roots_by_shared_upstreams(spark: SparkSession, data_dir: str, k: int
     The shared counts are a join of the closure with itself on the upstream
     table, aggregated right after the join (partial aggregation in the same
     stage). A hub upstream shared by many roots is split over several tasks by
-    a salted join, so no task produces all pairs of a hub's roots.
+    a balanced join, so no task produces all pairs of a hub's roots.
     """
     c = lineage_closure(spark, data_dir).select("root_table", "upstream_table")
     a = c.select(F.col("root_table").alias("a"), "upstream_table")
     b = c.select(F.col("root_table").alias("b"), "upstream_table")
-    shared = salted_join(a, b, "upstream_table").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(
+    shared = balanced_join(a, b, "upstream_table").where(F.col("a") != F.col("b")).groupBy("a", "b").agg(
         F.count(F.lit(1)).alias("shared")
     )
     rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("shared"), F.asc("b")))

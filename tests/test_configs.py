@@ -71,3 +71,17 @@ def test_usable_configs_need_an_object(spark, tmp_tables):
     rows = [detail(1, "a", "2026-07-01", "[1, 2]"), detail(2, "b", "2026-07-01", json.dumps({"owner": "o"}))]
     write_table(spark, tmp_tables, "detail_responses", rows)
     assert [r.pipeline_name for r in C.config_typed_view(spark, str(tmp_tables)).collect()] == ["b"]
+
+
+def test_latest_rows_keep_one_copy_and_move_no_body(spark, tmp_tables):
+    from helpers import ts, write_table
+    from pipelens.plans.responses import latest_detail
+    from pipelens.sources.tables import read_table
+
+    old, new = (1, "a", ts("2026-07-01"), 200, "{}"), (2, "a", ts("2026-07-02"), 200, '{"v":2}')
+    write_table(spark, tmp_tables, "detail_responses", [new, old, new, (3, "b", ts("2026-07-01"), 404, None)])
+    latest = latest_detail(read_table(spark, str(tmp_tables), "detail_responses"))
+    assert sorted((r.pipeline_name, r.request_id, r.body) for r in latest.collect()) == [("a", 2, '{"v":2}'), ("b", 3, None)]
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Aggregate" in line or "Sort" in line]
+    assert moved and not any("body" in line for line in moved)

@@ -99,3 +99,28 @@ def test_salted_join_produces_each_pair_once(spark):
     counts = {(r.a, r.b): r["count"] for r in got.collect()}
     assert len(counts) == 40 * 40
     assert counts[("r1", "r2")] == 2 and counts[("r3", "r4")] == 1
+
+
+def test_balanced_join_produces_each_pair_once(spark):
+    from pipelens.operators.skew import balanced_join
+
+    rows = [(f"r{i}", "hub") for i in range(40)] + [("r1", "x"), ("r2", "x"), ("r3", None)]
+    a = spark.createDataFrame(rows, "a string, u string")
+    b = spark.createDataFrame(rows, "b string, u string")
+    for pairs in (9, 10_000):
+        counts = {(r.a, r.b): r["count"] for r in balanced_join(a, b, "u", pairs=pairs).groupBy("a", "b").count().collect()}
+        assert len(counts) == 40 * 40
+        assert counts[("r1", "r2")] == 2 and counts[("r3", "r4")] == 1
+
+
+def test_broadcast_limit_counts_bytes(spark):
+    from pipelens.operators.skew import fits_broadcast
+
+    df = spark.createDataFrame([("x" * 100,), (None,)], "a string")
+    assert fits_broadcast(df, 2, 100) and not fits_broadcast(df, 1, 100) and not fits_broadcast(df, 2, 99)
+
+
+def test_vertex_between_two_cycles_is_on_none(spark):
+    edges = [("b", "c"), ("c", "b"), ("c", "a"), ("a", "d"), ("d", "e"), ("e", "d")]
+    got = {r.vertex: r.component_id for r in strongly_connected_components(edges_frame(spark, edges)).collect()}
+    assert got == {"b": "b", "c": "b", "d": "d", "e": "d"}
