@@ -85,6 +85,11 @@ def jobs():
         "job_health_classifier": ml.job_health_classifier,
         "job_config_clusters": ml.job_config_clusters,
         "config_anomaly_scores": ml.config_anomaly_scores,
+        "lineage_report_from_csv_edges": lineage.lineage_report_from_csv_edges,
+        "upstream_lineage_single_root": lineage.upstream_lineage_single_root,
+        "start_table_lineage_changes": lineage.start_table_lineage_changes,
+        "bridge_excluded_tables": lineage.bridge_excluded_tables,
+        "start_table_risks": audits.start_table_risks,
         "stream_lineage_edges": streaming.stream_lineage_edges,
         "stream_latest_configs": streaming.stream_latest_configs,
         "stream_export_configs": streaming.stream_export_configs,

@@ -13,7 +13,8 @@ from pipelens.functions.refs import first_ref_name
 from pipelens.operators.latest import latest_by
 from pipelens.operators.traversal import reach
 from pipelens.plans import responses as R
-from pipelens.plans.lineage import MAX_LEVEL, lineage_closure, lineage_edges
+from pipelens.plans.configs import usable
+from pipelens.plans.lineage import MAX_LEVEL, distinct_roots, lineage_closure, lineage_edges
 from pipelens.plans.metadata import current_versions, read_metadata
 from pipelens.sources.tables import read_table
 
@@ -178,6 +179,33 @@ def root_upstream_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def start_table_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start tables that rest on archived, suspended or unhealthy jobs, with the table each such job writes.
+
+    ``level`` is the distance from the start table (0 for itself). A job shows
+    the first problem that applies, by its latest usable config; a job without
+    one is left out.
+    """
+    roots = distinct_roots(spark, data_dir)
+    own = roots.select("root_table", F.col("root_table").alias("table_name"), F.lit(0).alias("level"))
+    upstream = lineage_closure(spark, data_dir).where(F.col("upstream_table") != F.col("root_table"))
+    tables = own.unionByName(upstream.select("root_table", F.col("upstream_table").alias("table_name"), F.col("min_level").alias("level")))
+    v = F.col("v")
+    suspended = [J.get_boolean(v, p) for p in ("$.scheduleSuspended", "$.executionContext.schedulerInfo.scheduleSuspended")]
+    problem = (
+        F.when(J.get_boolean(v, "$.archived"), "archived")
+        .when(F.coalesce(suspended[0], F.lit(False)) | F.coalesce(suspended[1], F.lit(False)), "suspended")
+        .when(J.get_string(v, "$.health") == "UNHEALTHY", "unhealthy")
+    )
+    risky = usable(spark, data_dir).select("pipeline_name", problem.alias("problem")).where(F.col("problem").isNotNull())
+    jobs = current_versions(read_metadata(spark, data_dir)).select(
+        "pipeline_name", first_ref_name("pipelineobservedlineageoutputs").alias("table_name")
+    ).distinct()
+    return tables.join(jobs.join(risky, "pipeline_name"), "table_name").select(
+        "root_table", "table_name", "pipeline_name", "level", "problem"
+    )
+
+
 def sox_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upstream tables within 10 levels of every table written by a SOX-relevant job."""
     sox = owners(spark, data_dir).where(F.col("sox") == F.lit(True)).select(F.col("table_name").alias("source"))

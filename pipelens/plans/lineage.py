@@ -7,6 +7,9 @@ table per level under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import sys
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,12 +20,17 @@ from pipelens.operators import edges as edge_ops
 from pipelens.operators.traversal import reach, report_rows, walk_levels
 from pipelens.plans.metadata import current_versions, read_metadata
 from pipelens.sinks.lineage_csv import write_lineage_csv
-from pipelens.sources.edges_csv import flag_edges, split_clean
+from pipelens.sources.edges_csv import flag_edges, read_edges_csv_files, split_clean
+from pipelens.sources.seeds import seeds_frame
 from pipelens.sources.tables import read_table
 
 MAX_LEVEL = 10
 # Shared calendar dimension: the default table of the impact analysis.
 IMPACT_TABLE = "ref_dwh.dim_calendar"
+# Start of the period that the lineage review covers.
+REVIEW_SINCE = "2026-08-01T00:00:00+00:00"
+
+LINEAGE = ("root_table", "intermediate_table", "upstream_table", "level")
 
 
 def lineage_edges(spark: SparkSession, data_dir: str, excluded=edge_ops.DEFAULT_EXCLUDED_NAMESPACES) -> DataFrame:
@@ -93,22 +101,57 @@ def lineage_report(spark: SparkSession, data_dir: str, max_level: int = MAX_LEVE
     return report_columns(lineage_rows(spark, data_dir, max_level))
 
 
+def lineage_of(edges: DataFrame, starts, max_level: int = MAX_LEVEL) -> DataFrame:
+    """The lineage bag of ``starts`` (a list of table names, or ``start_pos, root_table`` rows) over any edge table."""
+    starts = seeds_frame(edges.sparkSession, starts)
+    return report_rows(walk_levels(edges, starts, max_level), starts)
+
+
+def csv_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lineage-tool edges as they are; repeated rows are separate edges."""
+    csv = read_table(spark, data_dir, "immediate_lineage")
+    return csv.select(F.col("tgt").alias("table_name"), F.col("src").alias("upstream_table_name"))
+
+
+def lineage_report_from_csv_edges(spark: SparkSession, data_dir: str, max_level: int = MAX_LEVEL) -> DataFrame:
+    """The lineage report of the start tables over the lineage tool's edges instead of the metadata's."""
+    return lineage_of(csv_edges(spark, data_dir), start_tables(spark, data_dir), max_level).select(*LINEAGE)
+
+
+def upstream_lineage_single_root(spark: SparkSession, data_dir: str, table: str | None = None, max_level: int = MAX_LEVEL) -> DataFrame:
+    """The lineage report of one table; by default the first start table that has lineage."""
+    edges = lineage_edges(spark, data_dir)
+    if table is not None:
+        return lineage_of(edges, [table], max_level).select(*LINEAGE)
+    known = edges.select(F.col("table_name").alias("root_table")).distinct()
+    first = start_tables(spark, data_dir).join(known, "root_table", "left_semi").orderBy("start_pos").limit(1)
+    return lineage_of(edges, first.select("start_pos", "root_table"), max_level).select(*LINEAGE)
+
+
 def run_lineage_report(
     spark: SparkSession,
     data_dir: str,
     out_path: str,
     max_level: int = MAX_LEVEL,
     mode: str = "append",
-    single_file: bool = True,
+    single_file: bool = False,
+    edges_csv: str | None = None,
+    tables: list[str] | None = None,
 ) -> None:
-    """Compute the lineage report of the start tables and write it as CSV to ``out_path``."""
-    write_lineage_csv(lineage_rows(spark, data_dir, max_level), out_path, mode, single_file)
+    """Write the lineage report as CSV to ``out_path``.
+
+    The edges come from the pipeline metadata, or from the lineage tool's
+    headered CSV files at ``edges_csv``. The report covers the start tables,
+    or just ``tables``.
+    """
+    edges = read_edges_csv_files(spark, edges_csv) if edges_csv else lineage_edges(spark, data_dir)
+    starts = tables if tables else start_tables(spark, data_dir)
+    write_lineage_csv(lineage_of(edges, starts, max_level), out_path, mode, single_file)
 
 
 def read_edges_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lineage-tool edges, one row per landed row, with the first issue that keeps it from being clean."""
-    csv = read_table(spark, data_dir, "immediate_lineage")
-    return flag_edges(csv.select(F.col("tgt").alias("table_name"), F.col("src").alias("upstream_table_name")))
+    return flag_edges(csv_edges(spark, data_dir))
 
 
 def clean_csv_edges(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
@@ -128,6 +171,55 @@ def lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def start_table_lineage_changes(spark: SparkSession, data_dir: str, since: str = REVIEW_SINCE) -> DataFrame:
+    """Upstream tables that each start table gained or lost since ``since``, for periodic reviews.
+
+    Compares what the current metadata versions reach with what the versions
+    current just before ``since`` reached; ``min_level`` is the distance in
+    the state that has the table.
+    """
+    meta = read_metadata(spark, data_dir)
+    roots = distinct_roots(spark, data_dir).select(F.col("root_table").alias("source"))
+    before = meta.where(F.col("exported_at") < F.lit(datetime.fromisoformat(since)))
+
+    def reached(rows, level):
+        found = reach(edge_ops.extract_edges(current_versions(rows)), roots, MAX_LEVEL)
+        return found.select(
+            F.col("source").alias("root_table"), F.col("node").alias("upstream_table"), F.col("min_level").cast("int").alias(level)
+        )
+
+    both = reached(before, "_old").join(reached(meta, "_new"), ["root_table", "upstream_table"], "full")
+    return both.where(F.col("_old").isNull() | F.col("_new").isNull()).select(
+        "root_table",
+        "upstream_table",
+        F.when(F.col("_old").isNull(), "gained").otherwise("lost").alias("change"),
+        F.coalesce("_old", "_new").alias("min_level"),
+    )
+
+
+def bridge_excluded_tables(spark: SparkSession, data_dir: str, excluded=edge_ops.DEFAULT_EXCLUDED_NAMESPACES) -> DataFrame:
+    """Each table's nearest upstreams outside the excluded namespaces, with the number of excluded tables in between.
+
+    The lineage report stops at staging and sandbox tables; this search passes
+    through them, however many there are, and stops at the first other table.
+    A marker in front of each name keeps it from going on: only excluded
+    tables have the same marker as an upstream and as a table with upstreams.
+    """
+    def marked(name, otherwise):
+        return F.concat(F.when(matches_any(namespace(name), excluded), "-").otherwise(otherwise), F.col(name))
+
+    edges = edge_ops.candidate_edges(read_metadata(spark, data_dir)).select(
+        marked("table_name", "<").alias("table_name"), marked("upstream_table_name", ">").alias("upstream_table_name")
+    )
+    sources = edges.where(F.col("table_name").startswith("<")).select(F.col("table_name").alias("source"))
+    found = reach(edges, sources, sys.maxsize).where(F.col("node").startswith(">"))
+    return found.select(
+        F.expr("substr(source, 2)").alias("table_name"),
+        F.expr("substr(node, 2)").alias("upstream_table_name"),
+        (F.col("min_level") - 1).cast("int").alias("bridged"),
+    ).where(F.col("table_name") != F.col("upstream_table_name"))
+
+
 def leaf_sources_per_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reachable tables without an upstream of their own: the original sources of each start table."""
     closure = lineage_closure(spark, data_dir)

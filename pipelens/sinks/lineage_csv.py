@@ -1,11 +1,8 @@
 """Write the lineage report as headered CSV, rows in start order and then level.
 
-By default the report goes to one part file per run, as its readers expect:
-the rows are moved to one task with ``repartition(1)`` (a shuffle, so every
-upstream stage keeps its parallelism) and sorted there, spilling to disk as
-needed. With ``single_file=False`` the report is range-partitioned on the
-sort key instead, giving several part files whose names follow the row order,
-which is the better choice for very large reports.
+The report is range-partitioned on the sort key, giving part files whose names
+follow the row order. With ``single_file=True`` all rows go to one task, which
+sorts them and writes one file: for readers that need it and small reports only.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ ORDER = ("start_pos", "level", "intermediate_table", "upstream_table")
 MODES = ("append", "errorifexists", "ignore")
 
 
-def write_lineage_csv(rows: DataFrame, path: str, mode: str = "append", single_file: bool = True) -> None:
+def write_lineage_csv(rows: DataFrame, path: str, mode: str = "append", single_file: bool = False) -> None:
     """Write ``rows`` (``start_pos`` plus the lineage columns) as the four-column CSV report.
 
     A rerun adds a new part file next to the earlier ones (``append``); modes

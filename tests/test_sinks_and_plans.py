@@ -11,7 +11,7 @@ from pipelens.plans import lineage
 def test_report_csv_order_header_and_append(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.001")
     out = str(tmp_path / "report")
-    lineage.run_lineage_report(spark, d, out)
+    lineage.run_lineage_report(spark, d, out, single_file=True)
     parts = [p for p in os.listdir(out) if p.endswith(".csv")]
     assert len(parts) == 1
     lines = open(os.path.join(out, parts[0])).read().splitlines()
