@@ -4,7 +4,8 @@ The writer makes a ``response`` record of each page. A page whose payload also
 belongs to a page with a smaller id becomes a ``revisit`` that refers to that
 page. Record ids have the form ``<urn:page:ID>``. Each task writes files of a
 bounded size to a folder of its own, and only files of finished tasks are named
-in the table of files, so a repeated task leaves no double records.
+in the table of files, so a repeated task leaves no double records. Each record
+is a gzip member of its own, as is usual for archives; plain files are read too.
 
 The data source ``warc`` plans one partition per file, reads the headers of a
 record first and moves over the bodies of records that the filters reject or
@@ -19,6 +20,7 @@ all responses; control characters and spaces in a url are percent-encoded.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -70,9 +72,9 @@ def _file_writer(folder: str):
             for page, url, html, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if out is None:
                     fs.create_dir(root, recursive=True)
-                    path, size, records = f"{root}/{len(done):05d}.warc", 0, 0
-                    out = fs.open_output_stream(path)
-                data = record(page, url, (html or "").encode(), first)
+                    path, size, records = f"{root}/{len(done):05d}.warc.gz", 0, 0
+                    out = fs.open_output_stream(path, compression=None)
+                data = gzip.compress(record(page, url, (html or "").encode(), first), 1, mtime=0)
                 out.write(data)
                 size, records = size + len(data), records + 1
                 if size >= FILE_BYTES:
@@ -148,12 +150,13 @@ class WarcReader(DataSourceReader):
         if found.type == pafs.FileType.File:
             return [WarcFile(self.path)]
         files = fs.get_file_info(pafs.FileSelector(root, recursive=True))
-        return [WarcFile(f.path) for f in sorted(files, key=lambda f: f.path) if f.is_file and f.path.endswith(".warc")]
+        return [WarcFile(f.path) for f in sorted(files, key=lambda f: f.path) if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition: WarcFile) -> Iterator[tuple]:
         fs, _ = filesystem(self.path)
         with fs.open_input_file(filesystem(partition.value)[1]) as file:
-            yield from read_records(file, self.wanted, self.payload)
+            records = gzip.GzipFile(fileobj=file) if partition.value.endswith(".gz") else file
+            yield from read_records(records, self.wanted, self.payload)
 
 
 def _fields(file, end: int | None = None) -> tuple[str, dict[str, str]]:
