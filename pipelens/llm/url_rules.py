@@ -55,6 +55,11 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(hosts, words), lambda t: ~t.isin("host=", "word=")))
 
 
+def url_document(url: Column) -> Column:
+    """Number of the document that a page shows: the last part of the path, without a file ending; null if there is none."""
+    return F.regexp_extract(url_path(url), r"/([0-9]+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("long")
+
+
 def fixed_rule(host: Column, path: Column, rules=SITE_RULES) -> tuple[Column, Column]:
     """The longest rule that fits, and its verdict; null where none does."""
     rule, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -113,10 +118,14 @@ def judged(pages: DataFrame, labelled: DataFrame, url: str = "url", rules=SITE_R
     return seen.withColumns({"rule": rule, "verdict": verdict})
 
 
+def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """``tokens`` and ``bad`` of the pages whose document has a label; low quality and toxic text is bad."""
+    bad = labels.groupBy(F.col("doc_id").alias("_doc")).agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
+    return pages.withColumn("_doc", url_document(F.col("url"))).join(bad, "_doc").select(url_tokens(F.col("url")).alias("tokens"), "bad")
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on every page's URL; labels of low quality or toxic text of the same id are the bad examples."""
+    """Verdict on every page's URL; pages that show documents of low quality or toxic text are the bad examples."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    bad = labels.groupBy(F.col("doc_id").alias("page_id")).agg(F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    labelled = pages.join(bad, "page_id").select(url_tokens(F.col("url")).alias("tokens"), "bad")
+    labelled = labelled_urls(pages, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return judged(pages, labelled).select("page_id", "host", "path", "rule", "verdict", "confidence")

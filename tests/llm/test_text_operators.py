@@ -274,6 +274,17 @@ def test_url_rules(spark):
     assert url_rules.judged(pages, labelled.limit(0)).where("verdict = 'block'").count() == 1
 
 
+def test_labels_belong_to_the_document_in_the_url(spark, tmp_path):
+    ends = ("", "/", ".html", "?page=2", "#top")
+    hosts = ("bad.example.net", "good.example.net")
+    pages = [(k, f"http://{hosts[k % 2]}/en/{1000 - k}{ends[k % 5]}") for k in range(100)] + [(100, "http://bad.example.net/about"), (101, None)]
+    labels = [(1000 - k, k % 2, 0) for k in range(100)] + [(k, 1 - k % 2, 0) for k in range(100)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = {r.page_id: r.verdict for r in url_rules.page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {k: "allow" if k % 2 else "block" for k in range(101)} | {101: "allow"}
+
+
 def test_pipeline_runs_on_odd_tables(spark, docs, tmp_path):
     import corpus_pipeline
 
