@@ -7,8 +7,8 @@ benchmark are hashed and joined with those of every document. A match counts
 when the slots of all its windows are consistent: each value of the item stands
 for one value in the document and the other way round, so "Ann has 3 pens, Ann
 buys 5" matches "Bob has 4 pens, Bob buys 9" but not "Bob has 4 pens, Tim buys
-4". Windows are also hashed word by word, because whether a capital letter
-makes a name depends on the words before the window.
+4". Windows are also hashed word by word, and one that occurs word for word
+counts whatever was changed around it.
 
 The benchmark is the query side and is worked off in blocks of items, each of
 which is sent to the tasks as one hash table; all documents meet every block in
@@ -140,15 +140,15 @@ def matcher(windows: dict[int, dict[int, list[tuple]]]):
                 for s, k, template in zip(start[hit].tolist(), key[hit].tolist(), kind[hit].tolist(), strict=True):
                     slots = _slots(t, s, size, template)
                     for item, first, own in windows[size][k]:
-                        starts, pairs = found[int(t.row[s]), item, s - first]
+                        starts, pairs = found[int(t.row[s]), item, s - first, template]
                         starts.add(s)
                         pairs.update(zip(own, slots, strict=True))
             hits: list[dict] = [{} for _ in range(len(part))]
-            for (row, item, _), (starts, pairs) in found.items():
+            for (row, item, offset, _), (starts, pairs) in found.items():
                 if _consistent(pairs):
-                    n, same = hits[row].get(item, (0, False))
-                    hits[row][item] = (n + len(starts), same or all(x == y for x, y in pairs))
-            out += [[{"item_id": i, "n_windows": n, "same_values": same} for i, (n, same) in h.items()] for h in hits]
+                    at, same = hits[row].get(item, (set(), False))
+                    hits[row][item] = (at | {(offset, s) for s in starts}, same or all(x == y for x, y in pairs))
+            out += [[{"item_id": i, "n_windows": len(at), "same_values": same} for i, (at, same) in h.items()] for h in hits]
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("n_windows", pa.int64()), ("same_values", pa.bool_())])))
 
     return matches

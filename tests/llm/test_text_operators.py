@@ -182,6 +182,13 @@ def test_leaks_are_found_with_other_values(spark):
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == len(cases)
 
 
+def test_a_passage_copied_word_for_word_is_a_leak_whatever_follows(spark):
+    item = "On the way home young Ann has 3 red pens in a bag and then Ann buys 5 more pens in town."
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, item.replace("then Ann", "then Tim"), None, "x")], DOCS)
+    assert decontamination.without_leaks(docs, benchmark).count() == 0
+
+
 def test_pieces_decode_to_the_text_and_do_not_depend_on_partitions(docs):
     vocabulary = Vocabulary(model_path())
     pieces = with_pieces(docs.withColumn("pieces", F.lit(1)), vocabulary)
