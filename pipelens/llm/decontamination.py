@@ -7,7 +7,8 @@ benchmark are hashed and joined with those of every document. A match counts
 when the slots of all its windows are consistent: each value of the item stands
 for one value in the document and the other way round, so "Ann has 3 pens, Ann
 buys 5" matches "Bob has 4 pens, Bob buys 9" but not "Bob has 4 pens, Tim buys
-4". Windows are also hashed word by word, and one that occurs word for word
+4". A capitalised word that opens a sentence may be a name or not, so templates
+are made both ways. Windows are also hashed word by word, and one that occurs word for word
 counts whatever was changed around it.
 
 The benchmark is the query side and is worked off in blocks of items, each of
@@ -61,7 +62,11 @@ _UNIT = _unit_hashes()
 
 
 class Templates(Words):
-    """Words whose ``hash`` is that of their placeholder where ``slot`` is true; ``value`` has their own hash."""
+    """Words with their own hash in ``value``, and their ``forms``.
+
+    Each form is the hashes of the words, of their placeholder where they are slots, and which are slots: word by
+    word, as a template, and as a template in which a capitalised word that opens a sentence is a name as well.
+    """
 
     def __init__(self, column: pa.Array):
         super().__init__(column, fold_case=True, gaps=_GAP)
@@ -74,14 +79,20 @@ class Templates(Words):
         previous = np.append(0, self.end[:-1])[: len(self.end)]
         opens = stops[self.start] > stops[previous]
         opens[self.first[:-1][self.count > 0]] = True
-        name = _UPPER[self.data[self.start]] & ~opens
+        upper = _UPPER[self.data[self.start]]
         unit = np.isin(self.value, _UNIT)
-        self.slot = number | name | unit
-        self.hash = np.select([number, unit, name], [_SLOT[0], _SLOT[1], _SLOT[2]], self.value)
-
-    def template_windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        self.forms = [(self.value, np.zeros(len(self.value), bool))]
+        for name in (upper & ~opens, upper):
+            placeholder = np.select([number, unit, name], [_SLOT[0], _SLOT[1], _SLOT[2]], self.value)
+            self.forms.append((placeholder, number | name | unit))
+
+    def keyed(self, size: int, form: int) -> tuple[np.ndarray, np.ndarray]:
+        """First word and key of the windows of ``size`` words in a form."""
+        self.hash, slot = self.forms[form]
         start, key = self.windows(size)
-        literal = np.concatenate([[0], np.cumsum(~self.slot)])
+        if form == 0:
+            return start, mix(key)
+        literal = np.concatenate([[0], np.cumsum(~slot)])
         enough = literal[start + size] - literal[start] >= LITERALS
         return start[enough], key[enough]
 
@@ -91,32 +102,29 @@ def _consistent(pairs: set[tuple]) -> bool:
 
 
 def _keyed(t: Templates, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and keys of the windows of ``size`` words, as templates and word by word, and which are templates."""
-    templates = t.template_windows(size)
-    placeholders, t.hash = t.hash, t.value
-    literal = t.windows(size)
-    t.hash = placeholders
-    kind = np.arange(len(templates[0]) + len(literal[0])) < len(templates[0])
-    return np.concatenate([templates[0], literal[0]]), np.concatenate([templates[1], mix(literal[1])]), kind
+    """Starts, keys and forms of the windows of ``size`` words."""
+    found = [t.keyed(size, form) for form in range(len(t.forms))]
+    form = np.repeat(np.arange(len(found)), [len(start) for start, _ in found])
+    return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found]), form
 
 
-def _slots(t: Templates, start: int, size: int, template: bool) -> tuple:
-    """Values of the slots of a window; a window that is compared word by word has none."""
-    return tuple(t.value[start : start + size][t.slot[start : start + size]].tolist()) if template else ()
+def _slots(t: Templates, start: int, size: int, form: int) -> tuple:
+    """Values of the slots of a window."""
+    return tuple(t.value[start : start + size][t.forms[form][1][start : start + size]].tolist())
 
 
 def item_windows(ids: list, texts: list) -> dict[int, dict[int, list[tuple]]]:
-    """``{window size: {key: [(item id, first word, slot values)]}}`` of benchmark items."""
+    """``{window size: {key: [(item id, first word, slot values, form)]}}`` of benchmark items."""
     found: dict = defaultdict(lambda: defaultdict(list))
     t = Templates(pa.array(texts, pa.string()))
     for size in range(SHORTEST, WINDOW + 1):
-        start, key, kind = _keyed(t, size)
+        start, key, forms = _keyed(t, size)
         right = t.count[t.row[start]] == size if size < WINDOW else np.ones(len(start), bool)
-        for s, k, template in zip(start[right].tolist(), key[right].tolist(), kind[right].tolist(), strict=True):
-            slots = _slots(t, s, size, template)
+        for s, k, form in zip(start[right].tolist(), key[right].tolist(), forms[right].tolist(), strict=True):
+            slots = _slots(t, s, size, form)
             same = found[size][k]
-            if all(slots != x[2] for x in same):
-                same.append((ids[t.row[s]], s - int(t.first[t.row[s]]), slots))
+            if all((slots, form) != x[2:] for x in same):
+                same.append((ids[t.row[s]], s - int(t.first[t.row[s]]), slots, form))
     return {size: dict(keys) for size, keys in found.items()}
 
 
@@ -134,13 +142,13 @@ def matcher(windows: dict[int, dict[int, list[tuple]]]):
             t = Templates(part)
             found: dict = defaultdict(lambda: (set(), set()))
             for size, known in sorted_keys.items():
-                start, key, kind = _keyed(t, size)
+                start, key, forms = _keyed(t, size)
                 at = np.minimum(np.searchsorted(known, key), len(known) - 1)
                 hit = known[at] == key
-                for s, k, template in zip(start[hit].tolist(), key[hit].tolist(), kind[hit].tolist(), strict=True):
-                    slots = _slots(t, s, size, template)
-                    for item, first, own in windows[size][k]:
-                        starts, pairs = found[int(t.row[s]), item, s - first, template]
+                for s, k, form in zip(start[hit].tolist(), key[hit].tolist(), forms[hit].tolist(), strict=True):
+                    slots = _slots(t, s, size, form)
+                    for item, first, own, own_form in windows[size][k]:
+                        starts, pairs = found[int(t.row[s]), item, s - first, (form, own_form)]
                         starts.add(s)
                         pairs.update(zip(own, slots, strict=True))
             hits: list[dict] = [{} for _ in range(len(part))]

@@ -189,6 +189,18 @@ def test_a_passage_copied_word_for_word_is_a_leak_whatever_follows(spark):
     assert decontamination.without_leaks(docs, benchmark).count() == 0
 
 
+def test_names_that_open_sentences_may_differ(spark):
+    benchmark = spark.createDataFrame([(1, "Ann has 3 pens. Bob has 5 pens. How many pens do they have?")], "item_id long, text string")
+    cases = {
+        "Tom has 7 pens. Sue has 2 pens. How many pens do they have?": True,
+        "We know that Tom has 7 pens. Sue has 2 pens. How many pens do they have?": True,
+        "Tom has 7 pens. Tom has 2 pens. How many pens do they have?": False,
+    }
+    docs = spark.createDataFrame([(k, t, None, "x") for k, t in enumerate(cases)], DOCS)
+    kept = {r.doc_id for r in decontamination.without_leaks(docs, benchmark).collect()}
+    assert kept == {k for k, leaked in enumerate(cases.values()) if not leaked}
+
+
 def test_pieces_decode_to_the_text_and_do_not_depend_on_partitions(docs):
     vocabulary = Vocabulary(model_path())
     pieces = with_pieces(docs.withColumn("pieces", F.lit(1)), vocabulary)
