@@ -11,33 +11,37 @@ buys 5" matches "Bob has 4 pens, Bob buys 9" but not "Bob has 4 pens, Tim buys
 are made both ways. Windows are also hashed word by word, and one that occurs word for word
 counts whatever was changed around it.
 
-The benchmark is the query side and is worked off in blocks of items, each of
-which is sent to the tasks as one hash table; all documents meet every block in
-one pass.
+The windows of the benchmark are a table made by tasks. A bitmap of their keys,
+of bounded size, tells the tasks that read documents which windows can match;
+only those are written and joined with the table by key. A key that the bitmap
+lets through by chance finds no partner in the join.
 
 Defined results: null and empty texts match nothing; an item with fewer than 13
 words has to occur whole, one with fewer than 8 is not searched for, and so are
-windows with fewer than 6 literal words; a window that several items share counts
-for the one with the smallest id, and items without an id are named by null.
+template windows with fewer than 6 literal words; a window that several items
+share counts for each of them, an item id that occurs twice is reported once, and
+items without an id are named by null.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from pipelens.llm.words import Words, mix, span_hashes, text_bytes, text_slices
+from pipelens.operators.skew import balanced_join, fits_broadcast
+from pipelens.storage import Scratch
 
 WINDOW, SHORTEST, LITERALS = 13, 8, 6
-#: Items in one hash table.
-BLOCK_ITEMS = 20_000
+#: Bits of the key bitmap for each key, and the powers of two between which its size stays (2^28 bits are 32 MB).
+KEY_BITS, SMALLEST, LARGEST = 64, 16, 28
+#: Places in a key from which its bits in the bitmap are taken.
+PROBES = (0, 18, 36)
 
 #: Words that become the placeholder of a unit, besides their plural with s.
 UNITS = (
@@ -97,100 +101,104 @@ class Templates(Words):
         return start[enough], key[enough]
 
 
-def _consistent(pairs: set[tuple]) -> bool:
-    return len(pairs) == len({x for x, _ in pairs}) == len({y for _, y in pairs})
-
-
-def _keyed(t: Templates, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, keys and forms of the windows of ``size`` words."""
-    found = [t.keyed(size, form) for form in range(len(t.forms))]
-    form = np.repeat(np.arange(len(found)), [len(start) for start, _ in found])
-    return np.concatenate([x[0] for x in found]), np.concatenate([x[1] for x in found]), form
-
-
-def _slots(t: Templates, start: int, size: int, form: int) -> tuple:
-    """Values of the slots of a window."""
-    return tuple(t.value[start : start + size][t.forms[form][1][start : start + size]].tolist())
-
-
-def item_windows(ids: list, texts: list) -> dict[int, dict[int, list[tuple]]]:
-    """``{window size: {key: [(item id, first word, slot values, form)]}}`` of benchmark items."""
-    found: dict = defaultdict(lambda: defaultdict(list))
-    t = Templates(pa.array(texts, pa.string()))
-    for size in range(SHORTEST, WINDOW + 1):
-        start, key, forms = _keyed(t, size)
-        right = t.count[t.row[start]] == size if size < WINDOW else np.ones(len(start), bool)
-        for s, k, form in zip(start[right].tolist(), key[right].tolist(), forms[right].tolist(), strict=True):
-            slots = _slots(t, s, size, form)
-            same = found[size][k]
-            if all((slots, form) != x[2:] for x in same):
-                same.append((ids[t.row[s]], s - int(t.first[t.row[s]]), slots, form))
-    return {size: dict(keys) for size, keys in found.items()}
-
-
-_HIT = StructType([StructField("item_id", LongType()), StructField("n_windows", LongType()), StructField("same_values", BooleanType())])
-
-
-def matcher(windows: dict[int, dict[int, list[tuple]]]):
-    """Column function: the items found in a text, with their matching windows and whether one has equal values."""
-    sorted_keys = {size: np.sort(np.fromiter(keys, np.uint64, len(keys))) for size, keys in windows.items()}
-
-    @F.arrow_udf(ArrayType(_HIT))
-    def matches(text: pa.Array) -> pa.Array:
-        out = []
-        for part in text_slices(text):
-            t = Templates(part)
-            found: dict = defaultdict(lambda: (set(), set()))
-            for size, known in sorted_keys.items():
-                start, key, forms = _keyed(t, size)
-                at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-                hit = known[at] == key
-                for s, k, form in zip(start[hit].tolist(), key[hit].tolist(), forms[hit].tolist(), strict=True):
-                    slots = _slots(t, s, size, form)
-                    for item, first, own, own_form in windows[size][k]:
-                        starts, pairs = found[int(t.row[s]), item, s - first, (form, own_form)]
-                        starts.add(s)
-                        pairs.update(zip(own, slots, strict=True))
-            hits: list[dict] = [{} for _ in range(len(part))]
-            for (row, item, offset, _), (starts, pairs) in found.items():
-                if _consistent(pairs):
-                    at, same = hits[row].get(item, (set(), False))
-                    hits[row][item] = (at | {(offset, s) for s in starts}, same or all(x == y for x, y in pairs))
-            out += [[{"item_id": i, "n_windows": len(at), "same_values": same} for i, (at, same) in h.items()] for h in hits]
-        return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("n_windows", pa.int64()), ("same_values", pa.bool_())])))
-
-    return matches
-
-
-def _blocks(benchmark: DataFrame, id_col: str, text: str) -> Iterator[dict]:
-    items = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    items = items.where("text is not null").orderBy(F.col("id").asc_nulls_last(), "text").toLocalIterator()
-    ids, texts = [], []
-    for item in items:
-        ids.append(item[0])
-        texts.append(item[1])
-        if len(ids) == BLOCK_ITEMS:
-            yield item_windows(ids, texts)
-            ids, texts = [], []
-    if ids:
-        yield item_windows(ids, texts)
-
-
-def leaked_items(benchmark: DataFrame, text: Column, id_col: str = "item_id", item_text: str = "text") -> Column:
-    """Array of the ``benchmark`` items that occur in ``text``."""
-    text = text.cast("string")
-    found = [matcher(block)(text) for block in _blocks(benchmark, id_col, item_text) if block]
-    return F.concat(*found) if found else F.array().cast(ArrayType(_HIT))
+def key_bitmap(windows: DataFrame) -> np.ndarray:
+    """Bitmap with a few bits set for each ``key`` of ``windows``, as 64-bit words."""
+    power = int(np.clip(np.ceil(np.log2(KEY_BITS * max(1, windows.count()))), SMALLEST, LARGEST))
+    places = F.array(*[F.shiftrightunsigned("key", k).bitwiseAND(F.lit((1 << power) - 1)) for k in PROBES])
+    bits = windows.select(F.explode(places).alias("place"))
+    words = bits.groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (power - 6), np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap.view(np.uint64)
+
+
+def _known(bitmap: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Positions of the keys that have all their bits in the bitmap."""
+    at = np.arange(len(key))
+    for k in PROBES:
+        place = (key[at] >> np.uint64(k)) & np.uint64(64 * len(bitmap) - 1)
+        at = at[(bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1]
+    return at
+
+
+def text_windows(rows: DataFrame, sizes: Iterable[int], bitmap: np.ndarray | None = None) -> DataFrame:
+    """Windows of the last column of ``rows``, with the other columns, ``size``, ``key``, ``at`` (first word), ``form`` and ``slots``.
+
+    With a ``bitmap`` these are the windows that it knows, and without one those
+    to be searched for: all of the full size, and shorter ones that are a whole text.
+    """
+    sizes = list(sizes)
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in text_slices(batch.column(batch.num_columns - 1)):
+                t = Templates(part)
+                for size in sizes:
+                    for form, (_, slot) in enumerate(t.forms):
+                        start, key = t.keyed(size, form)
+                        if bitmap is not None:
+                            kept = _known(bitmap, key)
+                        else:
+                            kept = np.flatnonzero((t.count[t.row[start]] == size) | (size == WINDOW))
+                        if len(kept) == 0:
+                            continue
+                        start, key = start[kept], key[kept]
+                        inside = start[:, None] + np.arange(size)
+                        filled = slot[inside]
+                        ends = np.concatenate([[0], np.cumsum(filled.sum(1))])
+                        row = t.row[start]
+                        columns = [c.take(pa.array(row + done)) for c in batch.columns[:-1]]
+                        columns += [pa.array(np.full(len(start), size, np.int32)), pa.array(key.view(np.int64)), pa.array(start - t.first[row], pa.int64())]
+                        columns += [pa.array(np.full(len(start), form, np.int32))]
+                        columns += [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(t.value[inside][filled].view(np.int64)))]
+                        yield pa.RecordBatch.from_arrays(columns, names)
+                done += len(part)
+
+    carried = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes[:-1])
+    names = [*rows.columns[:-1], "size", "key", "at", "form", "slots"]
+    return rows.mapInArrow(windows, f"{carried}, size int, key long, at long, form int, slots array<long>")
+
+
+def leaks(docs: DataFrame, benchmark: DataFrame, keep: str, text: str = "text", id_col: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``(keep, item_id, n_windows, same_values)``: a row for each row of ``docs`` and ``benchmark`` item that occurs in it.
+
+    ``n_windows`` counts the matching windows; ``same_values`` tells whether some of them have equal values.
+    """
+    scratch = Scratch(docs.sparkSession, "leaks")
+    number = F.monotonically_increasing_id()
+    items = benchmark.select(number.alias("item"), F.col(id_col).cast("long").alias("item_id"), F.col(item_text).cast("string").alias("text"))
+    items = scratch.table(text_windows(items, range(SHORTEST, WINDOW + 1)), "items")
+    sizes = sorted(r[0] for r in items.select("size").distinct().collect())
+    rows = docs.select(number.alias("row"), F.col(keep).alias("kept"), F.col(text).cast("string").alias("text"))
+    found = scratch.table(text_windows(rows, sizes, key_bitmap(items)).drop("size"), "found")
+    own = items.select("item", "item_id", "key", F.col("at").alias("own_at"), F.col("form").alias("own_form"), F.col("slots").alias("own"))
+    pairs = balanced_join(found, own, "key").withColumn("offset", F.col("at") - F.col("own_at"))
+
+    alignment = ["row", "kept", "item", "item_id", "offset", "form", "own_form"]
+    aligned = pairs.groupBy(*alignment).agg(
+        F.collect_set("at").alias("starts"), F.array_distinct(F.flatten(F.collect_list(F.arrays_zip("slots", "own")))).alias("values")
+    )
+    one_to_one = [F.size(F.array_distinct(F.col(f"values.{side}"))) == F.size("values") for side in ("slots", "own")]
+    same = F.forall("values", lambda v: v["slots"] == v["own"])
+    place = F.transform("starts", lambda s: F.col("offset") * F.lit(1 << 32) + s)
+    hits = aligned.where(one_to_one[0] & one_to_one[1]).groupBy("row", "kept", "item", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list(place)))).cast("long").alias("n_windows"), F.max(same).alias("same_values")
+    )
+    hits = hits.groupBy("row", "kept", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("same_values").alias("same_values"))
+    return hits.select(F.col("kept").alias(keep), "item_id", "n_windows", "same_values")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` in which no benchmark item occurs."""
-    return docs.where(F.size(leaked_items(benchmark, F.col(text))) == 0)
+    marked = docs.withColumn("_digest", F.sha1(F.col(text).cast("string").cast("binary")))
+    leaked = leaks(marked, benchmark, "_digest", text).select("_digest").distinct()
+    leaked = Scratch(docs.sparkSession, "leaked").table(leaked, "digests")
+    leaked = F.broadcast(leaked) if fits_broadcast(leaked) else leaked
+    return marked.join(leaked, "_digest", "left_anti").select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, a row for each such pair."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    hits = docs.select("doc_id", F.explode(leaked_items(benchmark, F.col("text"))).alias("hit"))
-    return hits.select("doc_id", "hit.*")
+    return leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), "doc_id")

@@ -201,6 +201,15 @@ def test_names_that_open_sentences_may_differ(spark):
     assert kept == {k for k, leaked in enumerate(cases.values()) if not leaked}
 
 
+def test_every_item_that_shares_a_passage_is_reported(spark):
+    item = "On the way home young Ann has 3 red pens in a bag and then Ann buys 5 more pens in town."
+    rows = [(1, item), (2, item), (2, item), (3, item.replace("3", "4")), (None, item), (4, "other words " * 9)]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    docs = spark.createDataFrame([(7, f"Before. {item}"), (7, item), (8, None)], "doc_id long, text string")
+    got = decontamination.leaks(docs, benchmark, "doc_id").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(7, i, len(item.split()) - 12, True) for i in (1, 2, 3, None)] * 2, key=str)
+
+
 def test_pieces_decode_to_the_text_and_do_not_depend_on_partitions(docs):
     vocabulary = Vocabulary(model_path())
     pieces = with_pieces(docs.withColumn("pieces", F.lit(1)), vocabulary)
