@@ -4,8 +4,9 @@ The writer makes a ``response`` record of each page. A page whose payload also
 belongs to a page with a smaller id becomes a ``revisit`` that refers to that
 page. Record ids have the form ``<urn:page:ID>``. Each task writes files of a
 bounded size to a folder of its own, and only files of finished tasks are named
-in the table of files, so a repeated task leaves no double records. Each record
-is a gzip member of its own, as is usual for archives; plain files are read too.
+in the table of files, so reading the files of that table gives no record twice
+when a task was repeated. Each record is a gzip member of its own, as is
+usual for archives; plain files are read too.
 
 The data source ``warc`` plans one partition per file, reads the headers of a
 record first and moves over the bodies of records that the filters reject or
@@ -22,6 +23,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -129,6 +131,7 @@ class WarcReader(DataSourceReader):
 
     def __init__(self, options: dict):
         self.path = options["path"]
+        self.files = options.get("files")
         self.payload = options.get("payload", "full")
         if self.payload not in ("full", "check", "none"):
             raise ValueError("the option payload is one of full, check and none")
@@ -145,6 +148,8 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[WarcFile]:
         import pyarrow.fs as pafs
 
+        if self.files is not None:
+            return [WarcFile(path) for path in json.loads(self.files)]
         fs, root = filesystem(self.path)
         found = fs.get_file_info(root)
         if found.type == pafs.FileType.File:
@@ -152,7 +157,9 @@ class WarcReader(DataSourceReader):
         files = fs.get_file_info(pafs.FileSelector(root, recursive=True))
         return [WarcFile(f.path) for f in sorted(files, key=lambda f: f.path) if f.is_file and f.path.endswith((".warc", ".warc.gz"))]
 
-    def read(self, partition: WarcFile) -> Iterator[tuple]:
+    def read(self, partition: WarcFile | None) -> Iterator[tuple]:
+        if partition is None:  # Spark's stand-in when there are no files
+            return
         fs, _ = filesystem(self.path)
         with fs.open_input_file(filesystem(partition.value)[1]) as file:
             records = gzip.GzipFile(fileobj=file) if partition.value.endswith(".gz") else file
@@ -203,6 +210,7 @@ class WarcSource(DataSource):
     """``spark.read.format("warc").load(path)``, with the option ``payload``: full, check or none.
 
     ``check`` reads payloads and compares their digests but does not return them.
+    The option ``files``, a JSON list of paths, replaces the search for files below the path.
     """
 
     @classmethod
@@ -216,18 +224,24 @@ class WarcSource(DataSource):
         return WarcReader(self.options)
 
 
-def read_archive(spark: SparkSession, path: str, payload: str = "full") -> DataFrame:
-    """The records below ``path``; allows the session to push filters into Python data sources."""
+def read_archive(spark: SparkSession, path: str, payload: str = "full", files: DataFrame | None = None) -> DataFrame:
+    """The records below ``path``; allows the session to push filters into Python data sources.
+
+    With ``files``, the table that :func:`write_archive` returns, only those files are read and not what failed tasks left.
+    """
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    return spark.read.format("warc").option("payload", payload).load(path)
+    reader = spark.read.format("warc").option("payload", payload)
+    if files is not None:
+        reader = reader.option("files", json.dumps(sorted(r[0] for r in files.select("path").collect())))
+    return reader.load(path)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, then list their records as read back from the files."""
     folder = Scratch(spark, "warc").path
-    write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    files = write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
     number = lambda c: F.regexp_extract(c, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
-    return read_archive(spark, folder, "check").select(
+    return read_archive(spark, folder, "check", files).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to")
     )

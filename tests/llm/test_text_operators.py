@@ -287,6 +287,25 @@ def test_archives(spark, tmp_path):
     assert [r.record_id for r in one.collect()] == ["<urn:page:3>"]
 
 
+def test_files_of_failed_tasks_are_not_read(spark, tmp_path, monkeypatch):
+    write = warc.write_archive
+
+    def repeated(pages, folder):
+        write(pages, folder)
+        # A file cut short, made up for the test.
+        (tmp_path / "half.warc.gz").write_bytes(b"\x1f\x8b")
+        os.link(tmp_path / "half.warc.gz", os.path.join(folder, "half.warc.gz"))
+        return write(pages, folder)
+
+    monkeypatch.setattr(warc, "write_archive", repeated)
+    for name, n in (("some", 9), ("none", 0)):
+        pages = spark.range(n).selectExpr("id as page_id", "'http://a' as url", "string(id) as html")
+        pages.write.parquet(str(tmp_path / name / "pages.parquet"))
+        if n == 0:
+            monkeypatch.setattr(warc, "write_archive", write)
+        assert sorted(r.page_id for r in warc.archived_pages(spark, str(tmp_path / name)).collect()) == list(range(n))
+
+
 def test_url_rules(spark):
     urls = [("http://spam.example.net/win/1", True)] * 30 + [("http://spam.example.net/news/1", False)] * 30 + [("http://ok.example.net/win/1", False)] * 30
     labelled = spark.createDataFrame(urls, "url string, bad boolean").select(url_rules.url_tokens(F.col("url")).alias("tokens"), "bad")
