@@ -5,8 +5,9 @@ Blocks of the same path play the same role in the page's layout. For each path
 the length of its text and its punctuation marks are summed and divided by the
 number of its blocks; both ratios are smoothed over neighbouring blocks and
 multiplied. Paths above the page's threshold hold running text. The content is
-the smallest container around nine tenths of that text, or the article that it
-is a part of; its headings and short blocks belong to it, its link lists do not.
+the smallest container around all of that text, or the article that it is a part
+of, with its headings, short blocks and links. Outside an article, blocks of
+links before and after the running text are taken for menus.
 
 Parts that their tag, role, class or id marks as something else (menus,
 headers, footers, sidebars, notices, adverts, forms, comments, scripts) are
@@ -154,17 +155,13 @@ def main_text(html: str) -> str:
     running = (fused >= 0.5 * np.average(fused, weights=size)) & ~linked & (fused > 0)
     if not running.any():
         return ""
-    inside: dict[int, float] = defaultdict(float)
-    for k in np.flatnonzero(running):
-        for element in page.blocks[k][2]:
-            inside[element] += size[k]
-    most = 0.9 * size[running].sum()
-    root = max((e for e, n in inside.items() if n >= most and page.tags[e] in CONTAINERS), default=-1)
+    text_at = np.flatnonzero(running)
+    shared = set.intersection(*(set(page.blocks[k][2]) for k in text_at))
+    root = max((e for e in shared if page.tags[e] in CONTAINERS), default=-1)
     around_root = next((around[: around.index(root)] for _, _, around in page.blocks if root in around), ())
     root = next((e for e in reversed(around_root) if page.tags[root] not in WHOLE and page.tags[e] in WHOLE), root)
-    return "\n".join(
-        text for k, (text, _, around) in enumerate(page.blocks) if (root < 0 or root in around) and (running[k] or not linked[k])
-    )
+    menu = lambda k, around: linked[k] and not text_at[0] < k < text_at[-1] and not any(page.tags[e] in WHOLE for e in around)
+    return "\n".join(text for k, (text, _, around) in enumerate(page.blocks) if (root < 0 or root in around) and not menu(k, around))
 
 
 @F.arrow_udf(StringType())

@@ -261,6 +261,16 @@ def test_main_text_of_a_page():
     assert [page_text.main_text(t) for t in ("", "<", "<nav>a</nav>", "<p>Just this.")] == ["", "<", "", "Just this."]
 
 
+def test_main_text_keeps_the_lead_and_links_in_the_text():
+    lead, body = "The lead, in a part of its own, says it all.", [f"Part {k} of the body, which is long, goes on, and on, for a while." for k in range(20)]
+    paragraphs = "".join(f"<p>{t}</p>" for t in body)
+    html = f"<body><div><a href=x>Home</a></div><div><p>{lead}</p></div><div>{paragraphs}</div><div><a href=y>Next</a></div></body>"
+    assert page_text.main_text(html).split("\n") == [lead, *body]
+    link = "<p><a href=x>The whole report</a></p>"
+    assert page_text.main_text(f"<body><article>{paragraphs}{link}</article></body>").split("\n") == [*body, "The whole report"]
+    assert page_text.main_text(f"<body><div><p>{lead}</p>{link}{paragraphs}</div></body>").split("\n") == [lead, "The whole report", *body]
+
+
 def test_chats_read_back(spark):
     marks = ["</s>", "[INST] a [/INST]", "[\\INST] \\", "<\\\\/s>", "[ROLE x] y [/ROLE]", " ", "", "[", "<</s>"]
     for role in ("user", "assistant", "system", "a]%5D", ""):
