@@ -6,7 +6,9 @@
    placed on a Hilbert curve. Spark sorts the entries of each curve by range
    partitions; consecutive entries form blocks of equal size.
 3. A query compares itself with the blocks around its own place on every curve.
-   The windows' candidates are merged and ranked by their exact inner products.
+   A task holds some consecutive queries of a curve and streams the blocks in
+   their windows. The candidates of all curves are merged and ranked by their
+   exact inner products.
 4. The width of the windows is fitted: for a sample of at most about
    ``FIT_QUERIES`` queries the true neighbours are found over all blocks, and
    the windows become as wide as ``recall`` of them need. Clustered vectors need
@@ -40,6 +42,8 @@ from pipelens.storage import Scratch
 
 CURVES, AXES, BITS = 4, 4, 12
 BLOCK_ROWS = 4096
+#: Most blocks that one task compares with a group of queries.
+BLOCKS_PER_TASK = 64
 #: Expected sizes of the samples that the curves and the windows are fitted to.
 FIT_ROWS, FIT_QUERIES = 5000, 200
 _QUERIES_AT_ONCE, _PAIRS_AT_ONCE = 256, 1 << 16
@@ -118,59 +122,89 @@ class Curves:
         return keys(vector, asks)
 
 
-def best_pairs(asks: np.ndarray, entries: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def best_pairs(
+    asks: np.ndarray, entries: np.ndarray, ids: np.ndarray, k: int, floor: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(row of asks, row of entries, score)`` of the ``k`` entries with the largest inner product per row of ``asks``.
 
-    Scores are summed alike for every pair, so they don't depend on the block; equal ones go to the smaller id.
+    Pairs below the row's ``floor`` may be missing. Scores are summed alike for every pair, so they don't depend on
+    the block; equal ones go to the smaller id.
     """
     rough = asks @ entries.T
+    size = np.sqrt((asks**2).sum(axis=1) * (entries**2).sum(axis=1).max())
     if len(entries) > k:
-        least = np.partition(rough, len(entries) - k, axis=1)[:, len(entries) - k]
-        size = np.sqrt((asks**2).sum(axis=1) * (entries**2).sum(axis=1).max())
-        one, two = np.nonzero(rough >= (least - 1e-12 * size)[:, None])
-    else:
-        one, two = (x.reshape(-1) for x in np.indices(rough.shape))
-    score = np.concatenate([
+        floor = np.maximum(floor, np.partition(rough, len(entries) - k, axis=1)[:, len(entries) - k])
+    one, two = np.nonzero(rough >= (floor - 1e-12 * size)[:, None])
+    score = np.concatenate([np.zeros(0)] + [
         (asks[one[at : at + _PAIRS_AT_ONCE]] * entries[two[at : at + _PAIRS_AT_ONCE]]).sum(axis=1)
         for at in range(0, len(one), _PAIRS_AT_ONCE)
     ])
-    order = np.lexsort((ids[two], -score, one))
-    one, two, score = one[order], two[order], score[order]
-    place = np.arange(len(one)) - np.searchsorted(one, one)
-    kept = place < k
-    return one[kept], two[kept], score[kept]
-
-
-def _searcher(dims: int, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Compare the queries of each block with its entries; a block's entries come first and are held, queries stream."""
+    first = _first(one, score, ids[two], k)
+    return one[first], two[first], score[first]
+
+
+def _first(row: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Indexes of the ``k`` best pairs of each row, ordered by row."""
+    order = np.lexsort((ids, -score, row))
+    row = row[order]
+    return order[np.arange(len(row)) - np.searchsorted(row, row) < k]
+
+
+class Questions:
+    """Some queries in the order of a curve, with the best entries that each has met so far."""
+
+    def __init__(self, held: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int, width: int):
+        self.vectors, self.names, self.own = (np.concatenate(part) for part in zip(*held))
+        self.k, self.width = k, width
+        self.floor = np.full(len(self.own), -np.inf)
+        self.best = (np.zeros(0, np.int64),) * 3 + (np.zeros(0),)
+
+    def meet(self, block: int, vectors: np.ndarray, entry: np.ndarray, ids: np.ndarray) -> None:
+        """Compare the queries whose windows hold ``block`` with entries of that block."""
+        first, last = np.searchsorted(self.own, [block - self.width, block + self.width + 1])
+        found = [self.best]
+        for at in range(first, last, _QUERIES_AT_ONCE):
+            to = min(last, at + _QUERIES_AT_ONCE)
+            one, two, score = best_pairs(self.vectors[at:to], vectors, ids, self.k, self.floor[at:to])
+            found.append((one + at, entry[two], ids[two], score))
+        row, entry, ids, score = (np.concatenate(part) for part in zip(*found))
+        kept = _first(row, score, ids, self.k)
+        row, score = row[kept], score[kept]
+        self.best = row, entry[kept], ids[kept], score
+        ends = np.flatnonzero(np.diff(row, append=-1))
+        full = np.bincount(row, minlength=len(self.own))[row[ends]] == self.k
+        self.floor[row[ends[full]]] = score[ends[full]]
+
+    def answers(self) -> pa.RecordBatch:
+        row, entry, ids, score = self.best
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (self.names[row], entry, ids, score)], names=["query", "entry", "id", "score"])
+
+
+def _searcher(dims: int, k: int, width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Find the best entries of each group of queries; a group's queries come first and are held, entries stream."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, held, stacked = None, [], None
+        now, held, asking = None, [], None
         for batch in batches:
-            curve, block, asks = (batch[name].to_numpy(zero_copy_only=False) for name in ("curve", "block", "asks"))
+            keys = np.column_stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("curve", "band", "part", "asks", "block")])
             entry, least = batch["entry"].to_numpy(), batch["id"].to_numpy()
             vectors = matrix(batch["v"], dims)
-            change = (np.diff(curve) != 0) | (np.diff(block) != 0) | (np.diff(asks.astype(np.int8)) != 0)
-            edges = [0, *(np.flatnonzero(change) + 1), len(entry)]
+            edges = [0, *(np.flatnonzero((np.diff(keys, axis=0) != 0).any(axis=1)) + 1), len(keys)]
             for a, b in zip(edges[:-1], edges[1:]):
                 if a == b:
                     continue
-                if now != (curve[a], block[a]):
-                    now, held, stacked = (curve[a], block[a]), [], None
-                if not asks[a]:
-                    held.append((vectors[a:b], entry[a:b], least[a:b]))
-                    continue
-                if not held:
-                    continue
-                if stacked is None:
-                    stacked = [np.concatenate(part) for part in zip(*held)]
-                for at in range(a, b, _QUERIES_AT_ONCE):
-                    to = min(b, at + _QUERIES_AT_ONCE)
-                    one, two, score = best_pairs(vectors[at:to], stacked[0], stacked[2], k)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(entry[at:to][one]), pa.array(stacked[1][two]), pa.array(stacked[2][two]), pa.array(score)],
-                        names=["query", "entry", "id", "score"],
-                    )
+                *group, asks, block = keys[a].tolist()
+                if group != now:
+                    if asking:
+                        yield asking.answers()
+                    now, held, asking = group, [], None
+                if asks:
+                    held.append((vectors[a:b], entry[a:b], np.full(b - a, block)))
+                elif held:
+                    asking = asking or Questions(held, k, width)
+                    asking.meet(block, vectors[a:b], entry[a:b], least[a:b])
+        if asking:
+            yield asking.answers()
 
     return search
 
@@ -228,33 +262,41 @@ def nearest(
     keyed = both.select("entry", "asks", F.posexplode(curves.column("v", "asks")).alias("curve", "key"))
     places = _placed(keyed, scratch, block_rows)
     vectors = entries.select("entry", F.col("ids")[0].alias("id"), "v")
-    columns = ["curve", "block", "asks", "entry", "id", "v"]
-    members = places.where("not asks").join(vectors, "entry").select(columns)
-
-    def search(visits: DataFrame, members: DataFrame, label: str) -> DataFrame:
-        """Best pairs of each query in the blocks that ``visits`` (curve, block, entry) lists for it."""
-        asks = visits.withColumn("asks", F.lit(True)).join(vectors, "entry").select(columns)
-        met = members.union(asks).repartition("curve", "block").sortWithinPartitions("curve", "block", "asks")
-        found = met.mapInArrow(_searcher(dims, k + 1), "query long, entry long, id long, score double").distinct()
+    columns = ["curve", "band", "part", "asks", "block", "entry", "id", "v"]
+    members = places.where("not asks").join(vectors, "entry")
+    blocks = places.groupBy("curve").agg((F.max("block") + 1).alias("blocks"))
+
+    def search(asking: DataFrame, members: DataFrame, width: int, label: str) -> DataFrame:
+        """Best pairs of each query (curve, entry, own) in the blocks up to ``width`` away from its own."""
+        before = F.sum("n").over(Window.partitionBy("curve").orderBy("own")) - F.col("n")
+        bands = asking.groupBy("curve", "own").agg(F.count(F.lit(1)).alias("n"))
+        bands = bands.select("curve", "own", F.floor(before / block_rows).alias("band")).join(F.broadcast(blocks), "curve")
+        first, last = F.greatest(F.lit(0), F.min("own") - width), F.least(F.max("blocks") - 1, F.max("own") + width)
+        reach = bands.groupBy("curve", "band").agg(first.alias("first"), last.alias("last"))
+        met = reach.select("curve", "band", F.explode(F.sequence("first", "last")).alias("block"))
+        met = members.join(met, ["curve", "block"]).withColumn("part", F.floor(F.col("block") / BLOCKS_PER_TASK))
+        parts = F.sequence(F.floor(F.col("first") / BLOCKS_PER_TASK), F.floor(F.col("last") / BLOCKS_PER_TASK))
+        asks = (
+            asking.join(bands, ["curve", "own"]).join(reach, ["curve", "band"]).join(vectors, "entry")
+            .withColumn("part", F.explode(parts)).withColumns({"asks": F.lit(True), "block": F.col("own")})
+        )
+        both = met.select(columns).union(asks.select(columns)).repartition("curve", "band", "part")
+        both = both.sortWithinPartitions("curve", "band", "part", F.desc("asks"), "block")
+        found = both.mapInArrow(_searcher(dims, k + 1, width), "query long, entry long, id long, score double").distinct()
         best = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
         return scratch.table(found.withColumn("place", best).where(F.col("place") <= k + 1), label)
 
-    blocks = places.groupBy("curve").agg((F.max("block") + 1).alias("blocks"))
     asking = places.where("asks").select("curve", "entry", F.col("block").alias("own"))
     width = 0
     if n + n_asks > block_rows:
-        few = asking.where((F.col("curve") == 0) & sampled(FIT_QUERIES, n_asks)).join(F.broadcast(blocks), "curve")
-        everywhere = few.select("curve", "entry", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-        truth = search(everywhere, members.where("curve = 0"), "sample").where("query != entry")
+        few = asking.where((F.col("curve") == 0) & sampled(FIT_QUERIES, n_asks))
+        truth = search(few, members.where("curve = 0"), (n + n_asks) // block_rows + 1, "sample").where("query != entry")
         theirs = places.where("not asks").select("entry", "curve", "block").join(F.broadcast(truth.select("query", "entry")), "entry")
-        apart = theirs.join(F.broadcast(asking.join(truth.select(F.col("query").alias("entry")).distinct(), "entry", "left_semi").withColumnRenamed("entry", "query")), ["query", "curve"])
+        own = asking.withColumnRenamed("entry", "query").join(F.broadcast(truth.select("query").distinct()), "query", "left_semi")
+        apart = theirs.join(F.broadcast(own), ["query", "curve"])
         nearest_curve = apart.groupBy("query", "entry").agg(F.min(F.abs(F.col("block") - F.col("own"))).alias("gap"))
         width = int(np.ceil(nearest_curve.agg(F.percentile("gap", F.lit(recall))).first()[0] or 0))
-    windows = asking.join(F.broadcast(blocks), "curve").select(
-        "curve", "entry",
-        F.explode(F.sequence(F.greatest(F.lit(0), F.col("own") - width), F.least(F.col("blocks") - 1, F.col("own") + width))).alias("block"),
-    )
-    found = search(windows, members, "found")
+    found = search(asking, members, width, "found")
 
     ids = entries.select("entry", "ids")
     each = found.join(ids, "entry").select("query", "score", F.explode("ids").alias("id"))

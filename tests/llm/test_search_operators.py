@@ -49,10 +49,11 @@ ODD_VECTORS = [
 VECTORS = "vec_id long, embedding array<double>, id long, name string"
 
 
-def test_nearest_vectors_reach_the_recall(spark):
+@pytest.mark.parametrize("block_rows", [10, 128])
+def test_nearest_vectors_reach_the_recall(spark, block_rows):
     rows = vector_rows()
     table = spark.createDataFrame([(*r, None, "x") for r in rows + ODD_VECTORS], VECTORS).repartition(5)
-    found = nearest_vectors.nearest(table, F.col("vec_id") % 20 == 0, k=20, block_rows=128).collect()
+    found = nearest_vectors.nearest(table, F.col("vec_id") % 20 == 0, k=20, block_rows=block_rows).collect()
     expected = nearest_plainly(rows, 20, lambda i: i % 20 == 0)
     vectors = {i: np.array(v) for i, v in rows}
     answers = {}
