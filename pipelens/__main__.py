@@ -3,9 +3,13 @@
     python -m pipelens JOB DATA_DIR OUT_DIR [--format parquet|csv|json]
     python -m pipelens write_report DATA_DIR OUT_DIR [--edges-csv PATH] [--table NAME ...] [--levels N]
     python -m pipelens write_configs DATA_DIR ROOT [--org NAME] [--environment NAME] [--size N]
+                                        [--since INSTANT] [--until INSTANT] [--run NAME]
 
 ``write_report`` writes the lineage report as CSV, ``write_configs`` one JSON
-file per exported pipeline and the rejects beside them.
+file per exported pipeline and the rejects beside them, from the config
+responses fetched from ``--since`` on and before ``--until``. A stopped export
+can simply be started again; ``--run`` names it, so that it cleans up its own
+unfinished files.
 
 DATA_DIR holds the landed tables as ``<table>.parquet``. The session is taken
 from the environment (``spark-submit`` settings or a local default).
@@ -34,6 +38,9 @@ def main(argv=None) -> None:
     parser.add_argument("--org", default=export.ORG)
     parser.add_argument("--environment", default=export.ENVIRONMENT)
     parser.add_argument("--size", type=int, default=export.PAGE_SIZE, help="entries read from each project's listing")
+    parser.add_argument("--since", help="first instant of the config responses to export, as 2026-07-15T00:00:00+00:00")
+    parser.add_argument("--until", help="end of the config responses to export, excluded")
+    parser.add_argument("--run", help="name of the export, to restart a stopped one")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"pipelens-{args.job}").getOrCreate()
     if args.job == "write_report":
@@ -42,7 +49,10 @@ def main(argv=None) -> None:
         )
         return
     if args.job == "write_configs":
-        export.run_export(spark, args.data_dir, args.out_dir, args.org, args.environment, args.size)
+        export.run_export(
+            spark, args.data_dir, args.out_dir, args.org, args.environment, args.size,
+            since=args.since, until=args.until, run=args.run,
+        )
         return
     df = jobs()[args.job](spark, args.data_dir)
     writer = df.write.mode(args.mode)

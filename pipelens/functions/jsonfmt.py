@@ -52,8 +52,12 @@ def parse_strict(text, **numbers):
 _KEEP = uuid.uuid4().hex
 
 
+#: Python refuses to convert longer integers.
+_DIGITS = 4000
+
+
 def _integer(text):
-    return f"{_KEEP}{text}" if text == "-0" else int(text)
+    return f"{_KEEP}{text}" if text == "-0" or len(text) > _DIGITS else int(text)
 
 
 def _real(text):

@@ -14,7 +14,6 @@ import json
 import math
 import re
 import sys
-from decimal import Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -55,11 +54,19 @@ class _Number(float):
 
 
 def _value(text):
-    """One text for all spellings of a number's exact value."""
-    sign, digits, exponent = Decimal(text).as_tuple()
-    digits = "".join(map(str, digits)).lstrip("0")
+    """One text for all spellings of a number's exact value, whatever its length and exponent."""
+    sign, whole, part, exponent = re.fullmatch(r"(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?", text).groups("")
+    digits = (whole + part).lstrip("0")
     short = digits.rstrip("0")
-    return f"{'-' * sign}{short}e{exponent + len(digits) - len(short)}" if short else "0"
+    return f"{sign}{short}e{_whole(exponent) + len(digits) - len(short) - len(part):x}" if short else "0"
+
+
+def _whole(text):
+    """``int(text)`` for texts longer than Python converts at once; no text is 0."""
+    total = 0
+    for at in range(0, len(digits := text.lstrip("+-")), 4000):
+        total = total * 10 ** len(digits[at : at + 4000]) + int(digits[at : at + 4000])
+    return -total if text.startswith("-") else total
 
 
 def _canonical(text):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pipelens.functions.jsonfmt import format_config_json
 from pipelens.plans import responses as R
-from pipelens.sinks.config_files import write_documents
+from pipelens.sinks.config_files import REJECTS, documents_written, is_finished, stored_files, write_documents
 from pipelens.sources.tables import read_table
 from pipelens.storage import Scratch
 
@@ -42,6 +42,11 @@ def unsafe_name(c) -> F.Column:
     return c.isNull() | c.isin("", ".", "..") | c.contains("/") | c.contains("\\")
 
 
+def unsafe_name_text(name: str) -> bool:
+    """:func:`unsafe_name` for a plain text; hidden names count as unsafe too."""
+    return name.startswith((".", "_")) or not name or "/" in name or "\\" in name
+
+
 def object_key(project, pipeline) -> F.Column:
     """``<project>/<pipeline>.json``, the snapshot file of a pipeline."""
     return F.concat(F.col(project), F.lit("/"), F.col(pipeline), F.lit(".json"))
@@ -54,7 +59,7 @@ def candidates(spark: SparkSession, data_dir: str, org=ORG, environment=ENVIRONM
 def evaluate(cands: DataFrame, details: DataFrame, check_status: bool = True) -> DataFrame:
     """Candidates with the latest detail, the reject reason (or NULL) and the formatted document.
 
-    The formatter only runs for candidates that pass every JVM-side check.
+    The formatter gets the bodies of candidates that pass every JVM-side check.
     """
     latest = R.latest_detail(details).select(
         "pipeline_name", F.lit(True).alias("_fetched"), "status_code", "body"
@@ -66,19 +71,9 @@ def evaluate(cands: DataFrame, details: DataFrame, check_status: bool = True) ->
     )
     if check_status:
         early = early.when(F.col("status_code") >= 400, "bad_status")
-    c = c.withColumn("_early", early)
-    rejected = c.where(F.col("_early").isNotNull()).select(
-        "project_name", "pipeline_name", "status_code", F.col("_early").alias("reason"), F.lit(None).cast("string").alias("document")
-    )
-    formatted = c.where(F.col("_early").isNull()).withColumn("document", format_config_json("body"))
-    checked = formatted.select(
-        "project_name",
-        "pipeline_name",
-        "status_code",
-        F.when(F.col("document").isNull(), F.lit("invalid_json")).alias("reason"),
-        "document",
-    )
-    return rejected.unionByName(checked)
+    formatted = c.withColumn("_early", early).withColumn("document", format_config_json(F.when(F.col("_early").isNull(), F.col("body"))))
+    reason = F.coalesce("_early", F.when(F.col("document").isNull(), "invalid_json"))
+    return formatted.select("project_name", "pipeline_name", "status_code", reason.alias("reason"), "document")
 
 
 def exported(evaluated: DataFrame) -> DataFrame:
@@ -93,8 +88,14 @@ def rejects(evaluated: DataFrame) -> DataFrame:
     )
 
 
-def _details(spark, data_dir):
-    return read_table(spark, data_dir, "detail_responses")
+def _details(spark, data_dir, since: str | None = None, until: str | None = None):
+    """Config responses fetched from ``since`` on and before ``until`` (ISO instants)."""
+    details = read_table(spark, data_dir, "detail_responses")
+    if since:
+        details = details.where(F.col("fetched_at") >= F.lit(datetime.fromisoformat(since)))
+    if until:
+        details = details.where(F.col("fetched_at") < F.lit(datetime.fromisoformat(until)))
+    return details
 
 
 def export_configs(spark: SparkSession, data_dir: str, org=ORG, environment=ENVIRONMENT, size=PAGE_SIZE) -> DataFrame:
@@ -115,30 +116,62 @@ def run_export(
     environment: str = ENVIRONMENT,
     size: int | None = PAGE_SIZE,
     check_status: bool = True,
+    since: str | None = None,
+    until: str | None = None,
+    run: str | None = None,
 ) -> DataFrame:
-    """Export every config to ``<root>/<project>/<pipeline>.json`` and the rejects beside them.
-
-    Files of exported keys are overwritten in place; nothing is deleted. Each
-    file is written whole to a temporary name and moved into place, so a
-    restarted run ends with the same files as an uninterrupted one. The rejects
-    of the run go to a new folder ``<root>/_rejects/<run id>``; they are returned.
+    """Export every config to ``<root>/<project>/<pipeline>.json``; return the rejects, stored beside the files.
+
+    ``since`` and ``until`` limit the config responses that the run sees, so a
+    later run over new responses updates the store of earlier ones: it writes
+    the files of the keys it exports, unless they hold the same document, and
+    touches no other. One job writes the documents and the table of rejects,
+    ``<root>/_rejects/<run>``, which becomes visible when all is written.
+
+    A stopped run is restarted by calling it again and ends with the same files
+    and rejects as one that was not stopped. Runs get a new name by default;
+    called again with the name of a stopped one, a run also cleans up what that
+    one left unfinished. A named run that had finished keeps its rejects.
     """
-    ev = evaluate(candidates(spark, data_dir, org, environment, size), _details(spark, data_dir), check_status)
-    # Written once, so the formatter runs once for both the files and the rejects.
-    ev = Scratch(spark, "export").table(ev, "evaluated")
-    write_documents(exported(ev), root)
-    run = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    path = f"{root.rstrip('/')}/_rejects/{run}"
-    rejects(ev).write.parquet(path)
-    return spark.read.parquet(path)
+    run = run or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    if unsafe_name_text(run):
+        raise ValueError(f"not the name of a run: {run!r}")
+    folder = f"{root.rstrip('/')}/{REJECTS}/{run}"
+    details = _details(spark, data_dir, since, until)
+    ev = evaluate(candidates(spark, data_dir, org, environment, size), details, check_status)
+    key = object_key("project_name", "pipeline_name")
+    rows = ev.select("project_name", "pipeline_name", F.col("status_code").cast("int"), "reason", key.alias("object_key"), "document")
+    finished = is_finished(spark, folder)
+    with documents_written(rows, root, folder) as rest:
+        if finished:
+            rest.write.format("noop").mode("overwrite").save()
+        else:
+            rest.write.mode("append").parquet(folder)
+    # Distinct, since a run stopped while its table became visible leaves rows that its restart writes again.
+    return spark.read.schema(rest.schema).parquet(folder).distinct()
+
+
+def export_files(spark: SparkSession, data_dir: str, cutoff: str = RUN_CUTOFF) -> DataFrame:
+    """Export the responses before ``cutoff``, then those from it on, into one new store; list its files and the last rejects."""
+    root = f"{Scratch(spark, 'export-files').path}/store"
+    run_export(spark, data_dir, root, until=cutoff)
+    rejected = run_export(spark, data_dir, root, since=cutoff)
+    none = F.lit(None).cast("string")
+    files = stored_files(spark, root).select(
+        F.lit("file").alias("kind"),
+        F.regexp_extract("path", "^(.*)/[^/]*$", 1).alias("project_name"),
+        F.regexp_extract("path", r"([^/]*?)(\.json)?$", 1).alias("pipeline_name"),
+        "path", "content", none.alias("reason"),
+    )
+    return files.union(
+        rejected.select(F.lit("reject"), "project_name", "pipeline_name", none, none, "reason")
+    )
 
 
 def _runs(spark, data_dir, cutoff=RUN_CUTOFF):
-    details = _details(spark, data_dir)
-    cut = F.lit(datetime.fromisoformat(cutoff))
     cands = candidates(spark, data_dir)
-    old = exported(evaluate(cands, details.where(F.col("fetched_at") < cut)))
-    new = exported(evaluate(cands, details.where(F.col("fetched_at") >= cut)))
+    old = exported(evaluate(cands, _details(spark, data_dir, until=cutoff)))
+    new = exported(evaluate(cands, _details(spark, data_dir, since=cutoff)))
     return old, new
 
 
@@ -154,18 +187,6 @@ def snapshot_upsert(spark: SparkSession, data_dir: str, cutoff: str = RUN_CUTOFF
     return upsert(old, new)
 
 
-def run_snapshot_upsert(spark: SparkSession, data_dir: str, root: str, cutoff: str = RUN_CUTOFF) -> None:
-    """Write the first run's documents, then overwrite in place only the keys the second run exported.
-
-    Files of keys that the second run rejected or did not list keep the first
-    run's bytes; nothing is deleted. The store then holds :func:`snapshot_upsert`.
-    """
-    old, new = _runs(spark, data_dir, cutoff)
-    scratch = Scratch(spark, "snapshot")
-    write_documents(scratch.table(old, "old"), root)
-    write_documents(scratch.table(new, "new"), root)
-
-
 def changed_only(old: DataFrame, new: DataFrame) -> DataFrame:
     """New rows whose key is absent from ``old`` ('new') or whose document differs ('changed')."""
     o = old.select("project_name", "pipeline_name", F.col("document").alias("_old"))

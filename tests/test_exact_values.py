@@ -25,6 +25,18 @@ def test_numbers_compare_by_exact_value():
     assert _flatten('{"x":7300000000000000017}')[0]["cmp"] != _flatten('{"x":7300000000000000018}')[0]["cmp"]
 
 
+def test_numbers_of_any_size_do_not_stop_a_job():
+    same = lambda a, b: _canonical(a) == _canonical(b)
+    huge = "1e9999999999999999999"
+    assert _flatten(f'{{"x":{huge}}}')[0]["value"] == huge
+    assert same(huge, "10e9999999999999999998") and not same(huge, "1e9999999999999999998")
+    assert same("1e-9999999999999999999", "0.1e-9999999999999999998") and same("1E+2", "100.0")
+    long, exponent = "7" * 5000, "1" * 5000
+    assert _flatten(f"[{long}]")[0]["value"] == long and same(long, f"{long}.0") and not same(long, f"{long}1")
+    assert same(f"1e{exponent}", f"1.0e+{exponent}")
+    assert format_document(f"[{long}]") == f"[\n    {long}\n]"
+
+
 def test_formatter_keeps_numbers_without_a_double():
     assert format_document('[-0, 1e400, 2.50, "-0"]') == '[\n    -0,\n    1e400,\n    2.5,\n    "-0"\n]'
 

@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
+
 from helpers import ts, write_table
 from pipelens.functions.jsonfmt import format_document
 from pipelens.plans import export as X
-from pipelens.sinks.config_files import read_documents, write_documents
+from pipelens.sinks.config_files import stored_files, write_documents
 
 EXPECTED = '{\n    "z": 2.0,\n    "a": null,\n    "m": [],\n    "u": "\\u00e9"\n}'
 
@@ -91,7 +93,8 @@ def test_written_files_round_trip(spark, tmp_tables, tmp_path):
     assert files == ["p1/keep.json", "p1/shared.json", "p1/twice.json", "p2/shared.json"]
     assert (root / "p1" / "twice.json").read_bytes() == b'{\n    "pipelineName": "twice",\n    "v": 2\n}'
     assert not os.path.exists(tmp_path / "x.json")
-    back = {r.object_key: r.document for r in read_documents(spark, str(root)).collect()}
+    back = {r.path: r.content for r in stored_files(spark, str(root)).collect()}
+    assert set(back) == set(files)
     assert back["p2/shared.json"].startswith('{\n    "pipelineName": "shared"')
     assert rejects.count() == 4 and len(list((root / "_rejects").iterdir())) == 2
 
@@ -112,14 +115,79 @@ def test_writer_accepts_file_uri(spark, tmp_path):
     assert (tmp_path / "root" / "p" / "a.json").read_text() == "{}"
 
 
-def test_snapshot_files_equal_upsert_rows(spark, tmp_tables, tmp_path):
-    details = DETAILS + [detail(7, "shared", "2026-08-01"), detail(8, "twice", "2026-08-02", 500, '{"error":"x"}')]
-    setup(spark, tmp_tables, details)
-    root = tmp_path / "snap"
-    X.run_snapshot_upsert(spark, str(tmp_tables), str(root))
-    files = {str(p.relative_to(root)): p.read_text() for p in root.rglob("*.json")}
-    rows = {r.object_key: r.document for r in X.snapshot_upsert(spark, str(tmp_tables)).collect()}
-    assert files == rows
+LATER = [detail(7, "shared", "2026-08-01"), detail(8, "twice", "2026-08-02", 500, '{"error":"x"}')]
+
+
+def tree(root):
+    """Bytes and change time of every file but those of the tables of rejects."""
+    files = [p for p in root.rglob("*") if p.is_file() and "_rejects" not in p.parts]
+    return {str(p.relative_to(root)): (p.read_bytes(), p.stat().st_mtime_ns) for p in files}
+
+
+def test_a_later_run_touches_only_changed_files_of_its_keys(spark, tmp_tables, tmp_path):
+    setup(spark, tmp_tables, DETAILS + LATER)
+    root = tmp_path / "store"
+    X.run_export(spark, str(tmp_tables), str(root), until=X.RUN_CUTOFF)
+    (root / "p9").mkdir()
+    (root / "p9" / "other.json").write_text("not of this export")
+    before = tree(root)
+    rejected = X.run_export(spark, str(tmp_tables), str(root), since=X.RUN_CUTOFF)
+    assert {r.pipeline_name: r.reason for r in rejected.collect()}["twice"] == "bad_status"
+    after = tree(root)
+    assert {k for k in after if after[k] != before.get(k)} == {"p1/shared.json", "p2/shared.json"}
+    X.run_export(spark, str(tmp_tables), str(root), since=X.RUN_CUTOFF)
+    assert tree(root) == after
+    rows = {r.object_key: r.document.encode() for r in X.snapshot_upsert(spark, str(tmp_tables)).collect()}
+    assert {k: v for k, (v, _) in after.items() if k != "p9/other.json"} == rows
+
+
+@pytest.mark.parametrize("run", [None, "night"])
+def test_a_stopped_run_started_again_equals_a_whole_one(spark, tmp_tables, tmp_path, run):
+    names = [f"job{k}" for k in range(40)]
+    setup(spark, tmp_tables, DETAILS + [detail(100 + k, n, "2026-07-02") for k, n in enumerate(names)])
+    write_table(spark, tmp_tables, "page_responses", [(10, "A1", "PRD", 1500, ts("2026-07-01"), 200, page("bad", "gone", *names))])
+    whole, stopped = tmp_path / "whole", tmp_path / "stopped"
+    expected = X.run_export(spark, str(tmp_tables), str(whole))
+    # a folder in the place of one file makes the run fail on the way
+    obstacle = stopped / "p1" / "job17.json"
+    obstacle.mkdir(parents=True)
+    with pytest.raises(Exception):
+        X.run_export(spark, str(tmp_tables), str(stopped), run=run)
+    obstacle.rmdir()
+    if run:
+        # what a killed process leaves behind
+        left = stopped / "_rejects" / run / "_unfinished"
+        left.mkdir(parents=True)
+        (left / "half").write_text('{"pipe')
+    found = X.run_export(spark, str(tmp_tables), str(stopped), run=run)
+    assert sorted(found.collect()) == sorted(expected.collect()) and found.count() == 2
+    contents = lambda root: {k: v for k, (v, _) in tree(root).items()}
+    assert contents(stopped) == contents(whole) and len(contents(whole)) == 40
+    assert not list(stopped.rglob("_unfinished"))
+    assert sorted(spark.read.parquet(str(stopped / "_rejects" / "*")).collect()) == sorted(expected.collect())
+    if run:
+        again = X.run_export(spark, str(tmp_tables), str(stopped), run=run)
+        assert again.count() == 2 and contents(stopped) == contents(whole)
+
+
+def test_runs_have_plain_names(spark, tmp_tables, tmp_path):
+    setup(spark, tmp_tables, DETAILS)
+    for run in ("../x", "a/b", ".hidden", "_hidden"):
+        with pytest.raises(ValueError):
+            X.run_export(spark, str(tmp_tables), str(tmp_path), run=run)
+
+
+def test_files_and_rejects_of_two_runs(spark, tmp_tables):
+    setup(spark, tmp_tables, DETAILS + LATER)
+    found = X.export_files(spark, str(tmp_tables)).collect()
+    files = {r.path: (r.project_name, r.pipeline_name, r.content, r.reason) for r in found if r.kind == "file"}
+    store = X.snapshot_upsert(spark, str(tmp_tables)).collect()
+    assert files == {r.object_key: (r.project_name, r.pipeline_name, r.document, None) for r in store}
+    rejected = {(r.project_name, r.pipeline_name, r.path, r.content, r.reason) for r in found if r.kind == "reject"}
+    assert rejected == {("p1", n, None, None, why) for n, why in [
+        ("twice", "bad_status"), ("bad", "missing_detail"), ("html", "missing_detail"), ("gone", "missing_detail"), ("../x", "unsafe_name"),
+    ]}
+    assert len(found) == len(files) + len(rejected)
 
 
 def test_changed_only_writes_only_new_or_changed(spark, tmp_tables, tmp_path):
