@@ -1,12 +1,11 @@
 """Streaming jobs over landed tables that keep growing.
 
-Each job reads a landed table as a Structured Streaming file source and merges
-every micro-batch into a :class:`KeyedTable` from ``foreachBatch``. The batch
-logic is the same DataFrame code as the batch jobs; the keyed table and the
-stream checkpoint together make a restarted query resume where it stopped
-without losing or repeating an update. Arrival order does not matter: every
-merge rule is order-independent (latest wins, earliest wins, first insert
-wins), so late and repeated rows give the same table as one batch run.
+Each job reads a landed table as a Structured Streaming file source. Every
+micro-batch is reduced to the rows that can still matter (its latest response
+per job, its distinct edges) and appended to a plain Parquet folder; reading
+reduces the folder by the same rule. The rules (latest, earliest, largest,
+distinct) give the same result in any order and for repeated rows, so late
+rows and batches that are delivered again after a stop change nothing.
 
 Each ``run_*`` function takes explicit source, table and checkpoint locations
 and processes what is available (``availableNow``); the ``stream_*``
@@ -16,93 +15,64 @@ session's checkpoint folder and return the resulting table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pipelens import schemas
 from pipelens.operators.edges import extract_edges
-from pipelens.operators.latest import earliest_by, latest_by
+from pipelens.operators.latest import earliest_by, latest_by, latest_rows
 from pipelens.plans import export as X
 from pipelens.sinks.config_files import write_documents
 from pipelens.sources.tables import read_table_stream
 from pipelens.storage import Scratch
-from pipelens.streaming.keyed_table import KeyedTable, keep_earliest, keep_first, keep_latest, replace
 
 LATEST = ["fetched_at", "request_id"]
-
-FIRST_SEEN = T.StructType([
-    T.StructField("pipeline_name", T.StringType()),
-    T.StructField("first_fetched_at", T.TimestampType()),
-    T.StructField("first_request_id", T.LongType()),
-])
-HOURLY = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("status_class", T.StringType()),
-    T.StructField("responses", T.LongType()),
-])
-STORE = T.StructType(
-    [T.StructField(c, T.StringType()) for c in X.EXPORT_COLUMNS] + [T.StructField("_deleted", T.BooleanType())]
+DETAIL_COLUMNS = ["pipeline_name", "request_id", "fetched_at", "status_code", "body"]
+FIRST_SEEN = "pipeline_name string, first_fetched_at timestamp, first_request_id bigint"
+HOURLY = "window_start timestamp, status_class string, responses bigint"
+OUTCOMES = (
+    "project_name string, pipeline_name string, fetched_at timestamp, request_id bigint, "
+    "object_key string, document string, status_code int, reason string"
 )
 
 
-def _run(stream: DataFrame, handle, checkpoint: str) -> None:
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            handle(df, batch_id)
-        finally:
-            df.unpersist()
-
-    query = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _appended(stream: DataFrame, rows: Callable[[DataFrame], DataFrame], table_root: str, schema, checkpoint: str, mode: str = "append") -> DataFrame:
+    """Append ``rows(batch)`` of every available batch to the folder ``table_root``; return all its rows."""
+    spark = stream.sparkSession
+    spark.createDataFrame([], schema).write.mode("append").parquet(table_root)
+    query = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(lambda df, _: rows(df).write.mode("append").parquet(table_root))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
     query.awaitTermination()
-
-
-def edge_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["table_name", "upstream_table_name"], schemas.EDGES)
+    return spark.read.schema(schema).parquet(table_root)
 
 
 def run_lineage_edges(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str, max_files_per_trigger=None) -> DataFrame:
     """Keep the distinct edge table current while metadata versions arrive."""
-    table = edge_table(spark, table_root)
     stream = read_table_stream(spark, source_dir, "pipeline_metadata", max_files_per_trigger)
-    _run(stream, lambda df, bid: table.upsert(bid, extract_edges(df), keep_first(table.keys)), checkpoint)
-    return table.current()
-
-
-def latest_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["pipeline_name"], schemas.DETAIL_RESPONSES)
-
-
-def _latest_update(table: KeyedTable):
-    def handle(df, bid):
-        table.upsert(bid, latest_by(df, "pipeline_name", LATEST, table.schema.fieldNames()), keep_latest(table.keys, LATEST))
-
-    return handle
+    return _appended(stream, extract_edges, table_root, schemas.EDGES, checkpoint).distinct()
 
 
 def run_latest_configs(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str, max_files_per_trigger=None) -> DataFrame:
     """Latest config response per job, whatever order the responses arrive in."""
-    table = latest_table(spark, table_root)
     stream = read_table_stream(spark, source_dir, "detail_responses", max_files_per_trigger)
-    _run(stream, _latest_update(table), checkpoint)
-    return table.current().select("pipeline_name", "request_id", "fetched_at", "status_code", "body")
+    latest = lambda df: latest_by(df, "pipeline_name", LATEST, schemas.DETAIL_RESPONSES.fieldNames())
+    rows = _appended(stream, latest, table_root, schemas.DETAIL_RESPONSES, checkpoint)
+    return latest_rows(rows, "pipeline_name", LATEST, "request_id").select(*DETAIL_COLUMNS)
 
 
 def run_first_seen_jobs(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str, max_files_per_trigger=None) -> DataFrame:
     """First fetch of every job name; a late row with an earlier fetch moves it back."""
-    table = KeyedTable(spark, table_root, ["pipeline_name"], FIRST_SEEN)
-    order = ["first_fetched_at", "first_request_id"]
-
-    def handle(df, bid):
-        rows = df.select(
-            "pipeline_name", F.col("fetched_at").alias("first_fetched_at"), F.col("request_id").alias("first_request_id")
-        )
-        table.upsert(bid, earliest_by(rows, "pipeline_name", order), keep_earliest(table.keys, order))
-
+    first = lambda df: earliest_by(df, "pipeline_name", ["first_fetched_at", "first_request_id"])
+    named = lambda df: df.select(
+        "pipeline_name", F.col("fetched_at").alias("first_fetched_at"), F.col("request_id").alias("first_request_id")
+    )
     stream = read_table_stream(spark, source_dir, "detail_responses", max_files_per_trigger)
-    _run(stream, handle, checkpoint)
-    return table.current()
+    return first(_appended(stream, lambda df: first(named(df)), table_root, FIRST_SEEN, checkpoint))
 
 
 def status_class(code) -> F.Column:
@@ -113,29 +83,17 @@ def run_failure_counts_hourly(spark: SparkSession, source_dir: str, table_root:
     """Distinct responses per UTC hour and status class, counting late rows and repeated landings once.
 
     Deduplication by ``request_id`` and the hourly counts are Structured
-    Streaming state (no watermark, since every late row must still count);
-    each batch's updated counts replace the stored ones.
+    Streaming state (no watermark, since every late row must still count).
+    Counts only grow, so the largest stored one is the current one.
     """
-    table = KeyedTable(spark, table_root, ["window_start", "status_class"], HOURLY)
     stream = read_table_stream(spark, source_dir, "detail_responses", max_files_per_trigger)
     counts = (
         stream.dropDuplicates(["request_id"])
         .groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), status_class("status_code").alias("status_class"))
         .agg(F.count(F.lit(1)).alias("responses"))
     )
-
-    def handle(df, bid):
-        table.upsert(bid, df, replace(table.keys))
-
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table.current().where(F.col("responses") > 0)
+    rows = _appended(counts, lambda df: df, table_root, HOURLY, checkpoint, "update")
+    return rows.groupBy("window_start", "status_class").agg(F.max("responses").alias("responses"))
 
 
 def run_export_configs(
@@ -153,62 +111,42 @@ def run_export_configs(
     """Continuous export: rewrite a job's file whenever a newer config response of it arrives.
 
     Projects and listings are read whole from ``data_dir``; config responses
-    stream from ``source_dir``. Per batch, the jobs whose latest response
-    changed are re-evaluated: exported documents are written to
-    ``<files_root>/<object_key>`` and stored; a job whose latest response is now
-    rejected loses its stored row (its last good file stays). Rejects are
-    recorded in ``<state_root>/rejects``. Returns the store of exported rows.
+    stream from ``source_dir``. Per batch, the listed jobs with a response newer
+    than any before are evaluated again: documents are written to
+    ``<files_root>/<object_key>``, and each job's outcome, a document or the
+    reason of its reject, is appended to ``state_root``. A job whose latest
+    response is rejected keeps its last good file. Jobs without any response are
+    recorded before the first batch. Returns :func:`export_outcomes`.
     """
     scratch = Scratch(spark, "stream-export")
     cands = scratch.table(X.candidates(spark, data_dir, org, environment, size), "candidates")
-    latest = latest_table(spark, f"{state_root}/latest")
-    store = KeyedTable(spark, f"{state_root}/store", ["project_name", "pipeline_name"], STORE)
-    rejects = KeyedTable(
-        spark, f"{state_root}/rejects", ["project_name", "pipeline_name"],
-        T.StructType([
-            T.StructField("project_name", T.StringType()), T.StructField("pipeline_name", T.StringType()),
-            T.StructField("status_code", T.IntegerType()), T.StructField("reason", T.StringType()),
-            T.StructField("_deleted", T.BooleanType()),
-        ]),
-    )
-    update_latest = _latest_update(latest)
-
-    def handle(df, bid):
-        update_latest(df, bid)
-        now = latest.current()
-        arrived = df.select("pipeline_name", "request_id").distinct()
-        changed = now.join(arrived, ["pipeline_name", "request_id"], "left_semi")
-        touched = cands.join(changed.select("pipeline_name"), "pipeline_name", "left_semi")
-        ev = X.evaluate(touched, changed).persist()
-        docs = X.exported(ev)
-        write_documents(docs, files_root)
-        gone = X.rejects(ev)
-        store.upsert(
-            bid,
-            docs.withColumn("_deleted", F.lit(False)).unionByName(
-                gone.select("project_name", "pipeline_name", F.lit(None).cast("string").alias("object_key"),
-                            F.lit(None).cast("string").alias("document"), F.lit(True).alias("_deleted"))
-            ),
-            replace(store.keys, "_deleted"),
-        )
-        rejects.upsert(
-            bid,
-            gone.withColumn("_deleted", F.lit(False)).unionByName(
-                docs.select("project_name", "pipeline_name", F.lit(None).cast("int").alias("status_code"),
-                            F.lit(None).cast("string").alias("reason"), F.lit(True).alias("_deleted"))
-            ),
-            replace(rejects.keys, "_deleted"),
-        )
-        ev.unpersist()
-
-    _run(read_table_stream(spark, source_dir, "detail_responses", max_files_per_trigger), handle, checkpoint)
-    return store.current().drop("_deleted")
-
-
-def export_rejects_after_stream(spark: SparkSession, data_dir: str, state_root: str) -> DataFrame:
-    """Rejects of the streamed export for the final latest responses, including jobs never fetched."""
-    latest = latest_table(spark, f"{state_root}/latest").current()
-    return X.rejects(X.evaluate(X.candidates(spark, data_dir), latest))
+    key = ["project_name", "pipeline_name"]
+
+    def outcomes(responses: DataFrame) -> DataFrame:
+        newest = latest_by(responses, "pipeline_name", LATEST, schemas.DETAIL_RESPONSES.fieldNames())
+        known = spark.read.schema(OUTCOMES).parquet(state_root).groupBy(*key).agg(F.max(F.struct(*LATEST)).alias("known"))
+        listed = cands.join(newest.select("pipeline_name", *LATEST), "pipeline_name").join(known, key, "left")
+        newer = listed.where(F.coalesce(F.struct(*LATEST) >= F.col("known"), F.lit(True)))
+        done = X.evaluate(newer.select(*key), newest).join(newer.select(*key, *LATEST), key)
+        good = F.when(F.col("reason").isNull(), X.object_key("project_name", "pipeline_name"))
+        return done.select(*key, *LATEST, good.alias("object_key"), "document", F.col("status_code").cast("int"), "reason")
+
+    def handle(responses: DataFrame) -> DataFrame:
+        done = scratch.table(outcomes(responses), "outcomes")
+        write_documents(done.where("reason is null"), files_root)
+        return done
+
+    stream = read_table_stream(spark, source_dir, "detail_responses", max_files_per_trigger)
+    unfetched = X.rejects(X.evaluate(cands, spark.createDataFrame([], schemas.DETAIL_RESPONSES)))
+    unfetched.write.mode("append").parquet(state_root)
+    _appended(stream, handle, state_root, OUTCOMES, checkpoint)
+    return export_outcomes(spark, state_root)
+
+
+def export_outcomes(spark: SparkSession, state_root: str) -> DataFrame:
+    """Per listed job, the outcome of its latest response: ``object_key`` and ``document``, or ``status_code`` and ``reason``."""
+    rows = spark.read.schema(OUTCOMES).parquet(state_root)
+    return latest_rows(rows, ["project_name", "pipeline_name"], LATEST, "request_id").drop(*LATEST)
 
 
 def _fresh(spark, job):
@@ -243,5 +181,6 @@ def stream_failure_counts_hourly(spark: SparkSession, data_dir: str) -> DataFram
 def stream_export_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot store maintained by the continuous export."""
     s, _, ckpt = _fresh(spark, "stream-export")
-    return run_export_configs(spark, data_dir, data_dir, f"{s.path}/files", f"{s.path}/state", ckpt)
+    done = run_export_configs(spark, data_dir, data_dir, f"{s.path}/files", f"{s.path}/state", ckpt)
+    return done.where("reason is null").select(*X.EXPORT_COLUMNS)
 

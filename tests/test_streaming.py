@@ -7,9 +7,8 @@ import pyarrow.parquet as pq
 
 from compare import rows_of_spark
 from pipelens.plans import export, lineage, responses
+from pipelens.sinks.config_files import stored_files
 from pipelens.streaming import jobs as S
-from pipelens.streaming.keyed_table import KeyedTable, keep_latest
-from pipelens import schemas
 
 
 def split_table(src_dir, name, dest_dir, parts, seed=3, only=None):
@@ -60,34 +59,21 @@ def test_hourly_counts_and_first_seen(spark, data_root, tmp_path):
 
 def test_stream_export_equals_batch_export(spark, data_root, tmp_path):
     src = os.path.join(data_root, "sf0.001")
-    landing = str(tmp_path / "landing")
-    split_table(src, "detail_responses", landing, 3)
-    got = S.run_export_configs(spark, src, landing, str(tmp_path / "files"), str(tmp_path / "state"), str(tmp_path / "ck"), max_files_per_trigger=1)
-    assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(export.export_configs(spark, src)))
-    rej = S.export_rejects_after_stream(spark, src, str(tmp_path / "state"))
-    assert sorted(rows_of_spark(rej)) == sorted(rows_of_spark(export.export_config_rejects(spark, src)))
-
-
-def test_replayed_batch_rewrites_the_same_version(spark, tmp_path):
-    t = KeyedTable(spark, str(tmp_path / "kt"), ["pipeline_name"], schemas.DETAIL_RESPONSES, buckets=4)
-    import datetime as dt
-    rows = [(1, "a", dt.datetime(2026, 7, 1), 200, "x"), (2, "b", dt.datetime(2026, 7, 1), 200, "y")]
-    newer = [(3, "a", dt.datetime(2026, 7, 2), 200, "z")]
-    merge = keep_latest(["pipeline_name"], ["fetched_at", "request_id"])
-    t.upsert(0, spark.createDataFrame(rows, schemas.DETAIL_RESPONSES), merge)
-    t.upsert(1, spark.createDataFrame(newer, schemas.DETAIL_RESPONSES), merge)
-    t.upsert(1, spark.createDataFrame(newer, schemas.DETAIL_RESPONSES), merge)
-    t.upsert(2, spark.createDataFrame(rows, schemas.DETAIL_RESPONSES), merge)
-    assert sorted((r.pipeline_name, r.request_id) for r in t.current().collect()) == [("a", 3), ("b", 2)]
-
-
-def test_keyed_table_accepts_file_uris(spark, tmp_path):
-    import datetime as dt
-    t = KeyedTable(spark, f"file:{tmp_path}/kt", ["pipeline_name"], schemas.DETAIL_RESPONSES, buckets=2)
-    rows = [(1, "a", dt.datetime(2026, 7, 1), 200, "x")]
-    t.upsert(0, spark.createDataFrame(rows, schemas.DETAIL_RESPONSES), keep_latest(["pipeline_name"], ["fetched_at", "request_id"]))
-    assert [r.request_id for r in t.current().collect()] == [1]
-    assert (tmp_path / "kt" / "_manifest").is_dir()
+    landing, files, state = (str(tmp_path / name) for name in ("landing", "files", "state"))
+    run = lambda checkpoint: S.run_export_configs(spark, src, landing, files, state, str(tmp_path / checkpoint), max_files_per_trigger=1)
+    split_table(src, "detail_responses", landing, 4, only={0, 1})
+    run("first")
+    split_table(src, "detail_responses", landing, 4, only={2, 3})
+    run("first")
+    # with a lost checkpoint all batches are delivered again
+    got = run("second")
+    docs = got.where("reason is null").select("project_name", "pipeline_name", "object_key", "document")
+    exported = sorted(rows_of_spark(export.export_configs(spark, src)))
+    assert sorted(rows_of_spark(docs)) == exported
+    rejects = got.where("reason is not null").select("project_name", "pipeline_name", "status_code", "reason")
+    assert sorted(rows_of_spark(rejects)) == sorted(rows_of_spark(export.export_config_rejects(spark, src)))
+    stored = {r.path: r.content for r in stored_files(spark, files).collect()}
+    assert {r.object_key: r.document for r in docs.collect()}.items() <= stored.items()
 
 
 def test_hourly_counts_survive_a_restart(spark, data_root, tmp_path):
