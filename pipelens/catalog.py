@@ -50,6 +50,7 @@ def jobs():
         "export_config_rejects": export.export_config_rejects,
         "snapshot_upsert": export.snapshot_upsert,
         "export_changed_only": export.export_changed_only,
+        "export_files": export.export_files,
         "lookup_collection_asset_ids": export.lookup_collection_asset_ids,
         "config_typed_view": configs.config_typed_view,
         "config_processors": configs.config_processors,

@@ -8,11 +8,13 @@ one row per task in the exchange instead of all of its rows in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipelens.operators.skew import fits_broadcast
+from pipelens.storage import Scratch
 
 
 def latest_by(df: DataFrame, keys, order, columns=None) -> DataFrame:
@@ -33,8 +35,10 @@ def earliest_by(df: DataFrame, keys, order, columns=None) -> DataFrame:
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col("_row")[c].alias(c) for c in columns])
 
 
-# Largest number of winning rows whose places latest_rows broadcasts to the scan of the wide table.
-BROADCAST_WINNERS = 1_000_000
+#: Rows of a file whose choice one bitmap of 4 KB holds.
+BITMAP_ROWS = 8 * 4096
+#: Most bitmaps that one broadcast holds: 256 MB, for two billion rows.
+BITMAPS_AT_ONCE = 1 << 16
 
 
 def _with_place(df: DataFrame) -> DataFrame | None:
@@ -45,15 +49,15 @@ def _with_place(df: DataFrame) -> DataFrame | None:
         return None
 
 
-def latest_rows(
-    df: DataFrame, keys, order, row_id: str, broadcast_rows: int = BROADCAST_WINNERS, earliest: bool = False
-) -> DataFrame:
+def latest_rows(df: DataFrame, keys, order, row_id: str, earliest: bool = False, bitmaps_at_once: int = BITMAPS_AT_ONCE) -> DataFrame:
     """Like :func:`latest_by` (or :func:`earliest_by`), for tables with wide columns and a content row id.
 
     The winners are chosen from the narrow columns and the place of each row
     (file and position), so a winner is one stored row even among exact copies.
-    A semi-join on the place then fetches the wide columns: while the winners
-    are few enough to broadcast, wide values are neither sorted nor shuffled.
+    Their places are written as bitmaps of row numbers per file, one bit for
+    each row of the table. A scan that looks rows up in them fetches the wide
+    columns, so wide values are neither sorted nor shuffled, however many keys
+    there are. Tables beyond ``bitmaps_at_once`` are scanned in groups of files.
     A frame that does not read files directly (a join's result, a micro-batch)
     takes the one-pass aggregate instead.
     """
@@ -68,6 +72,15 @@ def latest_rows(
         placed.select(*dict.fromkeys(keys + order + [row_id] + place)).groupBy(*keys)
         .agg(pick(F.struct(*place), F.struct(*order, row_id, *place)).alias("_winner")).select("_winner.*")
     )
-    if fits_broadcast(winners, broadcast_rows):
-        winners = F.broadcast(winners)
-    return placed.join(winners, place, "left_semi").select(*df.columns)
+    chunk, bit = F.floor(F.col("_row") / BITMAP_ROWS).alias("_chunk"), F.col("_row") % BITMAP_ROWS
+    chosen = winners.groupBy("_file", chunk).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    chosen = Scratch(df.sparkSession, "latest-rows").table(chosen, "chosen")
+    groups = max(1, -(-chosen.count() // bitmaps_at_once))
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+
+    def fetched(group: int) -> DataFrame:
+        own = F.pmod(F.xxhash64("_file"), F.lit(groups)) == group
+        found = placed.where(own).withColumn("_chunk", chunk).join(F.broadcast(chosen.where(own)), ["_file", "_chunk"])
+        return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*df.columns)
+
+    return reduce(DataFrame.union, map(fetched, range(groups)))
