@@ -45,6 +45,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from pipelens.llm.words import Words, mix, repeated, text_slices, within_rows
 from pipelens.operators.graph import connected_components
+from pipelens.operators.latest import rows_at, with_place
 from pipelens.operators.skew import salted_join
 from pipelens.storage import Scratch, is_empty
 
@@ -249,10 +250,15 @@ def components(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     slim = docs.select(F.col(id_col).alias("id"), F.col(text).cast("string").alias("text"))
-    rows = scratch.table(slim.select("id", sketch(size)("text").alias("s")).select("id", "s.*"), "sketches")
+    texts = with_place(slim)
+    if texts is None:
+        texts = with_place(scratch.table(slim, "texts"))
+    own = ["id", "_file", "_row"]
+    rows = scratch.table(texts.select(*own, sketch(size)("text").alias("s")).select(*own, "s.*"), "sketches")
     classes = scratch.table(
         rows.where("set_id is not null").groupBy("set_id").agg(
-            F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")
+            F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
+            F.min(F.struct("_file", "_row")).alias("place"),
         ),
         "classes",
     )
@@ -260,7 +266,8 @@ def components(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     met = scratch.table(salted_join(banded, shared, "band"), "buckets")
     weight = met.groupBy("set_id").agg(F.sum("size").alias("weight"))
-    sets = scratch.table(_sets(slim, met.select("id").distinct(), size), "sets")
+    places = classes.join(weight, "set_id", "left_semi").select("place.*")
+    sets = scratch.table(rows_at(texts, places).select(full_set(size)("text").alias("s")).select("s.*"), "sets")
     known = weight.join(sets.select("set_id", "parity"), "set_id")
     members = scratch.table(met.select("band", "set_id", "n").join(known, "set_id"), "members")
 
@@ -292,13 +299,6 @@ def components(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size
     return rows.drop("bands").join(labels, "set_id", "left").select("id", "n_shingles", "set_id", "part", own.alias("component_id"))
 
 
-def _sets(slim: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``(set_id, shingles)`` of the documents with one of ``ids``."""
-    texts = slim.join(ids.withColumnRenamed("id", "_id"), F.col("id").eqNullSafe(F.col("_id")), "left_semi")
-    sets = texts.select(full_set(size)("text").alias("s")).select("s.*").where("set_id is not null")
-    return sets.dropDuplicates(["set_id"])
-
-
 def one_per_component(docs: DataFrame, id_col: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without all but one document of each component; texts without words stay.
 
