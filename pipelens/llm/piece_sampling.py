@@ -31,6 +31,8 @@ from pipelens.llm.words import mix, span_hashes, text_bytes, text_slices
 
 MODEL = "piece_bpe_32k.model"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes whose lattice is worked out at once; each takes some hundred bytes of memory.
+_LATTICE_BYTES = 1 << 17
 
 
 class Vocabulary:
@@ -145,6 +147,17 @@ class Vocabulary:
         chance[first + count - 1] = 1.0
         return first, chance, np.where(before == n, -1, before), piece
 
+    def lattices(self, data: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """:meth:`lattice` of all parts, worked out for at most ``_LATTICE_BYTES`` at a time or for one part."""
+        found, at, bytes_done, pieces_done = [], 0, 0, 0
+        while at < len(end):
+            to = max(at + 1, int(np.searchsorted(end, bytes_done + _LATTICE_BYTES, "right")))
+            first, chance, before, piece = self.lattice(data[bytes_done : end[to - 1]], end[at:to] - bytes_done)
+            before = np.where(before < 0, -1, before + bytes_done).astype(np.int32)
+            found.append((first + pieces_done, chance, before, piece.astype(np.int32)))
+            at, bytes_done, pieces_done = to, end[to - 1], pieces_done + len(piece)
+        return tuple(map(np.concatenate, zip(*found)))
+
     def encode(self, column: pa.Array, keys: np.ndarray) -> pa.Array:
         """Sampled piece ids of each text; ``keys`` seed the rows."""
         data, offsets = text_bytes(column)
@@ -164,7 +177,7 @@ class Vocabulary:
         size = (end - start)[example]
         close = np.cumsum(size)
         gather = np.repeat(start[example] - (close - size), size) + np.arange(close[-1])
-        first, upto, before, piece = self.lattice(data[gather], close)
+        first, upto, before, piece = self.lattices(data[gather], close)
 
         seed = mix(mix(keys)[row] + (np.arange(len(start)) - np.searchsorted(row, row)).astype(np.uint64) * _STEP)
         part, place = np.arange(len(start)), close[code] - 1
