@@ -91,6 +91,8 @@ def jobs():
         "start_table_lineage_changes": lineage.start_table_lineage_changes,
         "bridge_excluded_tables": lineage.bridge_excluded_tables,
         "start_table_risks": audits.start_table_risks,
+        "edge_history": lineage.edge_history,
+        "rebuild_order": graphs.rebuild_order,
         "stream_lineage_edges": streaming.stream_lineage_edges,
         "stream_latest_configs": streaming.stream_latest_configs,
         "stream_export_configs": streaming.stream_export_configs,

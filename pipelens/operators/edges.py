@@ -30,17 +30,18 @@ def has_outputs(meta: DataFrame) -> DataFrame:
     )
 
 
-def candidate_edges(meta: DataFrame) -> DataFrame:
+def candidate_edges(meta: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per observed input of each participating row: ``(table_name, upstream_table_name, upstream_namespace)``.
 
+    ``keep`` names columns of the row that each of its candidates carries along.
     Only candidates with a non-NULL target and upstream that differ as exact
     text are returned; the namespace test is left to the caller.
     """
     rows = has_outputs(meta).select(
-        first_ref_name("pipelineobservedlineageoutputs").alias("table_name"),
+        *keep, first_ref_name("pipelineobservedlineageoutputs").alias("table_name"),
         F.explode("pipelineobservedlineageinputs").alias("input_ref"),
     )
-    cands = rows.select("table_name", ref_name("input_ref").alias("upstream_table_name"))
+    cands = rows.select(*keep, "table_name", ref_name("input_ref").alias("upstream_table_name"))
     return cands.where(
         F.col("table_name").isNotNull()
         & F.col("upstream_table_name").isNotNull()

@@ -148,6 +148,30 @@ def strongly_connected_components(
     return allc.select(F.col("v").alias("vertex"), F.col("c").alias("component_id"))
 
 
+def longest_paths(edges: DataFrame, vertices: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
+    """``(v, total)``: the greatest sum of ``weight`` over the vertices of a path that ends in ``v``.
+
+    ``vertices`` has distinct ``(v, weight)``; ``edges`` has ``(a, b)`` and no
+    cycle. Each round hands on only the totals that grew in the last one, so
+    there are as many rounds as edges on the longest path.
+    """
+    scratch = Scratch(edges.sparkSession, "longest-paths")
+    e = scratch.table(edges.select("a", "b").distinct(), "edges")
+    now = scratch.table(vertices.select("v", "weight", F.col("weight").alias("total"), F.lit(True).alias("grown")), "totals")
+    for _ in range(max_rounds):
+        best = e.join(now.where("grown").select(F.col("v").alias("a"), "total"), "a").groupBy(F.col("b").alias("v")).agg(F.max("total").alias("before"))
+        reached = F.col("weight") + F.col("before")
+        now = scratch.table(
+            now.join(best, "v", "left").select(
+                "v", "weight", F.greatest("total", reached).alias("total"), F.coalesce(reached > F.col("total"), F.lit(False)).alias("grown")
+            ),
+            "totals",
+        )
+        if is_empty(now.where("grown")):
+            return now.select("v", "total")
+    raise NotConverged(f"paths still grow after {max_rounds} rounds")
+
+
 def pagerank(
     edges: DataFrame,
     src: str = "table_name",

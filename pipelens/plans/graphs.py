@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pipelens.operators.graph import connected_components, pagerank, strongly_connected_components
+from pipelens.functions.refs import first_ref_name, ref_name
+from pipelens.operators.graph import connected_components, longest_paths, pagerank, strongly_connected_components
 from pipelens.operators.similarity import jaccard_pairs
 from pipelens.operators.skew import balanced_join
 from pipelens.plans.lineage import lineage_closure, lineage_edges
-from pipelens.plans.metadata import input_sets, read_metadata
+from pipelens.plans.metadata import ARRAYS, current_versions, input_sets, read_metadata
+from pipelens.storage import Scratch
 
 DAMPING = 0.85
 CLOSEST_K = 5
@@ -65,3 +67,44 @@ def similar_jobs_by_inputs(spark: SparkSession, data_dir: str, num: int = 4, den
     """Pairs of current jobs whose input-table sets have Jaccard similarity of at least ``num/den``."""
     sets = input_sets(read_metadata(spark, data_dir))
     return jaccard_pairs(sets, "pipeline_id", "input_name", num, den, min_inputs)
+
+
+def stages(jobs: DataFrame) -> DataFrame:
+    """``(pipeline_id, stage, cyclic)`` of ``jobs`` (distinct ``pipeline_id``, ``table_name``, array ``inputs``).
+
+    A job runs one stage after the last of the jobs that write its inputs; jobs
+    in a cycle share a stage. Jobs and tables are the vertices of one graph, so
+    a table with many writers and many readers costs their sum, not their
+    product. Its cycles are merged, and the stage is the largest number of
+    merged vertices with jobs on a path.
+    """
+    scratch = Scratch(jobs.sparkSession, "stages")
+    job = F.concat(F.lit("job:"), F.col("pipeline_id").cast("string"))
+    table = lambda name: F.concat(F.lit("table:"), F.col(name))
+    writes = jobs.select(job.alias("a"), table("table_name").alias("b"))
+    written = jobs.select(F.col("table_name").alias("input")).distinct()
+    read = jobs.select("pipeline_id", F.explode("inputs").alias("input")).join(written, "input", "left_semi")
+    edges = scratch.table(writes.union(read.select(table("input"), job)).distinct(), "edges")
+    merged = scratch.table(strongly_connected_components(edges, "a", "b"), "merged")
+
+    def group(names: DataFrame, name: str) -> DataFrame:
+        found = names.join(merged.withColumnRenamed("vertex", name), name, "left")
+        return found.withColumn(name, F.coalesce("component_id", name)).drop("component_id")
+
+    between = group(group(edges, "a"), "b").where("a != b")
+    vertices = edges.select("a").union(edges.select("b")).distinct().withColumn("n", F.col("a").startswith("job:").cast("int"))
+    vertices = group(vertices, "a").groupBy(F.col("a").alias("v")).agg(F.sum("n").alias("n"))
+    vertices = scratch.table(vertices.withColumn("weight", F.least("n", F.lit(1)).cast("int")), "vertices")
+    done = longest_paths(between, vertices).join(vertices.select("v", "n"), "v")
+    placed = group(jobs.select("pipeline_id", job.alias("v")), "v").join(done, "v")
+    return placed.select("pipeline_id", F.col("total").alias("stage"), (F.col("n") > 1).alias("cyclic"))
+
+
+def rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage of a full rebuild in which each current job can run, after the jobs that write its inputs."""
+    current = current_versions(read_metadata(spark, data_dir)).select(
+        "pipeline_id", "pipeline_name", first_ref_name(ARRAYS["observed_outputs"]).alias("table_name"),
+        F.transform(ARRAYS["inputs"], ref_name).alias("inputs"),
+    )
+    jobs = Scratch(spark, "rebuild-order").table(current.where("table_name is not null"), "jobs")
+    return jobs.join(stages(jobs), "pipeline_id").select("pipeline_id", "pipeline_name", "table_name", "stage", "cyclic")

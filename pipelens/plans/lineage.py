@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pipelens import schemas
 from pipelens.functions.refs import matches_any, namespace, ref_name
 from pipelens.operators import edges as edge_ops
+from pipelens.operators.sequence import with_previous
 from pipelens.operators.traversal import reach, report_rows, walk_levels
 from pipelens.plans.metadata import current_versions, read_metadata
 from pipelens.sinks.lineage_csv import write_lineage_csv
@@ -66,6 +67,42 @@ def current_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return edge_ops.extract_edges(current_versions(read_metadata(spark, data_dir)))
 
 
+def edge_periods(meta: DataFrame, excluded_namespaces=edge_ops.DEFAULT_EXCLUDED_NAMESPACES) -> DataFrame:
+    """``(table_name, upstream_table_name, valid_from, valid_to)``: when each edge held, ``valid_to`` excluded.
+
+    A metadata version holds until the next one of its pipeline. Each version
+    adds one to its edges when it starts and takes it back when it ends, so
+    versions that follow each other with the same edge cancel out while they
+    are summed up, before any sequence is put in order. What is left of an edge
+    are the instants at which its number of versions changes.
+    """
+    edge, version = ["table_name", "upstream_table_name"], ("pipeline_id", "exported_at")
+    instants = meta.select(*version).distinct().withColumn("at", F.col("exported_at"))
+    ends = with_previous(instants, "pipeline_id", ["exported_at"], "at", "exported_at").where("previous is not null")
+    ends = ends.select("pipeline_id", F.col("previous").alias("exported_at"), F.col("at").alias("until"))
+    candidates = edge_ops.candidate_edges(meta, version)
+    given = candidates.where(~matches_any(F.col("upstream_namespace"), excluded_namespaces)).select(*version, *edge).distinct()
+    change = F.array(F.struct(F.col("exported_at").alias("at"), F.lit(1).alias("by")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("by")))
+    changes = given.join(ends, list(version), "left").select(*edge, F.inline(change)).where("at is not null")
+    changes = changes.groupBy(*edge, "at").agg(F.sum("by").alias("by")).where("by != 0")
+    in_order = Window.partitionBy(*edge).orderBy("at")
+    counted = changes.withColumn("held", F.sum("by").over(in_order))
+    turns = counted.where("held = 0 or held = by").withColumn("valid_to", F.lead("at").over(in_order))
+    return turns.where("held > 0").select(*edge, F.col("at").alias("valid_from"), "valid_to")
+
+
+def edges_at(periods: DataFrame, instant: str) -> DataFrame:
+    """The edges of :func:`edge_periods` that hold at ``instant``, an ISO text; they can feed any report."""
+    at = F.lit(datetime.fromisoformat(instant))
+    held = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at))
+    return periods.where(held).select("table_name", "upstream_table_name")
+
+
+def edge_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lineage edge with the periods in which a then current metadata version gave it."""
+    return edge_periods(read_metadata(spark, data_dir))
+
+
 def _walks(spark, data_dir, max_level=MAX_LEVEL):
     return walk_levels(lineage_edges(spark, data_dir), distinct_roots(spark, data_dir), max_level)
 
