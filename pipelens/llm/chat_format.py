@@ -6,8 +6,12 @@ Grammar of a formatted conversation, turn after turn without anything between:
     assistant turn  text</s>
     other turn      [ROLE name] text [/ROLE]
 
+How a turn begins tells its kind, and its first closing mark ends it, so the
+turns of a conversation are those of its parts: what is read turn by turn equals
+what is read from the whole text.
+
 A text can itself hold such marks. Each rendered turn is parsed again; while
-the parser does not return the source turn, the marks in its text get one more
+the parser does not return the source turn, all marks in its text get one more
 backslash behind their first character, and the parser takes one away. Texts
 without marks stay as they are.
 
@@ -31,7 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 _MARK = re.compile(r"(?<=[\[<])(\\*)(?=/?INST\]|ROLE |/ROLE\]|/s>)")
-_TURN = re.compile(r"\[INST\] (?P<user>.*?) \[/INST\]|\[ROLE (?P<role>[^\]]*)\] (?P<other>.*?) \[/ROLE\]|(?P<assistant>.*?)</s>", re.S)
+_TURN = re.compile(
+    r"\[INST\] (?P<user>.*?) \[/INST\]|\[ROLE (?P<role>[^\]]*)\] (?P<other>.*?) \[/ROLE\]|(?!\[INST\] |\[ROLE )(?P<assistant>.*?)</s>", re.S
+)
 
 
 def _name(role: str) -> str:

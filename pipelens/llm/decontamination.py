@@ -191,11 +191,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, keep: str, text: str = "text",
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """The rows of ``docs`` in which no benchmark item occurs."""
-    marked = docs.withColumn("_digest", F.sha1(F.col(text).cast("string").cast("binary")))
-    leaked = leaks(marked, benchmark, "_digest", text).select("_digest").distinct()
+    row, digest = F.struct("*").alias("row"), F.sha1(F.col(text).cast("string").cast("binary")).alias("digest")
+    marked = docs.select(row, digest, F.col(text).alias("text"))
+    leaked = leaks(marked, benchmark, "digest").select("digest").distinct()
     leaked = Scratch(docs.sparkSession, "leaked").table(leaked, "digests")
     leaked = F.broadcast(leaked) if fits_broadcast(leaked) else leaked
-    return marked.join(leaked, "_digest", "left_anti").select(*docs.columns)
+    return marked.join(leaked, "digest", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

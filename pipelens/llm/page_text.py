@@ -21,7 +21,8 @@ paragraphs and list items; a line break counts as white space.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -42,11 +43,12 @@ INLINE = set(
 )
 #: Words in a class, id or role that mark a part as something else than main text.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|"
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|"
     r"aside|complementary|contentinfo|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|"
-    r"related|recommended|comments?|commentlist|disqus|replies|respond|pagination|pager|widget)(?:$|[\s_-])",
-    re.I,
+    r"related|recommended|comments?|commentlist|disqus|replies|respond|pagination|pager"
 )
+#: First words of names that tell how a part looks ("no-sidebar") or name a piece of the article ("entry-header").
+OWN = set("no has with without is hide show entry post article story content".split())
 #: Elements that can be the content, and those of them that are one piece by their meaning.
 CONTAINERS = set("html body main article section div td center".split())
 WHOLE = {"article", "main"}
@@ -55,35 +57,61 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
+def is_marked(names: str) -> bool:
+    """Whether one of the names in a class, id or role says that the part is something else than main text."""
+    parts = (re.split("[_-]", name.lower()) for name in names.split())
+    return any(words[0] not in OWN and any(map(MARKED.fullmatch, words)) for words in parts)
+
+
 class _Blocks(HTMLParser):
-    """Text blocks as (text, characters inside links, numbers of the open elements), and each element's tag."""
+    """Text blocks as (text, characters inside links, innermost element), and the tree of elements around them.
+
+    Only elements that make blocks count, each with its parent, the number of
+    its tag path, whether it is part of an article, and its first and last block.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.tags: list[str] = []
-        self.open: list[int] = []
+        self.tags, self.parent, self.path, self.whole, self.first, self.last = [""], [0], [0], [False], [0], [0]
+        self.paths: dict[tuple[int, str], int] = {}
+        self.open: list[tuple[str, int]] = []
+        self.names: Counter = Counter()
         self.skipping = 0
-        self.links = 0
         self.parts: list[str] = []
         self.linked = 0
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int, int]] = []
+
+    def _inner(self) -> int:
+        return self.open[-1][1] if self.open else 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            around = tuple(e for e in self.open if self.tags[e] not in INLINE)
-            self.blocks.append((text, self.linked, around))
+            self.blocks.append((text, self.linked, self._inner()))
         self.parts, self.linked = [], 0
 
     def _close(self, depth: int) -> None:
         """Close the open elements from ``depth`` on."""
-        if any(self.tags[e] not in INLINE for e in self.open[depth:]):
+        around = self.open[depth - 1][1] if depth else 0
+        if self._inner() != around:
             self._end_block()
-        self.links -= sum(self.tags[e] == "a" for e in self.open[depth:])
+        for tag, element in reversed(self.open[depth:]):
+            self.names[tag] -= 1
+            if tag not in INLINE:
+                self.last[element] = len(self.blocks)
         del self.open[depth:]
         if self.skipping and len(self.open) < self.skipping:
             self.skipping = 0
 
+    def _element(self, tag: str) -> int:
+        """A new element of the tree inside the innermost open one."""
+        parent = self._inner()
+        path = self.paths.setdefault((self.path[parent], tag), len(self.paths) + 1)
+        added = (tag, parent, path, self.whole[parent] or tag in WHOLE, len(self.blocks), -1)
+        for values, value in zip((self.tags, self.parent, self.path, self.whole, self.first, self.last), added):
+            values.append(value)
+        return len(self.tags) - 1
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.parts.append(" ")
@@ -94,39 +122,48 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             closes = CLOSES.get(tag, set()) | {"p"}
             for depth in range(len(self.open) - 1, -1, -1):
-                name = self.tags[self.open[depth]]
+                name = self.open[depth][0]
                 if name in closes:
                     self._close(depth)
                     break
                 if name not in INLINE:
                     break
             self._end_block()
-        self.open.append(len(self.tags))
-        self.tags.append(tag)
-        self.links += tag == "a"
+        self.open.append((tag, self._inner() if tag in INLINE else self._element(tag)))
+        self.names[tag] += 1
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         page = tag in ("html", "body", "main", "article")
-        if not self.skipping and (tag in SKIPPED or (marks and not page and MARKED.search(marks))):
+        if not self.skipping and (tag in SKIPPED or (marks and not page and is_marked(marks))):
             self.skipping = len(self.open)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.names[tag]:
+            return
         for depth in range(len(self.open) - 1, -1, -1):
-            if self.tags[self.open[depth]] == tag:
+            if self.open[depth][0] == tag:
                 self._close(depth)
                 return
 
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.parts.append(data)
-            if self.links:
+            if self.names["a"]:
                 self.linked += len(data.strip())
 
     def finish(self) -> None:
         self.close()
+        self._close(0)
         self._end_block()
+        self.last[0] = len(self.blocks)
+
+    def around(self, element: int) -> Iterator[int]:
+        """The element and all around it, the innermost first."""
+        while element:
+            yield element
+            element = self.parent[element]
 
 
 def _smoothed(values: np.ndarray) -> np.ndarray:
@@ -140,28 +177,25 @@ def main_text(html: str) -> str:
     page.finish()
     if not page.blocks:
         return ""
-    by_path = defaultdict(lambda: np.zeros(3))
-    paths = ["/".join(page.tags[e] for e in around) for _, _, around in page.blocks]
     size = np.array([len(text) for text, _, _ in page.blocks], float)
-    linked = np.array([n for _, n, _ in page.blocks]) > 0.5 * size
-    for path, (text, n_linked, _) in zip(paths, page.blocks, strict=True):
-        by_path[path] += (max(0, len(text) - n_linked), len(_PUNCTUATION.findall(text)), 1)
-    sums = np.array([by_path[path] for path in paths])
-    score = _smoothed(sums[:, 0] / sums[:, 2]) * (1 + _smoothed(sums[:, 1] / sums[:, 2]))
-    path_score = defaultdict(list)
-    for path, s in zip(paths, score, strict=True):
-        path_score[path].append(s)
-    fused = np.array([np.mean(path_score[path]) for path in paths])
+    n_linked = np.array([n for _, n, _ in page.blocks])
+    linked = n_linked > 0.5 * size
+    marks = np.array([len(_PUNCTUATION.findall(text)) for text, _, _ in page.blocks])
+    _, path = np.unique([page.path[inner] for _, _, inner in page.blocks], return_inverse=True)
+    per_path = lambda values: (np.bincount(path, values) / np.bincount(path))[path]
+    score = _smoothed(per_path(np.maximum(0, size - n_linked))) * (1 + _smoothed(per_path(marks)))
+    fused = per_path(score)
     running = (fused >= 0.5 * np.average(fused, weights=size)) & ~linked & (fused > 0)
     if not running.any():
         return ""
     text_at = np.flatnonzero(running)
-    shared = set.intersection(*(set(page.blocks[k][2]) for k in text_at))
-    root = max((e for e in shared if page.tags[e] in CONTAINERS), default=-1)
-    around_root = next((around[: around.index(root)] for _, _, around in page.blocks if root in around), ())
-    root = next((e for e in reversed(around_root) if page.tags[root] not in WHOLE and page.tags[e] in WHOLE), root)
-    menu = lambda k, around: linked[k] and not text_at[0] < k < text_at[-1] and not any(page.tags[e] in WHOLE for e in around)
-    return "\n".join(text for k, (text, _, around) in enumerate(page.blocks) if (root < 0 or root in around) and not menu(k, around))
+    shared = [e for e in page.around(page.blocks[text_at[0]][2]) if page.last[e] > text_at[-1] and page.tags[e] in CONTAINERS]
+    root = shared[0] if shared else 0
+    if page.tags[root] not in WHOLE:
+        root = next((e for e in page.around(root) if page.tags[e] in WHOLE), root)
+    menu = lambda k, inner: linked[k] and not text_at[0] < k < text_at[-1] and not page.whole[inner]
+    own = range(page.first[root], page.last[root])
+    return "\n".join(page.blocks[k][0] for k in own if not menu(k, page.blocks[k][2]))
 
 
 @F.arrow_udf(StringType())

@@ -19,6 +19,7 @@ count code points; ends are exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ def _luhn(digits: str) -> bool:
 def _valid(kind: str, text: str) -> bool:
     digits = re.sub("[^0-9]", "", text)
     if kind == "ip":
-        return all(int(part[:20]) <= 255 for part in text.split("."))
+        return all(len(part.lstrip("0")) < 4 and int(part[-3:]) <= 255 for part in text.split("."))
     if kind == "card":
         return 12 <= len(digits) <= 19 and _luhn(digits)
     return kind == "email" or 9 <= len(digits) <= 15
@@ -105,7 +106,8 @@ def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
                 tags = [0] * len(head) + [1 + 2 * kind] + [2 + 2 * kind] * (len(form) - 1) + [0] * len(tail)
                 x.append(_padded(char_classes(head + form + tail)))
                 y.append(_padded(np.array(tags)))
-        free = [m.start() for m in re.finditer("[0-9@]", text) if all(not o[0] - WINDOW < m.start() < o[2] + WINDOW for o in spans)]
+        wide = [(max(0, o[0] - WINDOW + 1), 0, min(len(text), o[2] + WINDOW)) for o in spans]
+        free = [m.start() for m in re.finditer("[0-9@]", _blanked(text, wide))]
         for at in [*free[:2], *([int(rng.integers(len(text)))] if text and not spans else [])]:
             begin = max(0, at - int(rng.integers(WINDOW)))
             x.append(_padded(char_classes(text[begin : begin + WINDOW])))
@@ -113,6 +115,14 @@ def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
     return (np.stack(x), np.stack(y)) if x else (np.zeros((0, WINDOW), np.int64),) * 2
 
 
+def _blanked(text: str, spans: list[tuple]) -> str:
+    """``text`` with spaces in place of the spans."""
+    left = list(text) if spans else text
+    for start, _, end in spans:
+        left[start:end] = " " * (end - start)
+    return "".join(left)
+
+
 @F.arrow_udf(ArrayType(StringType()))
 def contexts(text: pa.Array) -> pa.Array:
     """The surroundings of each span found by pattern, and of the first other digit."""
@@ -120,7 +130,8 @@ def contexts(text: pa.Array) -> pa.Array:
     for t in text.to_pylist():
         t = t or ""
         spans = pattern_spans(t)
-        other = next((m.start() for m in re.finditer("[0-9]", t) if all(not s[0] <= m.start() < s[2] for s in spans)), 0)
+        other = re.search("[0-9]", _blanked(t, spans))
+        other = other.start() if other else 0
         out.append([t[max(0, a - 2 * WINDOW) : b + 2 * WINDOW] for a, _, b in [*spans, (other, 0, other)]])
     return pa.array(out, pa.list_(pa.string()))
 
@@ -131,8 +142,9 @@ def _padded(values: np.ndarray) -> np.ndarray:
 
 def train(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> CharTagger | None:
     """A tagger trained on the documents with the smallest id hashes; None if they hold no span."""
-    ids = docs.select(F.col(id_col).alias("_id")).where("_id is not null").distinct().orderBy(F.xxhash64("_id"), "_id").limit(SAMPLE_DOCS)
-    rows = docs.join(F.broadcast(ids), F.col(id_col) == F.col("_id")).select(F.explode(contexts(F.col(text).cast("string"))).alias("part"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text).cast("string").alias("text"))
+    ids = texts.select("id").where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(SAMPLE_DOCS)
+    rows = texts.join(F.broadcast(ids), "id").select(F.explode(contexts("text")).alias("part"))
     parts = [r[0] for r in rows.orderBy(F.xxhash64("part"), "part").limit(SAMPLE_WINDOWS).collect()]
     x, y = training_windows(parts)
     return CharTagger(1 + 2 * len(KINDS)).fit(x, y) if y.any() else None
@@ -161,10 +173,7 @@ def added_spans(texts: list[str], known: list[list[tuple]], tagger: CharTagger)
     """Spans of the tagger for each text that do not overlap the ``known`` ones."""
     windows, owner = [], []
     for k, text in enumerate(texts):
-        left = list(text)
-        for start, _, end in known[k]:
-            left[start:end] = " " * (end - start)
-        left = "".join(left) if known[k] else text
+        left = _blanked(text, known[k])
         starts = {max(0, (m.start() // STRIDE - 1) * STRIDE) + s for m in re.finditer(r"@|[(\[]\s*at\s*[)\]]|[0-9]", left) for s in (0, STRIDE)}
         for start in sorted(starts):
             part = left[start : start + WINDOW]
@@ -189,15 +198,23 @@ def added_spans(texts: list[str], known: list[list[tuple]], tagger: CharTagger)
 
 def _reconciled(spans: set[tuple], known: list[tuple]) -> list[tuple[int, int, int]]:
     """The spans without overlaps that cover most characters."""
-    spans = [s for s in spans if all(s[2] <= o[0] or s[0] >= o[2] for o in known)]
-    best: list[tuple[int, list]] = [(0, [])]
-    ends = [0]
-    for span in sorted(spans, key=lambda s: (s[2], s)):
-        before = best[int(np.searchsorted(ends, span[0], "right")) - 1]
-        take = (before[0] + span[2] - span[0], [*before[1], span])
-        best.append(take if take[0] > best[-1][0] else best[-1])
-        ends.append(span[2])
-    return sorted(best[-1][1])
+    begins, ends = sorted(o[0] for o in known), sorted(o[2] for o in known)
+    # no known span overlaps if as many begin before the end as end by the start
+    free = [s for s in spans if bisect_left(begins, s[2]) == bisect_right(ends, s[0])]
+    free.sort(key=lambda s: (s[2], s))
+    ends = [s[2] for s in free]
+    total, before = [0], []
+    for k, (start, _, end) in enumerate(free):
+        before.append(bisect_right(ends, start, hi=k))
+        total.append(max(total[k], total[before[k]] + end - start))
+    chosen, k = [], len(free)
+    while k:
+        if total[k] == total[k - 1]:
+            k -= 1
+        else:
+            chosen.append(free[k - 1])
+            k = before[k - 1]
+    return chosen[::-1]
 
 
 _SPANS = ArrayType(StructType([
