@@ -33,7 +33,12 @@ def _compact(x):
     if isinstance(x, _Number):
         exact = re.fullmatch("-?[0-9]+", x.text) or not math.isfinite(x)
         return x.text if exact else repr(float(x))
-    return json.dumps(x, ensure_ascii=False, separators=(",", ":"))
+    return _encodable(json.dumps(x, ensure_ascii=False, separators=(",", ":")))
+
+
+def _encodable(text):
+    """``text`` with halves of surrogate pairs, which no encoding can hold, as ``\\uXXXX``."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def _cmp(x):
@@ -117,7 +122,7 @@ def _flatten(text):
         doc = json.loads(text, parse_int=_Number, parse_float=_Number)
     except ValueError:
         return None
-    return [{"path": p, "value": v, "cmp": c} for p, v, c in leaves(doc)]
+    return [{"path": _encodable(p), "value": v, "cmp": c} for p, v, c in leaves(doc)]
 
 
 @F.pandas_udf(LEAF)

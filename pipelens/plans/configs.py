@@ -7,7 +7,7 @@ type-checked getters, all in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipelens.functions import jsonpath as J
@@ -277,3 +277,18 @@ def config_field_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = side("f", "old"), side("l", "new")
     j = old.join(new, ["pipeline_name", "path"], "full")
     return j.where(~F.col("old_cmp").eqNullSafe(F.col("new_cmp"))).select("pipeline_name", "path", "old_value", "new_value")
+
+
+def escaped_text(value: Column) -> Column:
+    """JSON text with every character above U+007F as lower-case ``\\uXXXX``, as the exported files write it."""
+    runs = F.regexp_extract_all(value, F.lit(r"([\x00-\x7F]+|[^\x00-\x7F]+)"))
+    codes = lambda run: F.regexp_replace(F.lower(F.hex(F.encode(run, "UTF-16BE"))), "(.{4})", r"\\u$1")
+    return F.array_join(F.transform(runs, lambda run: F.when(run.rlike(r"^[\x00-\x7F]"), run).otherwise(codes(run))), "")
+
+
+def config_field_diff_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The differences of :func:`config_field_diff` in non-ASCII text, escaped as in the exported files to be found there."""
+    # half of a surrogate pair is escaped in the leaves already
+    wide = lambda value: F.coalesce(value.rlike(r'(?s)^".*([^\x00-\x7F]|(?<!\\)(\\\\)*\\ud[89a-f])'), F.lit(False))
+    changed = config_field_diff(spark, data_dir).where(wide(F.col("old_value")) | wide(F.col("new_value")))
+    return changed.withColumns({name: escaped_text(F.col(name)) for name in ("old_value", "new_value")})

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipelens.functions.refs import first_ref_name, ref_name
+from pipelens.operators import reduction
+from pipelens.operators.dominators import sources_lost
 from pipelens.operators.graph import connected_components, longest_paths, pagerank, strongly_connected_components
 from pipelens.operators.similarity import jaccard_pairs
 from pipelens.operators.skew import balanced_join
-from pipelens.plans.lineage import lineage_closure, lineage_edges
+from pipelens.plans.lineage import lineage_closure, lineage_edges, start_tables
 from pipelens.plans.metadata import ARRAYS, current_versions, input_sets, read_metadata
 from pipelens.storage import Scratch
 
@@ -108,3 +110,15 @@ def rebuild_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     jobs = Scratch(spark, "rebuild-order").table(current.where("table_name is not null"), "jobs")
     return jobs.join(stages(jobs), "pipeline_id").select("pipeline_id", "pipeline_name", "table_name", "stage", "cyclic")
+
+
+def single_points_of_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables whose failure cuts a start table off from original sources, because no path leads around them."""
+    roots = start_tables(spark, data_dir).select(F.col("root_table").alias("root"))
+    lost = sources_lost(lineage_edges(spark, data_dir), roots)
+    return lost.select(F.col("root").alias("root_table"), F.col("via").alias("table_name"), F.col("lost").alias("sources_lost"), "sources")
+
+
+def redundant_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lineage edges that a diagram can leave out, because a longer path already shows the dependency."""
+    return reduction.redundant_edges(lineage_edges(spark, data_dir))

@@ -1,13 +1,18 @@
 """Numbers, trailing text, time zones and loop limits."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import ts, write_table
+from pipelens import schemas
 from pipelens.functions.jsonfmt import format_document
 from pipelens.functions.jsonleaves import _canonical, _flatten
 from pipelens.functions.jsonpath import parse
 from pipelens.operators.graph import NotConverged, connected_components, strongly_connected_components
 from pipelens.plans.audits import run_label
+from pipelens.plans.configs import config_field_diff, config_field_diff_unicode
 
 
 def test_only_whole_json_texts_parse(spark):
@@ -59,3 +64,22 @@ def test_loops_raise_at_their_limit(spark):
         strongly_connected_components(ring, max_rounds=4)
     with pytest.raises(NotConverged):
         connected_components(ring, max_rounds=1)
+
+
+def test_changes_in_non_ascii_text_are_escaped_as_in_the_files(spark, tmp_path):
+    # Bodies made up for the test; the last one of each job holds the change.
+    first = '{"a": "caf\\u00e9", "b": "plain", "é": "x", "gone": "\U0001f600/\\n", "n": 1, "half": "ok", "back": "\\\\ud800"}'
+    last = '{"a": "café", "b": "e\u0301", "é": "ü", "n": "ß", "half": "\\ud83d", "back": "\\\\ud801", "new": null}'
+    fields = schemas.TABLES["detail_responses"].fieldNames()
+    rows = []
+    for k, body in enumerate([first, last]):
+        row = {"request_id": k, "pipeline_name": "job", "status_code": 200, "body": body, "fetched_at": ts(f"2026-07-0{k + 1}")}
+        rows.append(tuple(row.get(name) for name in fields))
+    write_table(spark, tmp_path, "detail_responses", rows)
+    found = {r.path: (r.old_value, r.new_value) for r in config_field_diff_unicode(spark, str(tmp_path)).collect()}
+    assert found == {
+        "b": ('"plain"', r'"e\u0301"'), "é": ('"x"', r'"\u00fc"'), "gone": (r'"\ud83d\ude00/\n"', None),
+        "n": ("1", r'"\u00df"'), "half": ('"ok"', r'"\ud83d"'),
+    }
+    assert all(json.loads(v) == json.loads(format_document(v)) and format_document(v) == v for pair in found.values() for v in pair if v)
+    assert {r.path for r in config_field_diff(spark, str(tmp_path)).collect()} == {*found, "back", "new"}
