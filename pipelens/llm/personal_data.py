@@ -3,7 +3,8 @@
 Emails, IP addresses, card and phone numbers in their usual form are found by
 pattern and check digits. A bidirectional LSTM with CRF transitions, trained on
 these labelled spans and on spaced or masked forms of them ("ann (at) mail .
-org"), adds spans that the patterns miss. It reads overlapping windows; the
+org"), adds spans that the patterns miss. It reads overlapping windows, and
+what several windows see of one span is put together; the
 spans of all windows of a text are reconciled at once: the largest number of
 characters in spans that do not overlap one another or a pattern's span.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -104,8 +106,10 @@ def training_windows(texts: list[str], seed: int = 0) -> tuple[np.ndarray, np.nd
                 tail = text[end : min([end + WINDOW, *(o[0] for o in spans if o[0] >= end)])]
                 head = text[max([start - lead, *(o[2] for o in spans if o[2] <= start)]) : start]
                 tags = [0] * len(head) + [1 + 2 * kind] + [2 + 2 * kind] * (len(form) - 1) + [0] * len(tail)
-                x.append(_padded(char_classes(head + form + tail)))
-                y.append(_padded(np.array(tags)))
+                # a long span is also shown from its middle on, as a later window sees it
+                for begin in (0, len(head) + len(form) // 2) if len(form) > STRIDE else (0,):
+                    x.append(_padded(char_classes((head + form + tail)[begin:])))
+                    y.append(_padded(np.array(tags[begin:])))
         wide = [(max(0, o[0] - WINDOW + 1), 0, min(len(text), o[2] + WINDOW)) for o in spans]
         free = [m.start() for m in re.finditer("[0-9@]", _blanked(text, wide))]
         for at in [*free[:2], *([int(rng.integers(len(text)))] if text and not spans else [])]:
@@ -170,30 +174,65 @@ def _passes(kind: int, text: str) -> bool:
 
 
 def added_spans(texts: list[str], known: list[list[tuple]], tagger: CharTagger) -> list[list[tuple[int, int, int]]]:
-    """Spans of the tagger for each text that do not overlap the ``known`` ones."""
-    windows, owner = [], []
-    for k, text in enumerate(texts):
-        left = _blanked(text, known[k])
-        starts = {max(0, (m.start() // STRIDE - 1) * STRIDE) + s for m in re.finditer(r"@|[(\[]\s*at\s*[)\]]|[0-9]", left) for s in (0, STRIDE)}
+    """Spans of the tagger for each text that do not overlap the ``known`` ones.
+
+    A span that the edge of a window cuts is followed into the next windows, so its length has no limit.
+    """
+    left = [_blanked(text, spans) for text, spans in zip(texts, known, strict=True)]
+    todo = []
+    for k, text in enumerate(left):
+        starts = {max(0, (m.start() // STRIDE - 1) * STRIDE) + s for m in re.finditer(r"@|[(\[]\s*at\s*[)\]]|[0-9]", text) for s in (0, STRIDE)}
         for start in sorted(starts):
-            part = left[start : start + WINDOW]
+            part = text[start : start + WINDOW]
             if "@" in part or len(re.findall("[0-9]", part)) >= 4 or re.search(r"[(\[]\s*at\s*[)\]]", part):
-                windows.append(_padded(char_classes(part)))
-                owner.append((k, start))
-    found: list[set] = [set() for _ in texts]
-    for at in range(0, len(windows), 512):
-        tags = tagger.decode(np.stack(windows[at : at + 512]))
-        for row, first in zip(*np.nonzero((tags > 0) & (tags % 2 == 1)), strict=True):
-            kind = (int(tags[row, first]) - 1) // 2
-            last = int(first) + 1
-            while last < WINDOW and tags[row, last] == 2 + 2 * kind:
-                last += 1
-            k, start = owner[at + row]
-            text = texts[k][start + first : start + last]
-            begin, end = start + int(first) + len(text) - len(text.lstrip()), start + last - len(text) + len(text.rstrip())
-            if end > begin and _passes(kind, texts[k][begin:end]):
-                found[k].add((begin, kind, end))
-    return [_reconciled(spans, known[k]) for k, spans in enumerate(found)]
+                todo.append((k, start))
+    pieces: list[list] = [[] for _ in texts]
+    read = set(todo)
+    while todo:
+        cut = set()
+        for at in range(0, len(todo), 512):
+            part = todo[at : at + 512]
+            tags = tagger.decode(np.stack([_padded(char_classes(left[k][start : start + WINDOW])) for k, start in part]))
+            for (k, start), row in zip(part, tags, strict=True):
+                for first, kind, last, opens in _tagged(row):
+                    pieces[k].append((start + first, kind, min(start + last, len(left[k])), opens))
+                    if last == WINDOW and start + WINDOW < len(left[k]):
+                        cut.add((k, start + STRIDE))
+                    if not opens and start:
+                        cut.add((k, start - STRIDE))
+        todo = sorted(cut - read)
+        read |= cut
+    return [_reconciled(_whole_spans(text, found), spans) for text, found, spans in zip(texts, pieces, known, strict=True)]
+
+
+def _tagged(tags: np.ndarray) -> Iterator[tuple[int, int, int, bool]]:
+    """(first, kind, end, whether it begins here) of each span in the tags of a window."""
+    for first in np.flatnonzero((tags % 2 == 1) | ((tags > 0) & (np.arange(len(tags)) == 0))).tolist():
+        kind = (int(tags[first]) - 1) // 2
+        last = first + 1
+        while last < len(tags) and tags[last] == 2 + 2 * kind:
+            last += 1
+        yield first, kind, last, bool(tags[first] % 2)
+
+
+def _whole_spans(text: str, pieces: list[tuple[int, int, int, bool]]) -> set[tuple[int, int, int]]:
+    """The pieces that begin a span, and the chains of overlapping pieces of one kind, as far as they pass the checks of their kind."""
+    spans, chain = {piece[:3] for piece in pieces if piece[3]}, {}
+    for start, kind, end, opens in sorted(pieces):
+        begin, reach = chain.get(kind, (0, 0))
+        if start < reach:
+            chain[kind] = begin, max(reach, end)
+        elif opens:
+            spans.add((begin, kind, reach))
+            chain[kind] = start, end
+    spans |= {(begin, kind, reach) for kind, (begin, reach) in chain.items()}
+    found = set()
+    for start, kind, end in spans:
+        part = text[start:end]
+        begin, end = end - len(part.lstrip()), start + len(part.rstrip())
+        if end > begin and _passes(kind, text[begin:end]):
+            found.add((begin, kind, end))
+    return found
 
 
 def _reconciled(spans: set[tuple], known: list[tuple]) -> list[tuple[int, int, int]]:

@@ -3,9 +3,11 @@
 The tokens of a URL are its host, the domains above it, and the words of its
 path and query. FP-growth mines the token combinations that are frequent among
 labelled URLs; a rule "these tokens -> block" is kept when its confidence and
-support reach the thresholds and no shorter rule inside it is as confident. A
-URL is judged by an inverted index: each rule is filed under its rarest token,
-so a URL meets only rules that it can fit.
+support reach the thresholds and no shorter rule inside it is as confident.
+Tokens that occur in exactly the same labelled URLs are mined as one, since the
+combinations of the words of one common URL double with each word; any of them
+then stands for all. A URL is judged by an inverted index: each rule is filed
+under its rarest token, so a URL meets only rules that it can fit.
 
 Fixed rules for hosts and paths come first: the longest fitting rule decides,
 and where none fits, the mined rules do.
@@ -20,10 +22,14 @@ labelled pages nothing is blocked but by fixed rules.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pipelens.storage import Scratch
+
 BAD = "label=block"
 #: Fixed rules: (host and path prefix, verdict).
 SITE_RULES = (
@@ -70,16 +76,40 @@ def fixed_rule(host: Column, path: Column, rules=SITE_RULES) -> tuple[Column, Co
     return rule, verdict
 
 
+def alike_tokens(rows: DataFrame, least: int) -> DataFrame:
+    """``(token, alike, freq)``: a row for each set ``alike`` of tokens that share all their ``freq`` rows; ``token`` is the smallest.
+
+    Tokens in fewer than ``least`` rows are left out. Equal counts and equal sums
+    of two hashes of the row numbers tell that tokens share their rows.
+    """
+    found = rows.select(F.monotonically_increasing_id().alias("row"), "tokens").select("row", F.explode("tokens").alias("token"))
+    marks = [F.sum(F.xxhash64("row", F.lit(seed)).cast("decimal(38,0)")).alias(f"mark{seed}") for seed in (0, 1)]
+    seen = found.groupBy("token").agg(F.count(F.lit(1)).alias("freq"), *marks).where(F.col("freq") >= least)
+    return seen.groupBy("freq", "mark0", "mark1").agg(F.min("token").alias("token"), F.array_sort(F.collect_list("token")).alias("alike")).select(
+        "token", "alike", "freq"
+    )
+
+
 def mine_rules(labelled: DataFrame, support: float = 0.001, least: int = 20, confidence: float = 0.8, longest: int = 3) -> DataFrame:
-    """``(tokens, confidence, key)`` of the rules that block; ``key`` is a rule's rarest token.
+    """``(tokens, confidence, key)`` of the rules that block.
+
+    ``tokens`` is an array of sets: a URL fits if it has a token of each.
+    A rule has a row for each ``key``, a token of its rarest set.
 
     ``labelled`` has ``tokens`` (array) and ``bad`` (boolean). A rule has to
     hold for the share ``support`` of its rows and for ``least`` of them, since
-    fewer prove nothing; ``longest`` is the largest number of tokens in a rule.
+    fewer prove nothing; ``longest`` is the largest number of sets in a rule.
     """
-    support = min(1.0, max(support, least / max(1, labelled.count())))
-    rows = labelled.select(
-        F.concat(F.coalesce("tokens", F.array()), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")
+    scratch = Scratch(labelled.sparkSession, "url-rules")
+    labelled = scratch.table(labelled.select(F.array_distinct(F.coalesce("tokens", F.array().cast("array<string>"))).alias("tokens"), "bad"), "labelled")
+    n = max(1, labelled.count())
+    support = min(1.0, max(support, least / n))
+    alike = scratch.table(alike_tokens(labelled, math.ceil(support * n * (1 - 1e-9))), "alike")
+    # at most (tokens of a URL) / support entries, however many URLs there are
+    kept = alike.agg(F.map_from_entries(F.collect_list(F.struct("token", F.lit(True)))).alias("kept"))
+    items = F.filter("tokens", lambda t: F.col("kept")[t].isNotNull())
+    rows = labelled.join(F.broadcast(kept), how="left").select(
+        F.concat(items, F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items")
     )
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(rows)
     rules = model.associationRules.where((F.col("consequent")[0] == BAD) & (F.size("antecedent") <= longest))
@@ -89,11 +119,9 @@ def mine_rules(labelled: DataFrame, support: float = 0.001, least: int = 20, con
     inside = (F.size("part") < F.size("tokens")) & (F.size(F.array_except("part", "tokens")) == 0) & (F.col("sure") >= F.col("confidence"))
     covered = longer.join(shorter, "token").where(inside).select("tokens").distinct()
     rules = rules.join(covered, "tokens", "left_anti")
-    count = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    filed = rules.select("tokens", "confidence", F.explode("tokens").alias("token")).join(count, "token")
-    return filed.groupBy("tokens", "confidence").agg(F.min(F.struct("freq", "token")).alias("rarest")).select(
-        "tokens", "confidence", F.col("rarest.token").alias("key")
-    )
+    filed = rules.select("tokens", "confidence", F.explode("tokens").alias("token")).join(alike, "token")
+    filed = filed.groupBy("tokens", "confidence").agg(F.min(F.struct("freq", "token", "alike")).alias("rarest"), F.collect_list("alike").alias("sets"))
+    return filed.select(F.col("sets").alias("tokens"), "confidence", F.explode("rarest.alike").alias("key"))
 
 
 def rule_index(rules: DataFrame) -> DataFrame:
@@ -109,8 +137,8 @@ def judged(pages: DataFrame, labelled: DataFrame, url: str = "url", rules=SITE_R
     rule, says = fixed_rule(F.col("host"), F.col("path"), rules)
     tokens = url_tokens(text)
     index = rule_index(mine_rules(labelled))
-    met = F.flatten(F.transform(tokens, lambda t: F.coalesce(F.col("_index")[t], F.array().cast("array<struct<tokens:array<string>,confidence:double>>"))))
-    fits = F.filter(met, lambda r: F.size(F.array_except(r["tokens"], tokens)) == 0)
+    met = F.flatten(F.transform(tokens, lambda t: F.coalesce(F.col("_index")[t], F.array().cast("array<struct<tokens:array<array<string>>,confidence:double>>"))))
+    fits = F.filter(met, lambda r: F.forall(r["tokens"], lambda alike: F.arrays_overlap(alike, tokens)))
     sure = F.array_max(F.transform(fits, lambda r: r["confidence"]))
     seen = pages.join(F.broadcast(index.withColumnRenamed("index", "_index")), how="left")
     seen = seen.withColumns({"confidence": sure, "host": host, "path": path}).drop("_index")

@@ -11,7 +11,8 @@ usual for archives; plain files are read too.
 The data source ``warc`` plans one partition per file, reads the headers of a
 record first and moves over the bodies of records that the filters reject or
 whose payload is not wanted. Filters on ``record_type``, ``record_id``,
-``target_uri`` and ``refers_to`` are pushed down.
+``target_uri`` and ``refers_to`` are pushed down. A payload that is read is
+compared with the digest of its record, if that has one.
 
 Defined results: a null payload is empty; a null id or url has an empty header
 value, which reads as null; rows that repeat a page with the same payload are
@@ -46,6 +47,16 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def digest_differs(stored: str, payload: bytes) -> bool:
+    """Whether ``stored`` (``algorithm:value``, in base 32 or hexadecimal) is the digest of other data; unknown algorithms tell nothing."""
+    algorithm, _, value = stored.partition(":")
+    algorithm = algorithm.strip().lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return False
+    found = hashlib.new(algorithm, payload)
+    return value.strip().rstrip("=").lower() not in (found.hexdigest(), base64.b32encode(found.digest()).decode().rstrip("=").lower())
+
+
 def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str = DATE) -> bytes:
     """One record; a revisit has the HTTP headers of the response but not its payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -194,14 +205,16 @@ def read_records(file, wanted: list[tuple[str, set]], payload: str) -> Iterator[
             http = {}
             if head.get("content-type", "").startswith("application/http"):
                 http = _fields(lines, end)[1]
-            digest, size, data = head.get("warc-payload-digest", "").removeprefix("sha1:") or None, http.get("content-length"), None
+            stored, size, data = head.get("warc-payload-digest", ""), http.get("content-length"), None
             if payload != "none" and value["record_type"] != "revisit":
                 data = lines.read(end - lines.tell())
                 size = len(data)
-                if digest != (found := payload_digest(data)):
-                    raise ValueError(f"the payload of {value['record_id']} has the digest {found}, not {digest}")
+                # the digest of a record that was cut or sent in chunks is that of the whole, decoded payload
+                whole = "warc-truncated" not in head and "transfer-encoding" not in http
+                if whole and digest_differs(stored, data):
+                    raise ValueError(f"the payload of {value['record_id']} does not have the digest {stored}")
             date = datetime.fromisoformat(head["warc-date"]) if "warc-date" in head else None
-            yield (*(value[n] for n in ("record_type", "record_id", "target_uri")), date, value["refers_to"], digest,
+            yield (*(value[n] for n in ("record_type", "record_id", "target_uri")), date, value["refers_to"], stored.removeprefix("sha1:") or None,
                    None if size is None else int(size), data if payload == "full" else None)
         lines.seek(end + 4)
 

@@ -3,14 +3,20 @@
 All chats, addresses, numbers and pages here are made up for the tests.
 """
 
+import base64
+import hashlib
+import io
 import random
 import re
 import time
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from pipelens.llm import chat_format, decontamination, page_text, personal_data
+from pyspark.sql import functions as F
+
+from pipelens.llm import chat_format, decontamination, page_text, personal_data, url_rules, warc
 
 MARKS = ["[INST] ", " [/INST]", "</s>", "[ROLE x] ", " [/ROLE]", "[\\INST] ", "<\\/s>", "\\", "[", "<", " ", "\n", "ok", "[ROLE ", "]", "/INST]"]
 
@@ -99,3 +105,50 @@ def test_tables_with_clashing_columns(spark):
     assert clean.columns == docs.columns
     assert {r.doc_id: r.text for r in clean.collect()}[2] == "Call [PHONE] or [EMAIL] today"
     assert [r["a.b"] for r in clean.orderBy("doc_id").collect()] == ["x", "x", None]
+
+
+class WordTagger:
+    """Takes every run without spaces for an email address; a run that a window cuts goes on there."""
+
+    def decode(self, x):
+        word = x != personal_data.char_classes(" ")[0]
+        before = np.concatenate([np.ones((len(x), 1), bool), word[:, :-1]], axis=1)
+        return np.where(word, np.where(before, 2, 1), 0)
+
+
+@pytest.mark.parametrize("length", [20, 33, 64, 100, 400])
+def test_spans_longer_than_a_window_are_found_whole(length):
+    # Addresses made up for the test.
+    for lead in range(1, 70, 3):
+        for address in ("ann(at)" + "mail-" * (length // 5) + "x.example.org", "a" * length + "(at)example(dot)org"):
+            text = " " * lead + address + " and " + "more " * 30
+            found = personal_data.added_spans([text, ""], [[], []], WordTagger())
+            assert found == [[(lead, 0, lead + len(address))], []]
+
+
+def test_words_of_one_common_url_are_mined_as_one(spark):
+    words = "/".join(f"part{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(40))
+    urls = [(f"http://a.example.net/{words}", True)] * 30 + [(f"http://b.example.net/news/{k}", False) for k in range(60)]
+    labelled = spark.createDataFrame(urls, "url string, bad boolean").select(url_rules.url_tokens(F.col("url")).alias("tokens"), "bad")
+    assert url_rules.mine_rules(labelled).select("tokens").distinct().count() == 1
+    cases = {"http://c.example.net/x/partba": "block", "http://a.example.net/": "block", "http://b.example.net/news": "allow", "http://c.example.net": "allow"}
+    pages = spark.createDataFrame([(u,) for u in cases], "url string")
+    assert {r.url: r.verdict for r in url_rules.judged(pages, labelled).collect()} == cases
+
+
+def test_archives_of_other_writers_are_read():
+    def entry(kind, body, *head):
+        return "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", *head, f"Content-Length: {len(body)}", "", ""]).encode() + body + b"\r\n\r\n"
+
+    info, page = b"software: made up for the test\r\n", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>"
+    http = "Content-Type: application/http; msgtype=response"
+    sha1 = base64.b32encode(hashlib.sha1(b"<p>").digest()).decode()
+    heads = [f"sha1:{sha1}", f"SHA-1:{sha1.lower()}", f"md5:{hashlib.md5(b'<p>').hexdigest()}", "blake9:00"]
+    data = entry("warcinfo", info) + b"".join(entry("response", page, http, f"WARC-Payload-Digest: {h}") for h in heads)
+    rows = list(warc.read_records(io.BytesIO(data), [], "full"))
+    assert [r[0] for r in rows] == ["warcinfo"] + ["response"] * 4 and [r[-1] for r in rows] == [info] + [b"<p>"] * 4
+    assert [r[5] for r in rows[:2]] == [None, sha1]
+    cut = entry("response", page, http, "WARC-Payload-Digest: sha1:AAAA", "WARC-Truncated: length")
+    assert list(warc.read_records(io.BytesIO(cut), [], "check"))[0][-2] == 3
+    with pytest.raises(ValueError, match="does not have the digest"):
+        list(warc.read_records(io.BytesIO(entry("response", page, http, "WARC-Payload-Digest: sha1:AAAA")), [], "check"))
