@@ -261,43 +261,55 @@ _SPANS = ArrayType(StructType([
 ]))
 
 
+def _found_spans(column: pa.Array, tagger: CharTagger | None) -> Iterator[tuple[str, list[tuple[int, int, int, bool]]]]:
+    """Each text, null as empty, with its spans in order: start, kind, end and whether a pattern found it."""
+    for at in range(0, len(column), 500):
+        texts = [t or "" for t in column.slice(at, 500).to_pylist()]
+        known = [pattern_spans(t) for t in texts]
+        more = added_spans(texts, known, tagger) if tagger else [[]] * len(texts)
+        for text, base, added in zip(texts, known, more, strict=True):
+            yield text, sorted([(*s, True) for s in base] + [(*s, False) for s in added])
+
+
 def personal_spans(text: Column, tagger: CharTagger | None) -> Column:
     """Array of the spans in ``text``, in order; ``base`` marks those found by pattern."""
 
     @F.arrow_udf(_SPANS)
     def find(column: pa.Array) -> pa.Array:
-        out = []
-        for at in range(0, len(column), 500):
-            texts = [t or "" for t in column.slice(at, 500).to_pylist()]
-            known = [pattern_spans(t) for t in texts]
-            more = added_spans(texts, known, tagger) if tagger else [[]] * len(texts)
-            for base, added in zip(known, more, strict=True):
-                rows = sorted([(*s, True) for s in base] + [(*s, False) for s in added])
-                out.append([{"start": s, "kind": KINDS[k], "end": e, "base": b} for s, k, e, b in rows])
+        out = [
+            [{"start": s, "kind": KINDS[k], "end": e, "base": b} for s, k, e, b in spans]
+            for _, spans in _found_spans(column, tagger)
+        ]
         fields = [("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("base", pa.bool_())]
         return pa.array(out, pa.list_(pa.struct(fields)))
 
     return find(text.cast("string"))
 
 
-@F.arrow_udf(StringType())
-def masked(text: pa.Array, spans: pa.Array) -> pa.Array:
-    """``text`` with the name of its kind in place of each span; overlapping spans become one."""
-    out = []
-    for t, found in zip(text.to_pylist(), spans.to_pylist(), strict=True):
-        parts, at = [], 0
-        for s in found or ():
-            if s["start"] >= at:
-                parts += [t[at : s["start"]], f"[{s['kind'].upper()}]"]
-            at = max(at, s["end"])
-        out.append("".join([*parts, t[at:]]) if parts else t)
-    return pa.array(out, pa.string())
+def masked(text: Column, tagger: CharTagger | None) -> Column:
+    """``text`` with the name of its kind in place of each span; overlapping spans become one, null stays null.
+
+    Spans are found and masked in one pass, so a task needs one Python worker.
+    """
+
+    @F.arrow_udf(StringType())
+    def mask(column: pa.Array) -> pa.Array:
+        out = []
+        for given, (t, spans) in zip(column, _found_spans(column, tagger), strict=True):
+            parts, at = [], 0
+            for start, kind, end, _ in spans:
+                if start >= at:
+                    parts += [t[at:start], f"[{KINDS[kind].upper()}]"]
+                at = max(at, end)
+            out.append("".join([*parts, t[at:]]) if given.is_valid else None)
+        return pa.array(out, pa.string())
+
+    return mask(text.cast("string"))
 
 
 def without_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` masked."""
-    spans = personal_spans(F.col(text), train(docs, id_col, text))
-    return docs.withColumn(text, masked(F.col(text).cast("string"), spans))
+    return docs.withColumn(text, masked(F.col(text), train(docs, id_col, text)))
 
 
 def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:

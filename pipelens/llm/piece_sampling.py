@@ -33,6 +33,8 @@ MODEL = "piece_bpe_32k.model"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Bytes whose lattice is worked out at once; each takes some hundred bytes of memory.
 _LATTICE_BYTES = 1 << 17
+#: Text encoded at once; equal parts of it share their lattice, so larger slices take less time.
+_SLICE_BYTES = 1 << 21
 
 
 class Vocabulary:
@@ -227,7 +229,7 @@ def sampled_pieces(text: Column, key: Column, vocabulary: Vocabulary, seed: int
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
         parts, done = [], 0
-        for part in text_slices(texts):
+        for part in text_slices(texts, _SLICE_BYTES):
             parts.append(vocabulary.encode(part, np.asarray(keys.slice(done, len(part)), np.int64).view(np.uint64)))
             done += len(part)
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
