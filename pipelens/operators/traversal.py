@@ -198,3 +198,50 @@ def reach(
     if not paths:
         return spark.createDataFrame([], REACH_SCHEMA)
     return spark.read.schema(REACH_SCHEMA).parquet(*paths)
+
+
+def extend_reach(
+    known: DataFrame,
+    sources: DataFrame,
+    edges: DataFrame,
+    new_edges: DataFrame,
+    max_level: int = 10,
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """The rows that ``new_edges`` add to ``known``, or whose ``min_level`` they lower.
+
+    ``known`` is the complete :func:`reach` of ``sources`` over the edges
+    before; ``edges`` are those edges and may hold new ones already. Only what
+    changes is walked: a new edge is joined to the nodes known to reach it, and
+    each further step starts at the rows that the last one added or lowered.
+    A row can come more than once; the lowest ``min_level`` holds.
+    """
+    spark = edges.sparkSession
+    scratch = Scratch(spark, "extend-reach")
+    named = lambda df: (
+        df.select(F.col("table_name").alias("_from"), F.col("upstream_table_name").alias("_to"))
+        .where(F.col("_from").isNotNull() & F.col("_to").isNotNull()).distinct()
+    )
+    pair = ["source", "node"]
+    new = scratch.table(named(new_edges), "new")
+    every = scratch.table(named(edges).unionByName(new).distinct(), "edges")
+    small = {id(e): fits_broadcast(e, broadcast_rows) for e in (new, every)}
+    starts = sources.select("source").where(F.col("source").isNotNull()).distinct()
+    frontier = known.select(*pair, "min_level").unionByName(starts.select("source", F.col("source").alias("node"), F.lit(0).alias("min_level")))
+    paths = []
+    for step in range(max_level):
+        e = every if step else new
+        found = (
+            _join_edges(frontier.where(F.col("min_level") < max_level), e, "node", "_from", small[id(e)])
+            .groupBy("source", F.col("_to").alias("node")).agg((F.min("min_level") + 1).alias("min_level"))
+        )
+        before = known.select(*pair, "min_level")
+        if paths:
+            before = before.unionByName(spark.read.schema(REACH_SCHEMA).parquet(*paths))
+        before = before.groupBy(*pair).agg(F.min("min_level").alias("_before"))
+        better = found.join(before, pair, "left").where(F.col("_before").isNull() | (F.col("min_level") < F.col("_before")))
+        paths.append(scratch.write(better.select(*pair, "min_level"), f"step{step + 1:02d}"))
+        frontier = spark.read.schema(REACH_SCHEMA).parquet(paths[-1])
+        if is_empty(frontier):
+            break
+    return spark.read.schema(REACH_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], REACH_SCHEMA)

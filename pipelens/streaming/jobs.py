@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pipelens import schemas
 from pipelens.operators.edges import extract_edges
 from pipelens.operators.latest import earliest_by, latest_by, latest_rows
+from pipelens.operators.traversal import REACH_SCHEMA, extend_reach
 from pipelens.plans import export as X
+from pipelens.plans.lineage import MAX_LEVEL, distinct_roots
 from pipelens.sinks.config_files import write_documents
 from pipelens.sources.tables import read_table_stream
 from pipelens.storage import Scratch
@@ -32,6 +34,7 @@ LATEST = ["fetched_at", "request_id"]
 DETAIL_COLUMNS = ["pipeline_name", "request_id", "fetched_at", "status_code", "body"]
 FIRST_SEEN = "pipeline_name string, first_fetched_at timestamp, first_request_id bigint"
 HOURLY = "window_start timestamp, status_class string, responses bigint"
+BATCH_REACH = f"{REACH_SCHEMA}, batch bigint"
 OUTCOMES = (
     "project_name string, pipeline_name string, fetched_at timestamp, request_id bigint, "
     "object_key string, document string, status_code int, reason string"
@@ -57,6 +60,51 @@ def run_lineage_edges(spark: SparkSession, source_dir: str, table_root: str, che
     return _appended(stream, extract_edges, table_root, schemas.EDGES, checkpoint).distinct()
 
 
+def run_lineage_closure(
+    spark: SparkSession,
+    data_dir: str,
+    source_dir: str,
+    table_root: str,
+    checkpoint: str,
+    max_level: int = MAX_LEVEL,
+    max_files_per_trigger=None,
+) -> DataFrame:
+    """Upstream tables of each start table, kept up to date while metadata versions arrive.
+
+    Start tables are read whole from ``data_dir``; metadata streams from
+    ``source_dir``. Each batch walks only from its own edges on, and appends
+    the edges and the pairs it adds or shortens under ``table_root``. Pairs
+    carry their batch's number: a batch that is delivered again after a stop
+    builds on the batches before it, never on its own half-written rows. So
+    ``table_root`` and ``checkpoint`` belong together, for one list of start
+    tables. Returns :func:`stored_closure`.
+    """
+    edges_root, reach_root = f"{table_root}/edges", f"{table_root}/reach"
+    spark.createDataFrame([], schemas.EDGES).write.mode("append").parquet(edges_root)
+    spark.createDataFrame([], BATCH_REACH).write.mode("append").parquet(reach_root)
+    scratch = Scratch(spark, "stream-closure")
+    roots = scratch.table(distinct_roots(spark, data_dir).select(F.col("root_table").alias("source")), "roots")
+
+    def handle(batch: DataFrame, number: int) -> None:
+        new = scratch.table(extract_edges(batch), "edges")
+        edges = spark.read.schema(schemas.EDGES).parquet(edges_root)
+        known = spark.read.schema(BATCH_REACH).parquet(reach_root).where(F.col("batch") < number)
+        added = extend_reach(known, roots, edges, new, max_level)
+        added.withColumn("batch", F.lit(number).cast("long")).write.mode("append").parquet(reach_root)
+        new.write.mode("append").parquet(edges_root)
+
+    stream = read_table_stream(spark, source_dir, "pipeline_metadata", max_files_per_trigger)
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return stored_closure(spark, table_root)
+
+
+def stored_closure(spark: SparkSession, table_root: str) -> DataFrame:
+    """The pairs stored by :func:`run_lineage_closure`, each with its fewest steps."""
+    rows = spark.read.schema(BATCH_REACH).parquet(f"{table_root}/reach")
+    return rows.groupBy(F.col("source").alias("root_table"), F.col("node").alias("upstream_table")).agg(F.min("min_level").alias("min_level"))
+
+
 def run_latest_configs(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str, max_files_per_trigger=None) -> DataFrame:
     """Latest config response per job, whatever order the responses arrive in."""
     stream = read_table_stream(spark, source_dir, "detail_responses", max_files_per_trigger)
@@ -160,6 +208,12 @@ def stream_lineage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_lineage_edges(spark, data_dir, table, ckpt)
 
 
+def stream_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upstream tables of each start table within 10 levels, kept up to date on the stream of metadata."""
+    _, table, ckpt = _fresh(spark, "stream-closure")
+    return run_lineage_closure(spark, data_dir, data_dir, table, ckpt)
+
+
 def stream_latest_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest config response per job, maintained on the stream of config responses."""
     _, table, ckpt = _fresh(spark, "stream-latest")

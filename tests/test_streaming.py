@@ -45,6 +45,21 @@ def test_edges_stream_equals_batch(spark, data_root, tmp_path):
     assert sorted(rows_of_spark(got)) == sorted(rows_of_spark(lineage.extract_lineage_edges(spark, src)))
 
 
+def test_closure_stream_equals_batch_after_each_stop(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    landing, table, ckpt = (str(tmp_path / name) for name in ("landing", "t", "ck"))
+    run = lambda: S.run_lineage_closure(spark, src, landing, table, ckpt, max_files_per_trigger=1)
+    split_table(src, "pipeline_metadata", landing, 3, only={0, 1})
+    os.symlink(os.path.join(src, "start_tables.parquet"), os.path.join(landing, "start_tables.parquet"))
+    assert sorted(rows_of_spark(run())) == sorted(rows_of_spark(lineage.lineage_closure(spark, landing)))
+    split_table(src, "pipeline_metadata", landing, 3, only={2})
+    # the last batch is delivered again: its end was never recorded
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    got = sorted(rows_of_spark(run()))
+    assert got == sorted(rows_of_spark(lineage.lineage_closure(spark, src))) and got
+
+
 def test_hourly_counts_and_first_seen(spark, data_root, tmp_path):
     src = os.path.join(data_root, "sf0.001")
     landing = str(tmp_path / "landing")

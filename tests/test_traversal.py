@@ -1,5 +1,6 @@
 """Lineage walks: golden cases and properties against a brute-force walk enumerator."""
 
+import random
 from collections import Counter, defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import edges_frame
-from pipelens.operators.traversal import expand_walks, reach, report_rows, walk_levels
+from pipelens.operators.traversal import REACH_SCHEMA, expand_walks, extend_reach, reach, report_rows, walk_levels
 from pipelens.sources.seeds import seeds_frame
 
 
@@ -121,3 +122,31 @@ def test_shuffle_join_path_matches(spark):
     r1 = reach(edges_frame(spark, edges), src, 6)
     r2 = reach(edges_frame(spark, edges), src, 6, broadcast_rows=0)
     assert sorted(map(tuple, r1.collect())) == sorted(map(tuple, r2.collect()))
+
+
+def brute_reach(edges, sources, max_level):
+    found = {}
+    for s in sources:
+        ends = {s}
+        for level in range(1, max_level + 1):
+            ends = {b for a, b in edges if a in ends}
+            for node in ends:
+                found.setdefault((s, node), level)
+    return found
+
+
+def test_new_edges_extend_what_is_reached(spark):
+    sources = spark.createDataFrame([("a",), ("c",), ("c",), (None,)], "source string")
+    for seed, limit in ((1, 1000), (2, 0)):
+        draw = random.Random(seed)
+        edges = list({(draw.choice("abcdefghij"), draw.choice("abcdefghij")) for _ in range(18)})
+        old, new = edges[:9], edges[7:]
+        before = brute_reach(old, "ac", 4)
+        known = spark.createDataFrame([(*pair, level) for pair, level in before.items()], REACH_SCHEMA)
+        added = extend_reach(known, sources, edges_frame(spark, old), edges_frame(spark, new), 4, broadcast_rows=limit).collect()
+        after = dict(before)
+        for r in added:
+            # nothing comes that is known already
+            assert r.min_level < before.get((r.source, r.node), 99)
+            after[r.source, r.node] = min(r.min_level, after.get((r.source, r.node), 99))
+        assert after == brute_reach(edges, "ac", 4)
