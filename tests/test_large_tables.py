@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipelens.operators.dominators import dominators
+from pipelens.operators.graph import pagerank
 from pipelens.operators.skew import BROADCAST_BYTES, shuffled
 from pipelens.operators.traversal import walk_levels
 
@@ -30,6 +31,13 @@ def test_walks_over_many_edges(spark, no_broadcast):
     assert sorted(tuple(r)[1:] for r in found.collect()) == [("a", "b", 1, 1), ("a", "c", 1, 1), ("b", "c", 2, 1)]
 
 
+def test_pagerank_of_many_tables(spark, no_broadcast):
+    name = lambda text: F.concat(F.lit(text), F.col("id").cast("string"))
+    edges = spark.range(20_001).select(name("t").alias("table_name"), name("u").alias("upstream_table_name"))
+    count, total = pagerank(edges).agg(F.count("*"), F.sum("score")).first()
+    assert count == 40_002 and total == pytest.approx(1)
+
+
 def test_a_shuffled_side_is_not_broadcast(spark):
     few = spark.range(3)
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
