@@ -1,10 +1,13 @@
 """Jobs without reference SQL, on small hand-built tables with odd rows, against brute force."""
 
 import json
+import random
 from collections import Counter, defaultdict
 
+import pytest
 from helpers import metadata_rows, ts, write_table
 from pipelens.plans import approx, graphs
+from pipelens.plans.graphs import closest_sets
 
 EDGE_SPECS = [
     (["m.r1"], ["d.a", "d.b", "d.hub"]),
@@ -92,3 +95,16 @@ def test_body_size_quantiles(spark, tmp_tables):
     for r in approx.approx_body_size_quantiles(spark, str(tmp_tables)).collect():
         rank = sum(1 for s in sizes if s <= r.body_bytes) / len(sizes)
         assert r.body_bytes in sizes and abs(rank - r.q) <= 0.01
+
+
+@pytest.mark.parametrize("hubs", [1, 3, 10])
+def test_closest_sets_for_any_number_of_hubs(spark, hubs):
+    rng = random.Random(hubs)
+    sets = {f"s{i:02d}": {x for x in range(14) if rng.random() < 1 / (1 + x / 2)} for i in range(40)}
+    rows = [(name, f"e{x}") for name, held in sets.items() for x in held]
+    found = closest_sets(spark.createDataFrame(rows, "set string, element string"), 5, hubs)
+    expected = []
+    for a, held in sets.items():
+        others = sorted((-len(held & other), b) for b, other in sets.items() if b != a and held & other)
+        expected += [(a, rank, b, -n) for rank, (n, b) in enumerate(others[:5], 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
