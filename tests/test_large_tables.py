@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pipelens.functions.jsonfmt import format_config_json
 from pipelens.operators.dominators import dominators
 from pipelens.operators.graph import pagerank
 from pipelens.operators.skew import BROADCAST_BYTES, shuffled
@@ -43,3 +44,9 @@ def test_a_shuffled_side_is_not_broadcast(spark):
     plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan(few.join(few.withColumn("x", F.lit(1)), "id"))
     assert "BroadcastHashJoin" not in plan(few.join(shuffled(few.withColumn("x", F.lit(1))), "id"))
+
+
+@pytest.mark.parametrize("convert", [format_config_json])
+def test_documents_reach_python_in_small_batches(spark, convert):
+    plan = spark.createDataFrame([("{}",)], "body string").select(convert("body"))._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
