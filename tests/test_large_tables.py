@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pipelens.functions.jsonfmt import format_config_json
 from pipelens.operators.dominators import dominators
 from pipelens.operators.graph import pagerank
+from pipelens.operators.reduction import redundant_edges
 from pipelens.operators.skew import BROADCAST_BYTES, shuffled
 from pipelens.operators.traversal import walk_levels
 
@@ -32,6 +33,10 @@ def test_walks_over_many_edges(spark, no_broadcast):
     assert sorted(tuple(r)[1:] for r in found.collect()) == [("a", "b", 1, 1), ("a", "c", 1, 1), ("b", "c", 2, 1)]
 
 
+def test_redundant_edges_among_many(spark, no_broadcast):
+    assert [tuple(r) for r in redundant_edges(many_edges(spark)).collect()] == [("a", "c")]
+
+
 def test_pagerank_of_many_tables(spark, no_broadcast):
     name = lambda text: F.concat(F.lit(text), F.col("id").cast("string"))
     edges = spark.range(20_001).select(name("t").alias("table_name"), name("u").alias("upstream_table_name"))
