@@ -9,6 +9,7 @@ from pipelens.operators.graph import pagerank
 from pipelens.operators.reduction import redundant_edges
 from pipelens.operators.skew import BROADCAST_BYTES, shuffled
 from pipelens.operators.traversal import walk_levels
+from pipelens.sinks.config_files import documents_written
 
 BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -55,3 +56,12 @@ def test_a_shuffled_side_is_not_broadcast(spark):
 def test_documents_reach_python_in_small_batches(spark, convert):
     plan = spark.createDataFrame([("{}",)], "body string").select(convert("body"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_writers_get_few_documents_at_once(spark, tmp_path):
+    docs = spark.createDataFrame([("p/a.json", "{}", 1)], "object_key string, document string, n int")
+    before = spark.conf.get(BATCH)
+    with documents_written(docs, str(tmp_path / "store"), str(tmp_path / "run")) as rest:
+        assert int(spark.conf.get(BATCH)) <= 1000
+        assert rest.count() == 0
+    assert spark.conf.get(BATCH) == before
