@@ -34,6 +34,11 @@ def test_walks_over_many_edges(spark, no_broadcast):
     assert sorted(tuple(r)[1:] for r in found.collect()) == [("a", "b", 1, 1), ("a", "c", 1, 1), ("b", "c", 2, 1)]
 
 
+def test_dominators_over_many_edges(spark, no_broadcast):
+    found = dominators(many_edges(spark), spark.createDataFrame([("a",)], "root string"))
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [("a", "a"), ("b", "a"), ("b", "b"), ("c", "a"), ("c", "c")]
+
+
 def test_redundant_edges_among_many(spark, no_broadcast):
     assert [tuple(r) for r in redundant_edges(many_edges(spark)).collect()] == [("a", "c")]
 
