@@ -8,7 +8,7 @@ from pipelens.operators.dominators import dominators
 from pipelens.operators.graph import pagerank
 from pipelens.operators.reduction import redundant_edges
 from pipelens.operators.skew import BROADCAST_BYTES, shuffled
-from pipelens.operators.traversal import walk_levels
+from pipelens.operators.traversal import reach, walk_levels
 from pipelens.sinks.config_files import documents_written
 
 BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -34,6 +34,11 @@ def test_walks_over_many_edges(spark, no_broadcast):
     assert sorted(tuple(r)[1:] for r in found.collect()) == [("a", "b", 1, 1), ("a", "c", 1, 1), ("b", "c", 2, 1)]
 
 
+def test_reach_over_many_edges(spark, no_broadcast):
+    found = reach(many_edges(spark), spark.createDataFrame([("a",)], "source string"))
+    assert sorted(map(tuple, found.collect())) == [("a", "b", 1), ("a", "c", 1)]
+
+
 def test_dominators_over_many_edges(spark, no_broadcast):
     found = dominators(many_edges(spark), spark.createDataFrame([("a",)], "root string"))
     assert sorted(tuple(r)[1:] for r in found.collect()) == [("a", "a"), ("b", "a"), ("b", "b"), ("c", "a"), ("c", "c")]
