@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipelens.functions.jsonfmt import format_config_json
+from pipelens.functions.jsonleaves import json_leaves
 from pipelens.operators.dominators import dominators
 from pipelens.operators.graph import pagerank
 from pipelens.operators.reduction import redundant_edges
@@ -62,7 +63,7 @@ def test_a_shuffled_side_is_not_broadcast(spark):
     assert "BroadcastHashJoin" not in plan(few.join(shuffled(few.withColumn("x", F.lit(1))), "id"))
 
 
-@pytest.mark.parametrize("convert", [format_config_json])
+@pytest.mark.parametrize("convert", [format_config_json, json_leaves])
 def test_documents_reach_python_in_small_batches(spark, convert):
     plan = spark.createDataFrame([("{}",)], "body string").select(convert("body"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
