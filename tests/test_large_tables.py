@@ -1,6 +1,7 @@
 """Jobs whose tables outgrow what the driver can hand on: joins shuffle, and Python workers hold few documents."""
 
 import pytest
+from helpers import metadata_rows, write_table
 from pyspark.sql import functions as F
 
 from pipelens.functions.jsonfmt import format_config_json
@@ -10,6 +11,7 @@ from pipelens.operators.graph import pagerank
 from pipelens.operators.reduction import redundant_edges
 from pipelens.operators.skew import BROADCAST_BYTES, shuffled
 from pipelens.operators.traversal import reach, walk_levels
+from pipelens.plans import audits
 from pipelens.sinks.config_files import documents_written
 
 BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -63,6 +65,15 @@ def test_a_shuffled_side_is_not_broadcast(spark):
     assert "BroadcastHashJoin" not in plan(few.join(shuffled(few.withColumn("x", F.lit(1))), "id"))
 
 
+@pytest.mark.parametrize("query", [audits.root_upstream_owners])
+def test_upstream_tables_meet_their_jobs_by_a_shuffle(spark, tmp_tables, query):
+    write_table(spark, tmp_tables, "pipeline_metadata", metadata_rows([(["d.a"], ["d.b"])]))
+    write_table(spark, tmp_tables, "start_tables", [(1, "d.a")])
+    write_table(spark, tmp_tables, "detail_responses", [])
+    plan = query(spark, str(tmp_tables))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [table_name" in plan and "BroadcastHashJoin [table_name" not in plan
+
+
 @pytest.mark.parametrize("convert", [format_config_json, json_leaves])
 def test_documents_reach_python_in_small_batches(spark, convert):
     plan = spark.createDataFrame([("{}",)], "body string").select(convert("body"))._jdf.queryExecution().executedPlan().toString()
