@@ -65,7 +65,7 @@ def test_a_shuffled_side_is_not_broadcast(spark):
     assert "BroadcastHashJoin" not in plan(few.join(shuffled(few.withColumn("x", F.lit(1))), "id"))
 
 
-@pytest.mark.parametrize("query", [audits.root_upstream_owners])
+@pytest.mark.parametrize("query", [audits.root_upstream_owners, audits.start_table_risks])
 def test_upstream_tables_meet_their_jobs_by_a_shuffle(spark, tmp_tables, query):
     write_table(spark, tmp_tables, "pipeline_metadata", metadata_rows([(["d.a"], ["d.b"])]))
     write_table(spark, tmp_tables, "start_tables", [(1, "d.a")])
